@@ -193,3 +193,121 @@ SELECT ownership, CAST(sum(a_mean) AS BIGINT) AS sum_of_annual_wage_mean FROM mo
 GROUP BY ownership
 HAVING sum(a_mean) < (SELECT sum(prevailing_wage_YR) FROM model_occupation)
 ORDER BY sum_of_annual_wage_mean DESC, ownership ASC NULLS LAST LIMIT 20""")
+
+# ---------------------------------------------------------------------- filing analytics
+NORMALIZE_SOC_CODES_SQL = f"""
+SELECT raw_code, {clean_soc_sql('raw_code')} AS clean_code
+FROM (SELECT DISTINCT soc_code AS raw_code FROM lca_filings)"""
+
+NORMALIZE_SOC_LENIENT_SQL = """
+WITH s1 AS (
+  SELECT raw_code,
+         CASE WHEN contains(raw_code, '.') THEN
+                CASE WHEN contains(replace(raw_code, '.', ''), '-') THEN substr(replace(raw_code, '.', ''), 1, 7)
+                     ELSE replace(raw_code, '.', '') END
+              ELSE raw_code END AS c
+  FROM (SELECT DISTINCT soc_code AS raw_code FROM lca_filings))
+SELECT raw_code,
+       CASE WHEN NOT contains(c, '-') AND length(c) IN (6, 8, 9, 10)
+            THEN substr(c, 1, 2) || '-' || substr(c, 3, 4) ELSE c END AS lenient_code
+FROM s1"""
+
+PARSE_FILING_DATES_SQL = f"""
+SELECT raw_text, {date_text_sql('raw_text')} AS parsed FROM (
+  SELECT case_submitted AS raw_text FROM lca_filings UNION
+  SELECT decision_date FROM lca_filings UNION
+  SELECT employment_start_date FROM lca_filings UNION
+  SELECT employment_end_date FROM lca_filings)
+WHERE raw_text IS NOT NULL"""
+
+_CODED_LINES = f"""
+lines AS (
+  SELECT * FROM (
+    SELECT disclosure_year,
+           CASE WHEN disclosure_year = 2014 THEN CAST(ceil(prevailing_wage) AS DOUBLE)
+                ELSE prevailing_wage END AS wage,
+           {clean_soc_sql('soc_code')} AS soc_code
+    FROM lca_filings)
+  WHERE wage > 5000 AND soc_code IS NOT NULL)"""
+
+WAGE_VS_SURVEY_SQL = f"""
+WITH {_CODED_LINES},
+med AS (SELECT survey_year, occ_code, max(a_median) AS survey_median FROM oes_estimates
+        WHERE file_family = 'national' GROUP BY survey_year, occ_code)
+SELECT l.disclosure_year, l.soc_code, count(*) AS filings, avg(l.wage) AS mean_wage,
+       max(m.survey_median) AS survey_median,
+       CASE WHEN max(m.survey_median) IS NOT NULL
+            THEN avg(CASE WHEN l.wage < m.survey_median THEN 1.0 ELSE 0.0 END) END AS below_median_share
+FROM lines l LEFT JOIN med m ON m.survey_year = l.disclosure_year AND m.occ_code = l.soc_code
+GROUP BY l.disclosure_year, l.soc_code"""
+
+TOP_EMPLOYERS_BY_YEAR_SQL = """
+SELECT disclosure_year, CAST(rank AS INTEGER) AS rank, employer_name, lines FROM (
+  SELECT disclosure_year, employer_name, count(*) AS lines,
+         row_number() OVER (PARTITION BY disclosure_year ORDER BY count(*) DESC, employer_name ASC NULLS LAST) AS rank
+  FROM lca_filings GROUP BY disclosure_year, employer_name)
+WHERE rank <= 10"""
+
+WORKSITE_STATE_DEMAND_SQL = """
+SELECT disclosure_year, worksite_state, count(*) AS certified_lines,
+       quantile_disc(prevailing_wage, 0.5) AS median_wage
+FROM lca_filings WHERE case_status = 'CERTIFIED'
+GROUP BY disclosure_year, worksite_state"""
+
+# ---------------------------------------------------------------------- quality checks
+def _dup_stats(entity: str, table: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_groups,
+       CAST(coalesce(sum(n - 1) FILTER (WHERE n > 1), 0) AS BIGINT) AS surplus_rows
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL)"""
+
+
+CHECK_DUPLICATE_GROUPS_SQL = with_warehouse(
+    " UNION ALL ".join(_dup_stats(e, t) for e, t in [
+        ("Employer", "model_employer"), ("Application", "model_application"),
+        ("Occupation", "model_occupation"), ("Ownership", "model_ownership")]))
+
+CHECK_CASE_NUMBER_KEY_SQL = """
+SELECT case_number, CAST(sum(n) AS BIGINT) AS lines, CAST(count(*) AS BIGINT) AS variants
+FROM (SELECT *, count(*) AS n FROM lca_filings GROUP BY ALL)
+GROUP BY case_number HAVING sum(n) > 1 OR case_number IS NULL"""
+
+CHECK_CANDIDATE_KEY_SQL = with_warehouse("""
+SELECT CAST(coalesce(sum(r), 0) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS distinct_keys,
+       CAST(count(*) FILTER (WHERE employer_name IS NOT NULL AND employer_city IS NOT NULL AND v > 1) AS BIGINT)
+         AS ambiguous_keys
+FROM (SELECT employer_name, employer_city, sum(n) AS r, count(*) AS v
+      FROM (SELECT *, count(*) AS n FROM model_employer GROUP BY ALL)
+      GROUP BY employer_name, employer_city)""")
+
+
+def _lost(entity: str, table: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE NOT hit) AS BIGINT) AS lost,
+       CAST(count(*) FILTER (WHERE NOT hit AND (employer_name IS NULL OR employer_city IS NULL)) AS BIGINT)
+         AS lost_with_null_key
+FROM (SELECT t.employer_name, t.employer_city,
+             EXISTS (SELECT 1 FROM curate_employer e WHERE e.employer_name = t.employer_name
+                     AND e.employer_city = t.employer_city) AS hit
+      FROM {table} t)"""
+
+
+CHECK_LOST_FILINGS_SQL = with_warehouse(
+    _lost("Application", "model_application") + " UNION ALL " + _lost("Occupation", "model_occupation"))
+
+CHECK_CODE_FORMAT_SQL = with_warehouse(f"""
+SELECT 'null' AS rule, CAST(count(*) FILTER (WHERE soc_code IS NULL) AS BIGINT) AS rows FROM model_occupation
+UNION ALL SELECT 'has_dot', count(*) FILTER (WHERE contains(soc_code, '.')) FROM model_occupation
+UNION ALL SELECT 'has_slash', count(*) FILTER (WHERE contains(soc_code, '/')) FROM model_occupation
+UNION ALL SELECT 'no_dash', count(*) FILTER (WHERE soc_code IS NOT NULL AND NOT contains(soc_code, '-')) FROM model_occupation
+UNION ALL SELECT 'length_not_7', count(*) FILTER (WHERE soc_code IS NOT NULL AND length(soc_code) != 7) FROM model_occupation
+UNION ALL SELECT 'clean_null', count(*) FILTER (WHERE soc_code IS NOT NULL AND ({clean_soc_sql('soc_code')}) IS NULL)
+  FROM model_occupation""")
+
+CHANGE_AUDIT_SQL = with_warehouse(f"""
+SELECT old_code, new_code, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT soc_code AS old_code, {clean_soc_sql('soc_code')} AS new_code FROM model_occupation
+  WHERE prevailing_wage_YR > 5000 AND length(soc_code) IN (6, 7, 9, 10))
+WHERE old_code IS DISTINCT FROM new_code GROUP BY old_code, new_code""")
