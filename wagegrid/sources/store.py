@@ -19,6 +19,7 @@ disk until a retention job removes them; the store never deletes data.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -49,6 +50,13 @@ class TableStore:
         """The store ``<warehouse>/wagegrid/<namespace>``; see ``session.warehouse_root``."""
         return cls(spark, f"{warehouse_root(spark)}/wagegrid/{namespace}")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, namespace: str, source_dir: str) -> "TableStore":
+        """The store of ``namespace`` built from the raw tables in ``source_dir``: each input
+        folder gets its own warehouse, so loads from different inputs never merge."""
+        digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        return cls(spark, f"{warehouse_root(spark)}/wagegrid/{namespace}/src_{digest}")
+
     # ----------------------------------------------------------------- manifest log
     def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
