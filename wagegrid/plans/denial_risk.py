@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.functions import clean_soc_code, parse_date_text
+from wagegrid.session import new_run_id, warehouse_root
 from wagegrid.sources.inputs import read_input
 
 TRAIN_YEARS = (2014, 2017)
@@ -81,9 +82,14 @@ def roc_auc(scored: DataFrame) -> float:
     return ev.evaluate(scored.select(F.col("score").cast("double"), F.col("label").cast("double")))
 
 
-def denial_risk_scores(filings: DataFrame) -> tuple[DataFrame, float]:
-    model = train(filings)
-    scored = score(model, filings)
+def denial_risk_scores(filings: DataFrame, model_dir: str | None = None) -> tuple[DataFrame, float]:
+    """Train, save the model under ``model_dir`` (default: a new folder in the warehouse),
+    and score with the saved model. The reloaded model carries only its coefficients, so
+    scoring tasks never capture the training summary or the session."""
+    spark = filings.sparkSession
+    path = model_dir or f"{warehouse_root(spark)}/wagegrid/models/denial_risk/{new_run_id()}"
+    train(filings).write().save(path)
+    scored = score(PipelineModel.load(path), filings)
     return scored, roc_auc(scored)
 
 

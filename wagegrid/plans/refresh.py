@@ -88,30 +88,40 @@ class Refresh:
     def survey(self) -> DataFrame:
         return _ordered(self.table("stage_wage_survey"), "oes_estimates").withColumnRenamed("grp", "o_group")
 
-    def run(self) -> DataFrame:
+    def steps(self) -> list[tuple[str, Callable[[], dict[str, DataFrame]], dict]]:
+        """(output, builder, partitioning) in dependency order."""
         def read(name: str) -> DataFrame:
             return read_input(self.spark, self.source_dir, name)
 
-        for name, stage, source in [("stage_filings", staging.stage_filings, "lca_filings"),
-                                    ("stage_petitions", staging.stage_petitions, "employer_petitions"),
-                                    ("stage_wage_survey", staging.stage_wage_survey, "oes_estimates")]:
-            def build(stage=stage, source=source, name=name):
+        def staged(name: str, stage, source: str):
+            def build() -> dict[str, DataFrame]:
                 valid, bad = stage(read(source))
                 return {name: valid, f"{name}_quarantine": bad}
-            self.step(name, build, {name: staging.STAGE_PARTITIONS[name]})
-
-        self.step("model_employer", lambda: {"model_employer": W.model_employer(self.filings())})
-        self.step("model_application", lambda: {"model_application": W.model_application(self.filings())})
-        self.step("model_occupation", lambda: {"model_occupation": W.model_occupation(self.filings())})
-        self.step("model_ownership", lambda: {"model_ownership": W.model_ownership(self.survey())})
-        self.step("curate_employer",
-                  lambda: {"curate_employer": W.curate_employer(self.table("model_employer"))})
-        self.step("curate_application", lambda: {"curate_application": W.curate_application(
-            self.table("model_application"), self.table("curate_employer"))})
-        self.step("curate_occupation", lambda: {"curate_occupation": W.curate_occupation(
-            self.table("model_occupation"), self.table("curate_employer"))})
-        self.step("curate_ownership",
-                  lambda: {"curate_ownership": W.curate_ownership(self.table("model_ownership"))})
+            return name, build, {name: staging.STAGE_PARTITIONS[name]}
+
+        t = self.table
+        return [
+            staged("stage_filings", staging.stage_filings, "lca_filings"),
+            staged("stage_petitions", staging.stage_petitions, "employer_petitions"),
+            staged("stage_wage_survey", staging.stage_wage_survey, "oes_estimates"),
+            ("model_employer", lambda: {"model_employer": W.model_employer(self.filings())}, {}),
+            ("model_application", lambda: {"model_application": W.model_application(self.filings())}, {}),
+            ("model_occupation", lambda: {"model_occupation": W.model_occupation(self.filings())}, {}),
+            ("model_ownership", lambda: {"model_ownership": W.model_ownership(self.survey())}, {}),
+            ("curate_employer", lambda: {"curate_employer": W.curate_employer(t("model_employer"))}, {}),
+            ("curate_application", lambda: {"curate_application": W.curate_application(
+                t("model_application"), t("curate_employer"))}, {}),
+            ("curate_occupation", lambda: {"curate_occupation": W.curate_occupation(
+                t("model_occupation"), t("curate_employer"))}, {}),
+            ("curate_ownership", lambda: {"curate_ownership": W.curate_ownership(t("model_ownership"))}, {}),
+        ]
+
+    def run(self, until: str | None = None) -> DataFrame | None:
+        """Run every unfinished step; with ``until``, stop after that step (returns None)."""
+        for name, build, partition_by in self.steps():
+            self.step(name, build, partition_by)
+            if name == until:
+                return None
 
         counts = []
         manifest = self.store.manifest()
