@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.functions import clean_soc_code, content_key, parse_date_text
 from wagegrid.operators.dedup import keep_singletons
+from wagegrid.session import checkpoint_root
 from wagegrid.sources.inputs import read_input
 
 MODEL_YEARS = (2014, 2018)
@@ -154,11 +155,16 @@ def curate_ownership(ownership: DataFrame) -> DataFrame:
 class Warehouse:
     """The modeled and curated tables as lazy DataFrames over the raw inputs in
     ``source_dir``. Used by single reports; the full rebuild (``plans.refresh``) reads each
-    step from its published snapshot instead."""
+    step from its published snapshot instead.
+
+    The curated Employer table feeds the Application and Occupation curation and most
+    reports, so it is computed once per chain and checkpointed into the shared checkpoint
+    folder; without that, every consumer would rescan and regroup the filings."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._curated_employer: DataFrame | None = None
 
     def filings(self) -> DataFrame:
         return read_input(self.spark, self.source_dir, "lca_filings")
@@ -179,7 +185,10 @@ class Warehouse:
         return model_ownership(self.survey())
 
     def curated_employer(self) -> DataFrame:
-        return curate_employer(self.employer())
+        if self._curated_employer is None:
+            checkpoint_root(self.spark)
+            self._curated_employer = curate_employer(self.employer()).checkpoint(eager=True)
+        return self._curated_employer
 
     def curated_application(self) -> DataFrame:
         return curate_application(self.application(), self.curated_employer())
