@@ -92,3 +92,15 @@ def test_rule_counts_lists_every_rule(spark):
     df = spark.createDataFrame([("a",), (None,)], "v string")
     got = dict(quality.rule_counts(df, {"null": F.col("v").isNull(), "never": F.lit(False)}).collect())
     assert got == {"null": 1, "never": 0}
+
+
+def test_conform_selects_and_casts(spark):
+    import pytest
+
+    from wagegrid.operators.schema import conform
+
+    df = spark.createDataFrame([(1, "2", 9)], "a int, b string, count int")
+    out = conform(df, "b bigint, a string")
+    assert out.columns == ["b", "a"] and out.collect()[0] == (2, "1")
+    with pytest.raises(ValueError):
+        conform(df, "z string")

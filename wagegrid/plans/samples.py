@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from wagegrid.functions import read_ymd_text, repair_short_soc_code, rewrite_date_text, sample_soc_code
 from wagegrid.operators.dedup import keep_singletons
-from wagegrid.plans.warehouse import EMPLOYER_COLUMNS, OCCUPATION_COLUMNS, Warehouse
+from wagegrid.plans.warehouse import (
+    APPLICATION_COLUMNS,
+    EMPLOYER_COLUMNS,
+    OCCUPATION_COLUMNS,
+    OWNERSHIP_COLUMNS,
+    Warehouse,
+)
 from wagegrid.session import new_run_id
 from wagegrid.sources.store import TableStore
 
@@ -52,6 +58,16 @@ def run_sample_employers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_sample(spark, source_dir, {"sample_employers": sample}, "sample_employers")
 
 
+def run_sample_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    sample = sample_singletons(Warehouse(spark, source_dir).application(), APPLICATION_COLUMNS, 100)
+    return _publish_sample(spark, source_dir, {"sample_applications": sample}, "sample_applications")
+
+
+def run_sample_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
+    sample = sample_singletons(Warehouse(spark, source_dir).ownership(), OWNERSHIP_COLUMNS, 100)
+    return _publish_sample(spark, source_dir, {"sample_ownership": sample}, "sample_ownership")
+
+
 def run_sample_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_source(spark, NAMESPACE, source_dir)
     run_id = new_run_id()
