@@ -42,6 +42,8 @@ CASES = {
     "wage_vs_survey": (filing_analytics.run_wage_vs_survey, warehouse_sql.WAGE_VS_SURVEY_SQL),
     "top_employers_by_year": (filing_analytics.run_top_employers_by_year, warehouse_sql.TOP_EMPLOYERS_BY_YEAR_SQL),
     "worksite_state_demand": (filing_analytics.run_worksite_state_demand, warehouse_sql.WORKSITE_STATE_DEMAND_SQL),
+    "wage_level_mix": (filing_analytics.run_wage_level_mix, warehouse_sql.WAGE_LEVEL_MIX_SQL),
+    "late_filings": (filing_analytics.run_late_filings, warehouse_sql.LATE_FILINGS_SQL),
     "check_duplicate_groups": (warehouse_checks.run_check_duplicate_groups, warehouse_sql.CHECK_DUPLICATE_GROUPS_SQL),
     "check_case_number_key": (warehouse_checks.run_check_case_number_key, warehouse_sql.CHECK_CASE_NUMBER_KEY_SQL),
     "check_candidate_key": (warehouse_checks.run_check_candidate_key, warehouse_sql.CHECK_CANDIDATE_KEY_SQL),
@@ -76,3 +78,23 @@ def test_certified_job_titles_equals_plain_join(spark, sf001):
                                             w.curated_application(), threshold=10)
     n = assert_same(got, duck_connect(sf001), warehouse_sql.certified_job_titles_sql(10))
     assert n > 0
+
+
+def test_avg_employment_literal_join_option(spark, sf001):
+    """The historical variant matches the occupation's city against the employer's name."""
+    from wagegrid.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, sf001)
+    got = visa_reports.avg_employment(w.ownership(), w.occupation(), w.employer(), city_to_name=True)
+    sql = warehouse_sql.AVG_EMPLOYMENT_SQL.replace(
+        "c.employer_city = e.employer_city", "c.employer_city = e.employer_name")
+    assert_same(got, duck_connect(sf001), sql)
+
+
+def test_distinct_curation_keeps_one_copy(spark, sf001):
+    from wagegrid.plans.warehouse import Warehouse, curate_employer
+
+    emp = Warehouse(spark, sf001).employer()
+    distinct = curate_employer(emp, dedup="distinct")
+    assert distinct.count() == emp.distinct().count()
+    assert distinct.select("employer_id").distinct().count() == distinct.count()

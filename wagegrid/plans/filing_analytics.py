@@ -106,6 +106,35 @@ def approx_wage_quantiles(filings: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("_q")[1].alias("approx_p90")))
 
 
+def wage_level_mix(filings: DataFrame) -> DataFrame:
+    """Share of filing lines per wage level (NULL a level) within each disclosure year and
+    cleaned occupation code, for lines whose code cleans to a value."""
+    coded = filings.select("disclosure_year", clean_soc_code("soc_code").alias("soc_code"), "pw_wage_level") \
+        .where(F.col("soc_code").isNotNull())
+    counts = coded.groupBy("disclosure_year", "soc_code", "pw_wage_level").agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy("disclosure_year", "soc_code"))
+    return counts.withColumn("share", F.col("lines").cast("double") / total.cast("double"))
+
+
+def fiscal_year(d: F.Column) -> F.Column:
+    """Federal fiscal year of a date: October to December count toward the next year."""
+    return F.year(d) + F.when(F.month(d) >= 10, 1).otherwise(0)
+
+
+def late_filings(filings: DataFrame) -> DataFrame:
+    """Per disclosure year and status: lines, lines with a readable submission date, and
+    lines submitted in an earlier fiscal year than the file that discloses them."""
+    submitted = parse_date_text("case_submitted")
+    late = submitted.isNotNull() & (fiscal_year(submitted) < F.col("disclosure_year"))
+    counted = filings.groupBy("disclosure_year", "case_status").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(submitted).alias("dated_lines"),
+        F.count_if(late).alias("late_lines"))
+    return counted.withColumn(
+        "late_share", F.when(F.col("dated_lines") > 0,
+                             F.col("late_lines").cast("double") / F.col("dated_lines").cast("double")))
+
+
 # ------------------------------------------------------------------------- runners
 def _filings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "lca_filings")
@@ -141,3 +170,11 @@ def run_approx_distinct_employers(spark: SparkSession, source_dir: str) -> DataF
 
 def run_approx_wage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_wage_quantiles(_filings(spark, source_dir))
+
+
+def run_wage_level_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wage_level_mix(_filings(spark, source_dir))
+
+
+def run_late_filings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_filings(_filings(spark, source_dir))

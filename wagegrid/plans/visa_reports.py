@@ -108,7 +108,7 @@ def top_wages(curated_employers: DataFrame, curated_occupations: DataFrame,
 
 
 def avg_employment(ownership: DataFrame, occupations: DataFrame, employers: DataFrame,
-                   min_employment: int = 100_000) -> DataFrame:
+                   min_employment: int = 100_000, city_to_name: bool = False) -> DataFrame:
     """Mean national employment (over ``min_employment``) per occupation title and
     non-violating employer, over Ownership x Occupation x Employer joined rows (occupation
     code to code, employer name and city to name and city). Each joined row counts once.
@@ -121,8 +121,11 @@ def avg_employment(ownership: DataFrame, occupations: DataFrame, employers: Data
                 F.sum(F.col("tot_emp").cast("decimal(38,0)")).alias("emp_sum")))
     occ = (occupations.groupBy("soc_code", "employer_name", "employer_city")
            .agg(F.count(F.lit(1)).alias("n_occ")))
-    emp = (employers.where(F.col("willful_violator") == F.lit(False))
-           .groupBy("employer_name", "employer_city").agg(F.count(F.lit(1)).alias("n_emp")))
+    emp = employers.where(F.col("willful_violator") == F.lit(False))
+    if city_to_name:
+        # The employer's name stands in for the city key; its own name stays the group key.
+        emp = emp.withColumn("employer_city", F.col("employer_name"))
+    emp = emp.groupBy("employer_name", "employer_city").agg(F.count(F.lit(1)).alias("n_emp"))
     per_code = (occ.join(emp, ["employer_name", "employer_city"])
                 .groupBy("soc_code", "employer_name")
                 .agg(F.sum(F.col("n_occ") * F.col("n_emp")).cast("decimal(38,0)").alias("w")))

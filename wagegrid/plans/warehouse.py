@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.functions import clean_soc_code, content_key, parse_date_text
-from wagegrid.operators.dedup import keep_singletons
+from wagegrid.operators.dedup import distinct_rows, keep_singletons
 from wagegrid.session import checkpoint_root
 from wagegrid.sources.inputs import read_input
 
@@ -107,9 +107,19 @@ def model_ownership(survey: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------- curated tables
-def curate_employer(employers: DataFrame) -> DataFrame:
+def _dedup(df: DataFrame, columns, mode: str) -> DataFrame:
+    """``singletons`` drops every copy of a repeated row (the curation's rule); ``distinct``
+    keeps one copy, so an employer that files twice with the same details is not lost."""
+    if mode == "singletons":
+        return keep_singletons(df, columns)
+    if mode == "distinct":
+        return distinct_rows(df, columns)
+    raise ValueError(f"unknown dedup mode {mode!r}")
+
+
+def curate_employer(employers: DataFrame, dedup: str = "singletons") -> DataFrame:
     """Employer rows without an exact copy, each with a content-derived ``employer_id``."""
-    singles = keep_singletons(employers, EMPLOYER_COLUMNS)
+    singles = _dedup(employers, EMPLOYER_COLUMNS, dedup)
     return singles.select(content_key(*EMPLOYER_COLUMNS).alias("employer_id"), *EMPLOYER_COLUMNS)
 
 
@@ -117,9 +127,10 @@ def _employer_lookup(curated_employers: DataFrame) -> DataFrame:
     return curated_employers.select("employer_id", "employer_name", "employer_city")
 
 
-def curate_application(applications: DataFrame, curated_employers: DataFrame) -> DataFrame:
+def curate_application(applications: DataFrame, curated_employers: DataFrame,
+                       dedup: str = "singletons") -> DataFrame:
     """Singleton case rows, joined to every curated employer with equal name and city."""
-    singles = keep_singletons(applications, APPLICATION_COLUMNS)
+    singles = _dedup(applications, APPLICATION_COLUMNS, dedup)
     joined = singles.join(_employer_lookup(curated_employers), ["employer_name", "employer_city"])
     joined = joined.withColumnRenamed("DECESION_DATE", "DECISION_DATE")
     case_id = content_key("employer_id", "CASE_NUMBER", "CASE_STATUS", "CASE_SUBMITTED",
@@ -133,21 +144,22 @@ def plausible_occupations(occupations: DataFrame) -> DataFrame:
                              & F.length("soc_code").isin(*PLAUSIBLE_CODE_LENGTHS))
 
 
-def curate_occupation(occupations: DataFrame, curated_employers: DataFrame) -> DataFrame:
+def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
+                      dedup: str = "singletons") -> DataFrame:
     """Plausible rows, employer ids resolved, singletons over the joined columns, content
     ``job_id`` over the raw values, then the occupation code cleaned (possibly to NULL)."""
     joined = plausible_occupations(occupations).join(
         _employer_lookup(curated_employers), ["employer_name", "employer_city"])
     hashed = ["job_title", "employer_id", "employer_name", "employer_city",
               "employment_start_date", "employment_end_date", "soc_code", *OCCUPATION_TAIL]
-    singles = keep_singletons(joined, hashed)
+    singles = _dedup(joined, hashed, dedup)
     return singles.select(content_key(*hashed).alias("job_id"), "job_title", "employer_id",
                           clean_soc_code("soc_code").alias("soc_code"), *OCCUPATION_TAIL)
 
 
-def curate_ownership(ownership: DataFrame) -> DataFrame:
+def curate_ownership(ownership: DataFrame, dedup: str = "singletons") -> DataFrame:
     """Ownership rows without an exact copy, each with a content-derived ``ownership_id``."""
-    singles = keep_singletons(ownership, OWNERSHIP_COLUMNS)
+    singles = _dedup(ownership, OWNERSHIP_COLUMNS, dedup)
     return singles.select(content_key(*OWNERSHIP_COLUMNS).alias("ownership_id"), *OWNERSHIP_COLUMNS)
 
 
@@ -231,3 +243,7 @@ def run_curate_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_curate_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).curated_ownership()
+
+
+def run_curate_employer_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curate_employer(Warehouse(spark, source_dir).employer(), dedup="distinct")

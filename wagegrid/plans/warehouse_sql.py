@@ -311,3 +311,23 @@ SELECT old_code, new_code, CAST(count(*) AS BIGINT) AS rows FROM (
   SELECT soc_code AS old_code, {clean_soc_sql('soc_code')} AS new_code FROM model_occupation
   WHERE prevailing_wage_YR > 5000 AND length(soc_code) IN (6, 7, 9, 10))
 WHERE old_code IS DISTINCT FROM new_code GROUP BY old_code, new_code""")
+
+WAGE_LEVEL_MIX_SQL = f"""
+WITH c AS (SELECT disclosure_year, {clean_soc_sql('soc_code')} AS soc_code, pw_wage_level FROM lca_filings),
+g AS (SELECT disclosure_year, soc_code, pw_wage_level, count(*) AS lines FROM c WHERE soc_code IS NOT NULL
+      GROUP BY disclosure_year, soc_code, pw_wage_level)
+SELECT disclosure_year, soc_code, pw_wage_level, lines,
+       CAST(lines AS DOUBLE) / CAST(sum(lines) OVER (PARTITION BY disclosure_year, soc_code) AS DOUBLE) AS share
+FROM g"""
+
+LATE_FILINGS_SQL = f"""
+WITH d AS (SELECT disclosure_year, case_status, {date_text_sql('case_submitted')} AS submitted FROM lca_filings)
+SELECT disclosure_year, case_status, count(*) AS lines, count(submitted) AS dated_lines,
+       count(*) FILTER (WHERE submitted IS NOT NULL
+                        AND year(submitted) + CASE WHEN month(submitted) >= 10 THEN 1 ELSE 0 END < disclosure_year)
+         AS late_lines,
+       CASE WHEN count(submitted) > 0 THEN
+         CAST(count(*) FILTER (WHERE submitted IS NOT NULL
+                               AND year(submitted) + CASE WHEN month(submitted) >= 10 THEN 1 ELSE 0 END < disclosure_year)
+              AS DOUBLE) / CAST(count(submitted) AS DOUBLE) END AS late_share
+FROM d GROUP BY disclosure_year, case_status"""
