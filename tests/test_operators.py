@@ -104,3 +104,19 @@ def test_conform_selects_and_casts(spark):
     assert out.columns == ["b", "a"] and out.collect()[0] == (2, "1")
     with pytest.raises(ValueError):
         conform(df, "z string")
+
+
+def test_skew_join_equals_plain_join(spark):
+    from wagegrid.operators.joins import skew_join
+
+    # Made-up rows: key 0 holds half of the big side; NULL keys never match.
+    big = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("k"),
+                                   F.col("id").alias("v"))
+    big = big.unionByName(spark.createDataFrame([(None, -1)], "k long, v long"))
+    small = spark.range(60).select((F.col("id") % 40).alias("k"), F.col("id").alias("w"))
+    for how in ("inner", "left"):
+        got = skew_join(big, small, ["k"], how, hot_fraction=0.05, rows_per_bucket=100)
+        want = big.join(small, ["k"], how)
+        assert rows(got.select("k", "v", "w")) == rows(want.select("k", "v", "w"))
+    salted = skew_join(big, small, ["k"], hot_fraction=0.05, rows_per_bucket=100)
+    assert salted.where(F.col("k") == 0).count() == 2000 * 2

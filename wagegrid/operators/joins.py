@@ -33,3 +33,50 @@ def resolve_key(child: DataFrame, parent: DataFrame, natural_key: Sequence[str],
     nk = list(natural_key)
     joined = child.join(parent.select(id_col, *nk), nk, "inner")
     return joined.drop(*nk) if drop_natural_key else joined
+
+
+ROWS_PER_BUCKET_CONF = "wagegrid.skew.rowsPerBucket"
+
+
+def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+              hot_fraction: float = 0.001, rows_per_bucket: int | None = None,
+              max_buckets: int = 4096, key_source: DataFrame | None = None) -> DataFrame:
+    """Equi-join on ``on`` that spreads hot keys of ``big`` over several tasks.
+
+    A key is hot when it holds more than ``rows_per_bucket`` rows and more than
+    ``hot_fraction`` of all rows, so there are at most ``1 / hot_fraction`` hot keys and their
+    list is safe to broadcast. Rows of a hot key
+    get a salt in ``[0, buckets)`` with ``buckets = ceil(rows / rows_per_bucket)``, taken from
+    a hash of the row's content (deterministic, so a retried task reproduces its shuffle
+    output); the ``small`` rows of that key are copied once per salt. Other keys keep salt 0.
+    Each ``big`` row still meets every matching ``small`` row exactly once, so the result is
+    that of the plain join, while a key holding a third of all rows is processed by many
+    tasks instead of one. ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    ``rows_per_bucket`` defaults to the session setting ``wagegrid.skew.rowsPerBucket``
+    (1,000,000 rows when unset); keys with fewer rows are never split.
+
+    ``key_source`` is where key frequencies are counted, by default ``big`` itself. Passing
+    the cheaper table ``big`` was derived from (for example the rows before de-duplication)
+    avoids computing ``big`` twice: its counts can only overestimate, which at worst splits
+    a key that did not need it.
+    """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(big.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "1000000"))
+    keys = list(on)
+    source = key_source if key_source is not None else big
+    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    # At most 1 / hot_fraction keys can pass the filter, so the broadcast list is small by
+    # construction; it is computed inside the plan, with no round trip through the driver.
+    hot = F.broadcast(
+        counts.where((F.col("_n") > rows_per_bucket) & (F.col("_n") > total * F.lit(hot_fraction)))
+        .select(*keys, F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(max_buckets))
+                .cast("int").alias("_buckets")))
+    salt = F.when(F.col("_buckets").isNotNull(),
+                  F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_buckets")).cast("int")
+                  ).otherwise(F.lit(0))
+    big_salted = big.join(hot, keys, "left").withColumn("_salt", salt).drop("_buckets")
+    copies = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)) \
+        .otherwise(F.array(F.lit(0)))
+    small_salted = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_buckets")
+    return big_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")

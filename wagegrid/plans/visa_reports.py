@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagegrid.operators.joins import not_in
+from wagegrid.operators.joins import not_in, skew_join
 from wagegrid.plans.warehouse import Warehouse
 
 CERTIFIED_LIKE = "CERTIFIED"
@@ -48,8 +48,8 @@ def processing_time(curated_applications: DataFrame, curated_employers: DataFram
 def processing_time_detail(curated_applications: DataFrame,
                            curated_employers: DataFrame) -> DataFrame:
     """Per decided curated case: employer name, status, both dates and absolute days."""
-    joined = _decided(curated_applications).join(
-        curated_employers.select("employer_id", "employer_name"), "employer_id")
+    joined = skew_join(_decided(curated_applications),
+                       curated_employers.select("employer_id", "employer_name"), ["employer_id"])
     return joined.select("employer_name", "CASE_STATUS", "CASE_SUBMITTED", "DECISION_DATE",
                          _day_count().cast("bigint").alias("DateDiff"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.functions import clean_soc_code, content_key, parse_date_text
 from wagegrid.operators.dedup import distinct_rows, keep_singletons
+from wagegrid.operators.joins import skew_join
 from wagegrid.session import checkpoint_root
 from wagegrid.sources.inputs import read_input
 
@@ -131,7 +132,8 @@ def curate_application(applications: DataFrame, curated_employers: DataFrame,
                        dedup: str = "singletons") -> DataFrame:
     """Singleton case rows, joined to every curated employer with equal name and city."""
     singles = _dedup(applications, APPLICATION_COLUMNS, dedup)
-    joined = singles.join(_employer_lookup(curated_employers), ["employer_name", "employer_city"])
+    joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
+                       key_source=applications.select("employer_name", "employer_city"))
     joined = joined.withColumnRenamed("DECESION_DATE", "DECISION_DATE")
     case_id = content_key("employer_id", "CASE_NUMBER", "CASE_STATUS", "CASE_SUBMITTED",
                           "DECISION_DATE", "VISA_CLASS")
@@ -148,8 +150,9 @@ def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
                       dedup: str = "singletons") -> DataFrame:
     """Plausible rows, employer ids resolved, singletons over the joined columns, content
     ``job_id`` over the raw values, then the occupation code cleaned (possibly to NULL)."""
-    joined = plausible_occupations(occupations).join(
-        _employer_lookup(curated_employers), ["employer_name", "employer_city"])
+    joined = skew_join(plausible_occupations(occupations), _employer_lookup(curated_employers),
+                       ["employer_name", "employer_city"],
+                       key_source=occupations.select("employer_name", "employer_city"))
     hashed = ["job_title", "employer_id", "employer_name", "employer_city",
               "employment_start_date", "employment_end_date", "soc_code", *OCCUPATION_TAIL]
     singles = _dedup(joined, hashed, dedup)
