@@ -120,3 +120,12 @@ def test_skew_join_equals_plain_join(spark):
         assert rows(got.select("k", "v", "w")) == rows(want.select("k", "v", "w"))
     salted = skew_join(big, small, ["k"], hot_fraction=0.05, rows_per_bucket=100)
     assert salted.where(F.col("k") == 0).count() == 2000 * 2
+
+
+def test_cluster_conf_sizes_partitions_in_core_waves():
+    from wagegrid.session import cluster_conf
+
+    conf = cluster_conf(100 << 40, 8000)
+    parts = int(conf["spark.sql.shuffle.partitions"])
+    assert parts % 8000 == 0 and parts * (256 << 20) >= (100 << 40)
+    assert int(cluster_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 8

@@ -216,37 +216,6 @@ class Warehouse:
 
 
 # ------------------------------------------------------------------------- runners
-def run_model_employer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).employer()
-
-
-def run_model_application(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).application()
-
-
-def run_model_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).occupation()
-
-
-def run_model_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).ownership()
-
-
-def run_curate_employer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).curated_employer()
-
-
-def run_curate_application(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).curated_application()
-
-
-def run_curate_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).curated_occupation()
-
-
-def run_curate_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).curated_ownership()
-
-
+# The publishing runners of the modeled and curated tables live in ``plans.refresh``.
 def run_curate_employer_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     return curate_employer(Warehouse(spark, source_dir).employer(), dedup="distinct")

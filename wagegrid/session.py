@@ -30,6 +30,28 @@ def build_session(master: str | None = None, app_name: str = "wagegrid",
     return builder.getOrCreate()
 
 
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Shuffle and scan sizing for a cluster run over ``input_bytes`` of raw input.
+
+    Shuffle partitions are sized so one partition carries about ``target_partition_bytes``
+    of the largest shuffle (taken as the input size, an upper bound for these jobs, which
+    project few columns and aggregate early), rounded up to whole waves of the cluster's
+    cores; adaptive execution then coalesces small partitions and splits skewed ones. Scan
+    splits stay at 128 MiB so every core reads a bounded slice of the Parquet files.
+    """
+    partitions = max(total_cores, -(-input_bytes // target_partition_bytes))
+    partitions = -(-partitions // total_cores) * total_cores
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
@@ -68,13 +90,5 @@ def new_run_id() -> str:
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["build_session", "warehouse_root", "checkpoint_root", "new_run_id",
-           "strip_scheme", "is_local_path", "DEFAULT_CONF"]
+__all__ = ["build_session", "cluster_conf", "warehouse_root", "checkpoint_root", "new_run_id",
+           "DEFAULT_CONF"]

@@ -102,7 +102,3 @@ def table_position() -> Column:
     """Position of a scanned Parquet row: (file path, row index within the file)."""
     return F.struct(F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.row_index").alias("row"))
-
-
-def read_inputs(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_input(spark, source_dir, n) for n in names]
