@@ -59,4 +59,6 @@ def test_refresh_resumes_and_reruns_identically(spark, sf001):
     assert first == second
     assert len(first) == 17
     assert spark.table("v_prevailing_wage").count() <= 100
+    assert spark.sql("SELECT count(*) AS n FROM curate_employer").collect()[0]["n"] == first["curate_employer"]
+    assert spark.catalog.databaseExists("wagegrid_visa")
     assert os.path.isdir(store.root)

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wagegrid.plans import visa_reports as R
 from wagegrid.plans import warehouse as W
 from wagegrid.session import new_run_id
-from wagegrid.sources import staging
+from wagegrid.sources import catalog, staging
 from wagegrid.sources.inputs import read_input, schema_of
 from wagegrid.sources.store import TableStore
 
 NAMESPACE = "visa"
+CATALOG_NAMESPACE = "wagegrid_visa"
 STATE = "_refresh"
 
 # Published view name -> the report it shows (see ``Refresh.view``).
@@ -117,13 +118,17 @@ class Refresh:
         ]
 
     def run(self, until: str | None = None) -> DataFrame | None:
-        """Run every unfinished step; with ``until``, stop after that step (returns None)."""
+        """Run every unfinished step; with ``until``, stop after that step (returns None).
+        At the end the published tables are registered for SQL under their own names and the
+        six report views are published."""
+        catalog.create_namespace(self.spark, CATALOG_NAMESPACE)
         for name, build, partition_by in self.steps():
             self.step(name, build, partition_by)
             if name == until:
                 return None
 
         counts = []
+        catalog.register_tables(self.spark, self.store)
         manifest = self.store.manifest()
         for name in ["stage_filings", "stage_petitions", "stage_wage_survey", "model_employer",
                      "model_application", "model_occupation", "model_ownership", "curate_employer",
