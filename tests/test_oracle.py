@@ -98,3 +98,24 @@ def test_distinct_curation_keeps_one_copy(spark, sf001):
     distinct = curate_employer(emp, dedup="distinct")
     assert distinct.count() == emp.distinct().count()
     assert distinct.select("employer_id").distinct().count() == distinct.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,id_cols", [("curate_employer", ["employer_id"]),
+                                          ("curate_application", ["case_id", "employer_id"]),
+                                          ("curate_occupation", ["job_id", "employer_id"]),
+                                          ("curate_ownership", ["ownership_id"])])
+def test_curated_tables_match_without_ids(spark, name, id_cols, folder):
+    """Ids are content hashes whose values are open; every other column must match."""
+    source = data_dir(folder)
+    got = getattr(refresh, f"run_{name}")(spark, source)
+    cols = [c for c in got.columns if c not in id_cols]
+    sql = warehouse_sql.with_warehouse(f"SELECT {', '.join(cols)} FROM {name}")
+    assert_same(got.select(*cols), duck_connect(source), sql, min_rows=1)
+
+
+def test_curated_ids_are_unique(spark, sf001):
+    for name, key in [("curate_employer", "employer_id"), ("curate_ownership", "ownership_id"),
+                      ("curate_occupation", "job_id")]:
+        df = getattr(refresh, f"run_{name}")(spark, sf001)
+        assert df.select(key).distinct().count() == df.count()

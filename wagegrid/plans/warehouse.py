@@ -149,15 +149,20 @@ def plausible_occupations(occupations: DataFrame) -> DataFrame:
 def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
                       dedup: str = "singletons") -> DataFrame:
     """Plausible rows, employer ids resolved, singletons over the joined columns, content
-    ``job_id`` over the raw values, then the occupation code cleaned (possibly to NULL)."""
-    joined = skew_join(plausible_occupations(occupations), _employer_lookup(curated_employers),
-                       ["employer_name", "employer_city"],
-                       key_source=occupations.select("employer_name", "employer_city"))
+    ``job_id`` over the raw values, then the occupation code cleaned (possibly to NULL).
+
+    Copies are dropped before the employer join rather than after it: a joined row is an
+    exact copy of another exactly when its occupation row is, because the curated employers
+    matching one name and city carry distinct ids. Dropping first shrinks the data that
+    reaches the (skew-prone) join and shuffles each row once instead of twice."""
+    plausible = plausible_occupations(occupations)
+    singles = _dedup(plausible, OCCUPATION_COLUMNS, dedup)
+    joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
+                       key_source=plausible.select("employer_name", "employer_city"))
     hashed = ["job_title", "employer_id", "employer_name", "employer_city",
               "employment_start_date", "employment_end_date", "soc_code", *OCCUPATION_TAIL]
-    singles = _dedup(joined, hashed, dedup)
-    return singles.select(content_key(*hashed).alias("job_id"), "job_title", "employer_id",
-                          clean_soc_code("soc_code").alias("soc_code"), *OCCUPATION_TAIL)
+    return joined.select(content_key(*hashed).alias("job_id"), "job_title", "employer_id",
+                         clean_soc_code("soc_code").alias("soc_code"), *OCCUPATION_TAIL)
 
 
 def curate_ownership(ownership: DataFrame, dedup: str = "singletons") -> DataFrame:
