@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wagegrid.functions import clean_soc_code, parse_date_text
 from wagegrid.session import new_run_id, warehouse_root
 from wagegrid.sources.inputs import read_input
+from wagegrid.sources.store import TableStore
 
 TRAIN_YEARS = (2014, 2017)
 SCORE_YEAR = 2018
@@ -94,6 +95,13 @@ def denial_risk_scores(filings: DataFrame, model_dir: str | None = None) -> tupl
 
 
 def run_denial_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    scored, auc = denial_risk_scores(read_input(spark, source_dir, "lca_filings"))
-    print(f"denial_risk_scores: ROC AUC on {SCORE_YEAR} lines = {auc:.4f}")
-    return scored
+    """Scores the latest year and publishes them with the ROC area in the table's entry."""
+    store = TableStore.for_source(spark, "models", source_dir)
+    run_id = new_run_id()
+    scored, auc = denial_risk_scores(read_input(spark, source_dir, "lca_filings"),
+                                     f"{store.root}/denial_risk_model/{run_id}")
+    entry = store.write_snapshot(scored, "denial_risk_scores", run_id)
+    entry["roc_auc"] = auc
+    store.commit({"denial_risk_scores": entry})
+    print(f"denial_risk_scores: ROC area on {SCORE_YEAR} lines = {auc:.4f}")
+    return store.table("denial_risk_scores")

@@ -91,15 +91,19 @@ def graph_check_unique(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     return out
 
 
-def graph_detach_delete(g: LodgingGraph, remove: str | DataFrame = "unavailable") -> tuple[dict, DataFrame]:
+def graph_detach_delete(g: LodgingGraph, remove: str | DataFrame = "unavailable") -> tuple[LodgingGraph, DataFrame]:
     """Remove Listing nodes (default: availability_365 = 0; 'all' removes every node) and
-    every edge touching them. Returns the reduced edges and per-type counts."""
+    every edge touching them. Returns the reduced graph and edge counts per type."""
     if isinstance(remove, str) and remove == "all":
         after = {rel: e.limit(0) for rel, e in g.edges.items()}
+        nodes = {label: n.limit(0) for label, n in g.nodes.items()}
     else:
         removed = (g.nodes["Listing"].where(F.col("availability_365") == 0)
                    if isinstance(remove, str) else remove)
-        after = G.detach_delete(g.edges, removed.select(F.col("listing_id").alias("id")), LISTING_ENDPOINTS)
+        gone = removed.select(F.col("listing_id").alias("id"))
+        after = G.detach_delete(g.edges, gone, LISTING_ENDPOINTS)
+        nodes = dict(g.nodes)
+        nodes["Listing"] = g.nodes["Listing"].join(gone, F.col("listing_id") == F.col("id"), "left_anti")
     parts = []
     for rel in EDGE_TYPES:
         before = g.edges[rel].distinct().select(F.lit(1).alias("b"), F.lit(0).alias("a"))
@@ -111,7 +115,7 @@ def graph_detach_delete(g: LodgingGraph, remove: str | DataFrame = "unavailable"
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return after, report
+    return LodgingGraph(nodes, after), report
 
 
 def hosts_in_location(listings: DataFrame, location: str = "Austin, Texas, United States") -> DataFrame:
@@ -209,10 +213,11 @@ def run_graph_check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_graph_detach_delete(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = _graph(spark, source_dir)
-    after, report = graph_detach_delete(g)
+    reduced, report = graph_detach_delete(_graph(spark, source_dir))
     store = TableStore.for_source(spark, NAMESPACE, source_dir)
-    store.publish({f"reduced_edge_{k}": v for k, v in after.items()})
+    frames = {f"reduced_node_{k}": v for k, v in reduced.nodes.items()}
+    frames.update({f"reduced_edge_{k}": v for k, v in reduced.edges.items()})
+    store.publish(frames)
     return report
 
 

@@ -30,14 +30,7 @@ CATALOG_NAMESPACE = "wagegrid_visa"
 STATE = "_refresh"
 
 # Published view name -> the report it shows (see ``Refresh.view``).
-VIEWS = {
-    "v_Highet_Avg_Tot_Emp": "avg_employment",
-    "v_More_Emp_Occ": "below_market_jobs",
-    "v_date_diff_by_case_status": "processing_time",
-    "v_date_diff_by_case_status_raw": "processing_time_detail",
-    "v_ownership_count": "ownership_demand",
-    "v_prevailing_wage": "top_wages",
-}
+VIEWS = {view: name for name, view in R.VIEW_NAMES.items()}
 CURATED_JSON = ("curate_employer", "curate_application", "curate_occupation", "curate_ownership")
 
 

@@ -182,14 +182,31 @@ def ownership_wage_totals(ownership: DataFrame, occupations: DataFrame, limit: i
 
 
 # ------------------------------------------------------------------------- runners
+# Reports that back a published view register it under the view's name as they run.
+VIEW_NAMES = {
+    "avg_employment": "v_Highet_Avg_Tot_Emp",
+    "below_market_jobs": "v_More_Emp_Occ",
+    "processing_time": "v_date_diff_by_case_status",
+    "processing_time_detail": "v_date_diff_by_case_status_raw",
+    "ownership_demand": "v_ownership_count",
+    "top_wages": "v_prevailing_wage",
+}
+
+
+def _published(name: str, df: DataFrame) -> DataFrame:
+    df.createOrReplaceTempView(VIEW_NAMES[name])
+    return df
+
+
 def run_processing_time(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return processing_time(w.curated_application(), w.curated_employer())
+    return _published("processing_time", processing_time(w.curated_application(), w.curated_employer()))
 
 
 def run_processing_time_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return processing_time_detail(w.curated_application(), w.curated_employer())
+    return _published("processing_time_detail",
+                      processing_time_detail(w.curated_application(), w.curated_employer()))
 
 
 def run_certified_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,22 +216,25 @@ def run_certified_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_ownership_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return ownership_demand(w.curated_ownership(), w.curated_occupation(), w.curated_employer())
+    return _published("ownership_demand",
+                      ownership_demand(w.curated_ownership(), w.curated_occupation(), w.curated_employer()))
 
 
 def run_top_wages(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return top_wages(w.curated_employer(), w.curated_occupation())
+    employers, occupations = w.curated_employer(), w.curated_occupation()
+    top_wages(employers, occupations, limit=100).createOrReplaceTempView(VIEW_NAMES["top_wages"])
+    return top_wages(employers, occupations)
 
 
 def run_avg_employment(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return avg_employment(w.ownership(), w.occupation(), w.employer())
+    return _published("avg_employment", avg_employment(w.ownership(), w.occupation(), w.employer()))
 
 
 def run_below_market_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return below_market_jobs(w.ownership(), w.occupation())
+    return _published("below_market_jobs", below_market_jobs(w.ownership(), w.occupation()))
 
 
 def run_above_average_wages(spark: SparkSession, source_dir: str) -> DataFrame:
