@@ -129,3 +129,24 @@ def test_cluster_conf_sizes_partitions_in_core_waves():
     parts = int(conf["spark.sql.shuffle.partitions"])
     assert parts % 8000 == 0 and parts * (256 << 20) >= (100 << 40)
     assert int(cluster_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 8
+
+
+def test_lower_median_spans_range_pieces(spark):
+    import numpy as np
+
+    from wagegrid.plans.filing_analytics import lower_median
+
+    # Made-up values: group "big" dominates and is split across range pieces; a NULL group
+    # and NULL values are present.
+    rng = np.random.default_rng(7)
+    data = [("big", float(v)) for v in rng.integers(0, 5000, 20000)]
+    data += [("small", float(v)) for v in (5, 1, 3, 3)] + [(None, 2.0), (None, 9.0), ("small", None)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(8)
+    got = dict(lower_median(df, ["g"], "v", "m").collect())
+
+    def want(vals):
+        vals = np.sort(np.array([v for v in vals if v is not None]))
+        return float(vals[int(np.ceil(len(vals) / 2)) - 1])
+
+    assert got["big"] == want([v for g, v in data if g == "big"])
+    assert got["small"] == 3.0 and got[None] == 2.0

@@ -64,15 +64,29 @@ def top_employers_by_year(filings: DataFrame, k: int = 10) -> DataFrame:
 
 def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """Exact lower median per group: the smallest value with at least half of the group's
-    non-NULL values at or below it. Values are first counted per (group, value), so the
-    window only orders distinct values and spills to disk like any sort if a group is big."""
+    non-NULL values at or below it.
+
+    Fully distributed, so no group ever sits in one task: values are counted per
+    (group, value); the counts are range-partitioned on (group, value), which splits even a
+    group holding a third of all rows over many tasks; running counts are taken inside each
+    (group, range piece); and each piece is shifted by the total of the group's earlier
+    pieces, a table of at most (groups x partitions) rows."""
     counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
                .agg(F.count(F.lit(1)).alias("_n")))
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*keys)
-    ranked = (counted.withColumn("_cum", F.sum("_n").over(w_run))
-              .withColumn("_tot", F.sum("_n").over(w_all)))
-    return (ranked.where(F.col("_cum") * 2 >= F.col("_tot"))
+    ranged = counted.repartitionByRange(*keys, value).withColumn("_piece", F.spark_partition_id())
+    w_local = (Window.partitionBy(*keys, "_piece").orderBy(value)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_run", F.sum("_n").over(w_local))
+    pieces = local.groupBy(*keys, "_piece").agg(F.sum("_n").alias("_size"))
+    w_before = (Window.partitionBy(*keys).orderBy("_piece")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (pieces.withColumn("_offset", F.coalesce(F.sum("_size").over(w_before), F.lit(0)))
+               .withColumn("_total", F.sum("_size").over(Window.partitionBy(*keys)))
+               .select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_piece").alias("_o_piece"),
+                       "_offset", "_total"))
+    cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [local["_piece"] == offsets["_o_piece"]]
+    placed = local.join(offsets, cond)
+    return (placed.where((F.col("_run") + F.col("_offset")) * 2 >= F.col("_total"))
             .groupBy(*keys).agg(F.min(value).alias(out)))
 
 
