@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.operators import graph as G
+from wagegrid.operators.joins import skew_join
 from wagegrid.sources.inputs import read_input
 from wagegrid.sources.store import TableStore
 
@@ -161,7 +162,7 @@ def amenity_reviewers(g: LodgingGraph, words=("Washer", "Dryer"), limit: int = 1
     reviews_edge = g.edges["REVIEWS"].select(F.col("src").alias("review_id"), F.col("dst").alias("listing_id"))
     wrote = g.edges["WROTE"].select(F.col("src").alias("user_id"), F.col("dst").alias("review_id"))
     names = g.nodes["Review"].select("review_id", F.col("reviewer_name").alias("name"))
-    paths = has.join(reviews_edge, "listing_id").join(wrote, "review_id").join(names, "review_id")
+    paths = skew_join(reviews_edge, has, ["listing_id"]).join(wrote, "review_id").join(names, "review_id")
     return (paths.orderBy(F.col("name").asc_nulls_last(), "user_id", "review_id", "amenity").limit(limit)
             .select("user_id", "name"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagegrid.operators.joins import skew_join
 from wagegrid.sources.inputs import read_input
 
 
@@ -89,7 +90,7 @@ def industry_changes(petitions: DataFrame, year_a: int = 2017, year_b: int = 201
     one row per pair."""
     a = _year(petitions, year_a).where(F.col("naics").isNotNull()).select("employer", F.col("naics").alias("NAICS17"))
     b = _year(petitions, year_b).where(F.col("naics").isNotNull()).select("employer", F.col("naics").alias("NAICS18"))
-    return a.join(b, "employer").where(F.col("NAICS17") != F.col("NAICS18"))
+    return skew_join(a, b, ["employer"]).where(F.col("NAICS17") != F.col("NAICS18"))
 
 
 def petition_trends(petitions: DataFrame) -> DataFrame:
