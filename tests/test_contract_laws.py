@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck_connect
-from conftest import data_dir
 from wagegrid.plans import refresh, warehouse_sql
 from wagegrid.streaming import filings as filing_streams
 

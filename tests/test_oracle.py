@@ -44,6 +44,8 @@ CASES = {
     "worksite_state_demand": (filing_analytics.run_worksite_state_demand, warehouse_sql.WORKSITE_STATE_DEMAND_SQL),
     "wage_level_mix": (filing_analytics.run_wage_level_mix, warehouse_sql.WAGE_LEVEL_MIX_SQL),
     "late_filings": (filing_analytics.run_late_filings, warehouse_sql.LATE_FILINGS_SQL),
+    "employer_wage_premium": (filing_analytics.run_employer_wage_premium, warehouse_sql.EMPLOYER_WAGE_PREMIUM_SQL),
+    "occupation_title_drift": (filing_analytics.run_occupation_title_drift, warehouse_sql.OCCUPATION_TITLE_DRIFT_SQL),
     "check_duplicate_groups": (warehouse_checks.run_check_duplicate_groups, warehouse_sql.CHECK_DUPLICATE_GROUPS_SQL),
     "check_case_number_key": (warehouse_checks.run_check_case_number_key, warehouse_sql.CHECK_CASE_NUMBER_KEY_SQL),
     "check_candidate_key": (warehouse_checks.run_check_candidate_key, warehouse_sql.CHECK_CANDIDATE_KEY_SQL),

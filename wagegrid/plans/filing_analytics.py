@@ -149,6 +149,50 @@ def late_filings(filings: DataFrame) -> DataFrame:
                              F.col("late_lines").cast("double") / F.col("dated_lines").cast("double")))
 
 
+def _national_medians(survey: DataFrame) -> DataFrame:
+    return (survey.where(F.col("file_family") == "national")
+            .groupBy(F.col("survey_year").alias("disclosure_year"), F.col("occ_code").alias("soc_code"))
+            .agg(F.max("a_median").alias("survey_median")))
+
+
+def employer_wage_premium(filings: DataFrame, survey: DataFrame) -> DataFrame:
+    """Per employer name and disclosure year: plausible coded lines, how many have a survey
+    median for their code and year, how many file below it, and the mean ratio of filed wage
+    to that median (NULL without medians). Flags employers that file below market."""
+    lines = (filings.select("disclosure_year", "employer_name", filed_wage().alias("wage"),
+                            clean_soc_code("soc_code").alias("soc_code"))
+             .where((F.col("wage") > 5000) & F.col("soc_code").isNotNull()))
+    joined = lines.join(_national_medians(survey), ["disclosure_year", "soc_code"], "left")
+    has_median = F.col("survey_median").isNotNull() & (F.col("survey_median") > 0)
+    return joined.groupBy("employer_name", "disclosure_year").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(has_median).alias("lines_with_median"),
+        F.count_if(has_median & (F.col("wage") < F.col("survey_median"))).alias("below_median_lines"),
+        F.avg(F.when(has_median, F.col("wage") / F.col("survey_median"))).alias("mean_wage_to_median"))
+
+
+def title_key(c: str) -> F.Column:
+    return F.regexp_replace(F.trim(F.upper(F.col(c))), r"\s+", " ")
+
+
+def occupation_title_drift(filings: DataFrame) -> DataFrame:
+    """Cleaned occupation codes whose typed titles vary: lines, exact title variants,
+    variants after normalizing case and spaces, and the most used normalized title (ties to
+    the smallest). Only codes with more than one exact variant are listed."""
+    coded = (filings.select(clean_soc_code("soc_code").alias("soc_code"), "soc_title")
+             .where(F.col("soc_code").isNotNull() & F.col("soc_title").isNotNull()))
+    per_title = coded.groupBy("soc_code", "soc_title").agg(F.count(F.lit(1)).alias("n"))
+    per_key = (per_title.groupBy("soc_code", title_key("soc_title").alias("title"))
+               .agg(F.sum("n").alias("n")))
+    top = per_key.groupBy("soc_code").agg(
+        F.min_by("title", F.struct((-F.col("n")).alias("neg"), F.col("title").alias("t"))).alias("top_title"),
+        F.count(F.lit(1)).alias("normalized_titles"))
+    variants = per_title.groupBy("soc_code").agg(F.sum("n").alias("lines"),
+                                                 F.count(F.lit(1)).alias("title_variants"))
+    return (variants.join(top, "soc_code").where(F.col("title_variants") > 1)
+            .select("soc_code", "lines", "title_variants", "normalized_titles", "top_title"))
+
+
 # ------------------------------------------------------------------------- runners
 def _filings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "lca_filings")
@@ -192,3 +236,11 @@ def run_wage_level_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_late_filings(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_filings(_filings(spark, source_dir))
+
+
+def run_employer_wage_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employer_wage_premium(_filings(spark, source_dir), read_input(spark, source_dir, "oes_estimates"))
+
+
+def run_occupation_title_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return occupation_title_drift(_filings(spark, source_dir))

@@ -331,3 +331,32 @@ SELECT disclosure_year, case_status, count(*) AS lines, count(submitted) AS date
                                AND year(submitted) + CASE WHEN month(submitted) >= 10 THEN 1 ELSE 0 END < disclosure_year)
               AS DOUBLE) / CAST(count(submitted) AS DOUBLE) END AS late_share
 FROM d GROUP BY disclosure_year, case_status"""
+
+EMPLOYER_WAGE_PREMIUM_SQL = f"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT disclosure_year, employer_name,
+           CASE WHEN disclosure_year = 2014 THEN CAST(ceil(prevailing_wage) AS DOUBLE) ELSE prevailing_wage END AS wage,
+           {clean_soc_sql('soc_code')} AS soc_code
+    FROM lca_filings)
+  WHERE wage > 5000 AND soc_code IS NOT NULL),
+m AS (SELECT survey_year, occ_code, max(a_median) AS survey_median FROM oes_estimates
+      WHERE file_family = 'national' GROUP BY survey_year, occ_code)
+SELECT l.employer_name, l.disclosure_year, count(*) AS lines,
+       count(*) FILTER (WHERE m.survey_median > 0) AS lines_with_median,
+       count(*) FILTER (WHERE m.survey_median > 0 AND l.wage < m.survey_median) AS below_median_lines,
+       avg(CASE WHEN m.survey_median > 0 THEN l.wage / m.survey_median END) AS mean_wage_to_median
+FROM l LEFT JOIN m ON m.survey_year = l.disclosure_year AND m.occ_code = l.soc_code
+GROUP BY l.employer_name, l.disclosure_year"""
+
+OCCUPATION_TITLE_DRIFT_SQL = f"""
+WITH c AS (SELECT {clean_soc_sql('soc_code')} AS soc_code, soc_title FROM lca_filings),
+t AS (SELECT soc_code, soc_title, count(*) AS n FROM c WHERE soc_code IS NOT NULL AND soc_title IS NOT NULL
+      GROUP BY soc_code, soc_title),
+k AS (SELECT soc_code, regexp_replace(trim(upper(soc_title)), '\\s+', ' ', 'g') AS title, sum(n) AS n
+      FROM t GROUP BY 1, 2),
+top AS (SELECT soc_code, count(*) AS normalized_titles,
+               arg_min(title, (-n, title)) AS top_title FROM k GROUP BY soc_code),
+v AS (SELECT soc_code, sum(n) AS lines, count(*) AS title_variants FROM t GROUP BY soc_code)
+SELECT v.soc_code, CAST(v.lines AS BIGINT) AS lines, v.title_variants, top.normalized_titles, top.top_title
+FROM v JOIN top ON v.soc_code = top.soc_code WHERE v.title_variants > 1"""
