@@ -46,9 +46,11 @@ def test_commit_refuses_an_existing_version(spark):
 
 def test_refresh_resumes_and_reruns_identically(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="visa-"))
-    # A run stopped after the Employer model; the restart skips the finished steps.
+    # A run stopped after the Employer model, in the middle of writing the next step (its
+    # partial folder is left behind); the restart skips the finished steps.
     run = refresh.Refresh(spark, sf001, store)
     assert run.run(until="model_employer") is None
+    os.makedirs(os.path.join(store.root, "model_application", run.run_id, "_temporary"))
     resumed = refresh.Refresh(spark, sf001, store)
     assert resumed.run_id == run.run_id and resumed.finished("model_employer")
     assert not resumed.finished("curate_employer")

@@ -3,8 +3,8 @@
 Plain Parquet folders cannot be updated in place, and Spark refuses to overwrite a table
 that the same plan reads. The store therefore never rewrites data:
 
-* every write goes to a new snapshot folder ``<root>/<table>/<run_id>`` (Spark's commit
-  protocol makes that folder appear whole or not at all);
+* every write goes to a new snapshot folder ``<root>/<table>/<run_id>_<attempt>`` (Spark's
+  commit protocol makes that folder appear whole or not at all);
 * publishing appends one manifest version ``<root>/_log/<n>.json`` naming the current
   snapshot of every table. The version file is created under a temporary name and renamed
   to a name that does not exist yet, which is atomic on HDFS-like and local file systems,
@@ -129,8 +129,10 @@ class TableStore:
 
     def write_snapshot(self, df: DataFrame, name: str, run_id: str,
                        partition_by: Sequence[str] = ()) -> dict:
-        """Write ``df`` as a new snapshot of ``name``; returns its (unpublished) entry."""
-        path = f"{self.root}/{name}/{run_id}"
+        """Write ``df`` as a new snapshot of ``name``; returns its (unpublished) entry. Each
+        attempt writes its own folder, so a run resumed after a stop in the middle of a write
+        (or a retried streaming batch) never meets its own partial output."""
+        path = f"{self.root}/{name}/{run_id}_{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
