@@ -32,10 +32,10 @@ def test_staged_plus_quarantined_equals_input(spark, odd, name, source):
 def test_curated_tables_are_mirrored_as_json_lines(spark, sf001):
     out = refresh.run_curate_employer(spark, sf001)
     store = refresh.warehouse_store(spark, sf001)
-    run_id = store.entry("curate_employer")["run"]
-    copy = spark.read.json(f"{store.root}/runs/curate_employer/{run_id}")
+    entry = store.entry("curate_employer")
+    copy = spark.read.json(entry["json_copy"])
     assert copy.count() == out.count()
-    assert run_id[:4].isdigit()
+    assert entry["json_copy"].split("/")[-1].startswith(entry["run"]) and entry["run"][:4].isdigit()
 
 
 def test_stream_ingest_picks_up_new_files_exactly_once(spark, sf001):

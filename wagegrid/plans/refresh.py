@@ -71,9 +71,8 @@ class Refresh:
         if self.finished(name):
             return
         frames = build()
-        self.store.publish(frames, self.run_id, partition_by or {})
-        if name in CURATED_JSON:
-            self.store.write_run_copy(self.table(name), name, self.run_id)
+        self.store.publish(frames, self.run_id, partition_by or {},
+                           json_copies=[n for n in frames if n in CURATED_JSON])
 
     # -- the pipeline
     def filings(self) -> DataFrame:
@@ -183,12 +182,8 @@ def run_stage_wage_survey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _publish_output(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     store = warehouse_store(spark, source_dir)
-    run_id = new_run_id()
-    store.publish({name: df}, run_id)
-    out = store.table(name)
-    if name in CURATED_JSON:
-        store.write_run_copy(out, name, run_id)
-    return out
+    store.publish({name: df}, new_run_id(), json_copies=[name] if name in CURATED_JSON else [])
+    return store.table(name)
 
 
 def run_model_employer(spark: SparkSession, source_dir: str) -> DataFrame:

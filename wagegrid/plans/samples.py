@@ -46,11 +46,8 @@ def repair_codes(occupations: DataFrame, n: int = 200) -> DataFrame:
 def _publish_sample(spark: SparkSession, source_dir: str, frames: dict[str, DataFrame], final: str) -> DataFrame:
     """Write the first stage, derive later stages from the written rows, write them too."""
     store = TableStore.for_source(spark, NAMESPACE, source_dir)
-    run_id = new_run_id()
-    store.publish(frames, run_id)
-    out = store.table(final)
-    store.write_run_copy(out, final, run_id)
-    return out
+    store.publish(frames, new_run_id(), json_copies=[final])
+    return store.table(final)
 
 
 def run_sample_employers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,10 +74,8 @@ def run_sample_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
     store.publish({"sample_occupation_singletons": stages["sample_occupation_singletons"]}, run_id)
     drawn = store.table("sample_occupation_singletons")
     rest = sample_occupation_stages_from(drawn)
-    store.publish(rest, run_id)
-    out = store.table("sample_occupation").select(*OCCUPATION_COLUMNS)
-    store.write_run_copy(out, "sample_occupation", run_id)
-    return out
+    store.publish(rest, run_id, json_copies=["sample_occupation"])
+    return store.table("sample_occupation").select(*OCCUPATION_COLUMNS)
 
 
 def sample_occupation_stages_from(singles: DataFrame) -> dict[str, DataFrame]:

@@ -143,12 +143,20 @@ class TableStore:
 
     def publish(self, frames: Mapping[str, DataFrame], run_id: str | None = None,
                 partition_by: Mapping[str, Sequence[str]] | None = None,
-                extra: Mapping[str, dict] | None = None) -> dict[str, dict]:
-        """Write every frame, then publish all of them in one manifest version."""
+                extra: Mapping[str, dict] | None = None,
+                json_copies: Sequence[str] = ()) -> dict[str, dict]:
+        """Write every frame, then publish all of them in one manifest version.
+
+        Tables named in ``json_copies`` are also written as JSON lines into a run folder
+        (see ``write_run_copy``), read back from their written snapshot and before the
+        commit, so a published table always has its complete copy."""
         run_id = run_id or new_run_id()
         partition_by = partition_by or {}
         entries = {name: self.write_snapshot(df, name, run_id, partition_by.get(name, ()))
                    for name, df in frames.items()}
+        for name in json_copies:
+            written = self.spark.read.parquet(entries[name]["path"])
+            entries[name]["json_copy"] = self.write_run_copy(written, name, run_id)
         for name, meta in (extra or {}).items():
             entries.setdefault(name, {}).update(meta)
         self.commit(entries)
@@ -161,8 +169,8 @@ class TableStore:
         return self.table(name)
 
     def write_run_copy(self, df: DataFrame, name: str, run_id: str) -> str:
-        """Also write rows as JSON lines into ``<root>/runs/<name>/<run_id>`` (a run folder
-        named by start time), for hand inspection or downstream text loaders."""
-        path = f"{self.root}/runs/{name}/{run_id}"
+        """Also write rows as JSON lines into ``<root>/runs/<name>/<run_id>_<attempt>`` (a run
+        folder named by start time), for hand inspection or downstream text loaders."""
+        path = f"{self.root}/runs/{name}/{run_id}_{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").json(path)
         return path
