@@ -85,3 +85,33 @@ def test_register_published_tables_for_sql(spark):
     store.publish({"numbers": spark.range(5)})
     assert catalog.register_tables(spark, store) == ["numbers"]
     assert spark.sql("SELECT sum(id) AS s FROM numbers").collect()[0]["s"] == 10
+
+
+def test_nested_documents_round_trip_through_json(spark, sf001):
+    from wagegrid.plans import app_store
+    from wagegrid.sources.documents import read_documents, write_documents
+
+    docs = app_store.app_documents(
+        app_store._read(spark, sf001, "apps"), app_store._read(spark, sf001, "key_benefits", True),
+        app_store._read(spark, sf001, "app_categories", True), app_store._read(spark, sf001, "app_reviews", True))
+    path = os.path.join(tempfile.mkdtemp(prefix="docs-"), "apps")
+    write_documents(docs, path)
+    back = read_documents(spark, path, docs.schema)
+    assert back.exceptAll(docs).isEmpty() and docs.exceptAll(back).isEmpty()
+
+
+def test_schemaless_documents_filter_on_fields_some_lack(spark):
+    from wagegrid.sources.documents import field, read_schemaless_documents
+
+    # Made-up product documents with different field sets.
+    path = _write(
+        '{"_id": "a", "brands": "Hana\'s", "product_name": "Plum Drops", "packaging": "Plastic"}\n'
+        '{"_id": "b", "brands": "Hana\'s", "last_modified_t": 1601856001}\n'
+        '{"_id": "c", "product_name": null, "nutrition": {"sugar": 12.5}}\n')
+    docs = read_schemaless_documents(spark, path)
+    named = docs.where(field("doc", "product_name").isNotNull()).select("_id").collect()
+    assert [r[0] for r in named] == ["a"]
+    recent = docs.where(field("doc", "last_modified_t", "bigint") >= 1601856000).select("_id").collect()
+    assert [r[0] for r in recent] == ["b"]
+    sugar = docs.select(field("doc", "nutrition.sugar", "double").alias("s")).where("s IS NOT NULL").collect()
+    assert sugar[0]["s"] == 12.5
