@@ -63,13 +63,18 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
     if rows_per_bucket is None:
         rows_per_bucket = int(big.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "1000000"))
     keys = list(on)
-    source = key_source if key_source is not None else big
+    source = (key_source if key_source is not None else big).select(*keys)
+    # One cheap count decides whether any key can need splitting at all; below one bucket's
+    # worth of rows the plain join is returned and no salting stages are planned.
+    total = source.count()
+    threshold = max(rows_per_bucket, int(total * hot_fraction))
+    if total <= rows_per_bucket:
+        return big.join(small, keys, how)
     counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    # At most 1 / hot_fraction keys can pass the filter, so the broadcast list is small by
+    # At most 1 / hot_fraction keys can pass the threshold, so the broadcast list is small by
     # construction; it is computed inside the plan, with no round trip through the driver.
     hot = F.broadcast(
-        counts.where((F.col("_n") > rows_per_bucket) & (F.col("_n") > total * F.lit(hot_fraction)))
+        counts.where(F.col("_n") > threshold)
         .select(*keys, F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(max_buckets))
                 .cast("int").alias("_buckets")))
     salt = F.when(F.col("_buckets").isNotNull(),

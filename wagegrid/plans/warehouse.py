@@ -129,11 +129,14 @@ def _employer_lookup(curated_employers: DataFrame) -> DataFrame:
 
 
 def curate_application(applications: DataFrame, curated_employers: DataFrame,
-                       dedup: str = "singletons") -> DataFrame:
-    """Singleton case rows, joined to every curated employer with equal name and city."""
+                       dedup: str = "singletons", key_source: DataFrame | None = None) -> DataFrame:
+    """Singleton case rows, joined to every curated employer with equal name and city.
+    ``key_source`` (e.g. the raw filing lines) is where the join counts employer keys to find
+    hot ones; it defaults to ``applications``."""
     singles = _dedup(applications, APPLICATION_COLUMNS, dedup)
+    source = key_source if key_source is not None else applications
     joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
-                       key_source=applications.select("employer_name", "employer_city"))
+                       key_source=source.select("employer_name", "employer_city"))
     joined = joined.withColumnRenamed("DECESION_DATE", "DECISION_DATE")
     case_id = content_key("employer_id", "CASE_NUMBER", "CASE_STATUS", "CASE_SUBMITTED",
                           "DECISION_DATE", "VISA_CLASS")
@@ -147,7 +150,7 @@ def plausible_occupations(occupations: DataFrame) -> DataFrame:
 
 
 def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
-                      dedup: str = "singletons") -> DataFrame:
+                      dedup: str = "singletons", key_source: DataFrame | None = None) -> DataFrame:
     """Plausible rows, employer ids resolved, singletons over the joined columns, content
     ``job_id`` over the raw values, then the occupation code cleaned (possibly to NULL).
 
@@ -157,8 +160,9 @@ def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
     reaches the (skew-prone) join and shuffles each row once instead of twice."""
     plausible = plausible_occupations(occupations)
     singles = _dedup(plausible, OCCUPATION_COLUMNS, dedup)
+    source = key_source if key_source is not None else plausible
     joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
-                       key_source=plausible.select("employer_name", "employer_city"))
+                       key_source=source.select("employer_name", "employer_city"))
     hashed = ["job_title", "employer_id", "employer_name", "employer_city",
               "employment_start_date", "employment_end_date", "soc_code", *OCCUPATION_TAIL]
     return joined.select(content_key(*hashed).alias("job_id"), "job_title", "employer_id",
@@ -210,11 +214,16 @@ class Warehouse:
             self._curated_employer = curate_employer(self.employer()).checkpoint(eager=True)
         return self._curated_employer
 
+    def employer_keys(self) -> DataFrame:
+        """Employer keys of the modeled filing lines, read straight from the scan: the cheap
+        place to count how often each key occurs."""
+        return _modeled_years(self.filings()).select("employer_name", "employer_city")
+
     def curated_application(self) -> DataFrame:
-        return curate_application(self.application(), self.curated_employer())
+        return curate_application(self.application(), self.curated_employer(), key_source=self.employer_keys())
 
     def curated_occupation(self) -> DataFrame:
-        return curate_occupation(self.occupation(), self.curated_employer())
+        return curate_occupation(self.occupation(), self.curated_employer(), key_source=self.employer_keys())
 
     def curated_ownership(self) -> DataFrame:
         return curate_ownership(self.ownership())
