@@ -150,3 +150,20 @@ def test_lower_median_spans_range_pieces(spark):
 
     assert got["big"] == want([v for g, v in data if g == "big"])
     assert got["small"] == 3.0 and got[None] == 2.0
+
+
+def test_components_follow_a_long_chain(spark):
+    # Made-up chain a0 - a1 - ... - a39 through shared groups: converges to one label.
+    pairs = [(f"a{i:02d}", f"g{i}") for i in range(40)] + [(f"a{i + 1:02d}", f"g{i}") for i in range(39)]
+    got = dict(min_label_components(spark.createDataFrame(pairs, "item string, grp string"), "item", "grp").collect())
+    assert set(got.values()) == {"a00"} and len(got) == 40
+
+
+def test_components_raise_instead_of_returning_unconverged_labels(spark):
+    import pytest
+
+    from wagegrid.operators.components import ComponentsDidNotConverge
+
+    pairs = [(f"a{i:02d}", f"g{i}") for i in range(40)] + [(f"a{i + 1:02d}", f"g{i}") for i in range(39)]
+    with pytest.raises(ComponentsDidNotConverge):
+        min_label_components(spark.createDataFrame(pairs, "item string, grp string"), "item", "grp", max_rounds=1)

@@ -23,14 +23,27 @@ from pyspark.sql import functions as F
 from wagegrid.session import checkpoint_root
 
 
+class ComponentsDidNotConverge(RuntimeError):
+    """Labels were still changing after the allowed number of rounds."""
+
+
 def min_label_components(memberships: DataFrame, item: str = "item", group: str = "group",
-                         max_rounds: int = 50) -> DataFrame:
-    """Returns (item, label) with label = the smallest item of the item's component."""
+                         max_rounds: int | None = None) -> DataFrame:
+    """Returns (item, label) with label = the smallest item of the item's component.
+
+    Rounds continue until no label changes. Pointer jumping makes the number of rounds grow
+    with the logarithm of a component's diameter, not with its size. ``max_rounds`` only
+    guards against runaway jobs: reaching it raises instead of returning labels that have
+    not converged."""
     checkpoint_root(memberships.sparkSession)
     edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("item").distinct().withColumn("label", F.col("item"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
         group_min = (edges.join(labels, "item").groupBy("grp").agg(F.min("label").alias("g_label")))
         item_min = (edges.join(group_min, "grp").groupBy("item").agg(F.min("g_label").alias("n_label")))
         stepped = (labels.join(item_min, "item", "left")
@@ -44,5 +57,4 @@ def min_label_components(memberships: DataFrame, item: str = "item", group: str
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
