@@ -10,7 +10,7 @@ holding a large share of the rows collapses to one partial row per task before i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagegrid.operators.joins import not_in, skew_join
@@ -97,11 +97,20 @@ def ownership_demand(curated_ownership: DataFrame, curated_occupations: DataFram
 
 def top_wages(curated_employers: DataFrame, curated_occupations: DataFrame,
               limit: int = 20) -> DataFrame:
-    """The highest filed wages at H-1B dependent curated employers (NULL wages last)."""
+    """The highest filed wages at H-1B dependent curated employers (NULL wages last).
+
+    Only an employer's own ``limit`` best occupation rows can reach the overall top, so
+    occupations are first cut to that many per employer id (a rank filter that Spark applies
+    per task before the shuffle); the join then sees at most ``limit`` rows per employer,
+    however many filings one employer holds."""
+    order = [F.col("prevailing_wage_YR").desc_nulls_last(), F.col("soc_title").asc_nulls_first()]
+    per_employer = Window.partitionBy("employer_id").orderBy(*order)
+    best = (curated_occupations.select("employer_id", "soc_title", "prevailing_wage_YR")
+            .withColumn("_rank", F.row_number().over(per_employer))
+            .where(F.col("_rank") <= limit).drop("_rank"))
     joined = (curated_employers.where(F.col("h_1b_dependent"))
               .select("employer_id", "employer_name")
-              .join(curated_occupations.select("employer_id", "soc_title", "prevailing_wage_YR"),
-                    "employer_id"))
+              .join(best, "employer_id"))
     return (joined.select("employer_name", "soc_title", "prevailing_wage_YR")
             .orderBy(F.col("prevailing_wage_YR").desc_nulls_last(), "employer_name", "soc_title")
             .limit(limit))
