@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from wagegrid.plans import app_store, denial_risk, employer_identity, filing_analytics, samples
+from wagegrid.plans import app_store, denial_risk, employer_identity, filing_analytics, samples, warehouse_checks
 from wagegrid.plans.warehouse import EMPLOYER_COLUMNS, OCCUPATION_COLUMNS, Warehouse
 from wagegrid.streaming import filings as filing_streams
 
@@ -117,3 +117,119 @@ def test_plans_have_no_python_or_cartesian_nodes(spark, name):
     plan = runners[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def _union_find_clusters(filings, petitions):
+    import re
+
+    def key(s):
+        return re.sub(r"\s+", " ", s.upper().strip(" "))
+
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    groups = {}
+    for r in filings:
+        if r["employer_name"] is None:
+            continue
+        k = key(r["employer_name"])
+        parent.setdefault(k, k)
+        if r["employer_address"] is not None and r["employer_postal_code"] is not None:
+            groups.setdefault(("a", r["employer_address"], r["employer_postal_code"]), []).append(k)
+    for r in petitions:
+        if r["employer"] is None:
+            continue
+        k = key(r["employer"])
+        parent.setdefault(k, k)
+        if r["tax_id"] is not None and r["zip_code"] is not None:
+            groups.setdefault(("t", r["tax_id"], r["zip_code"]), []).append(k)
+    for members in groups.values():
+        for m in members[1:]:
+            union(members[0], m)
+    comps = {}
+    for k in parent:
+        comps.setdefault(find(k), []).append(k)
+    return {k: (min(v), len(v)) for v in comps.values() for k in v}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_identity_clusters_match_union_find(spark, folder):
+    source = data_dir(folder)
+    filings = spark.read.parquet(f"{source}/lca_filings.parquet").select(
+        "employer_name", "employer_address", "employer_postal_code").collect()
+    petitions = spark.read.parquet(f"{source}/employer_petitions.parquet").select(
+        "employer", "tax_id", "zip_code").collect()
+    got = {r[0]: (r[1], r[2]) for r in employer_identity.run_employer_identity_clusters(spark, source).collect()}
+    assert got == _union_find_clusters(filings, petitions)
+
+
+def test_category_and_plan_documents_round_trip(spark, sf001):
+    cats = app_store.run_build_category_documents(spark, sf001)
+    links = spark.read.parquet(f"{sf001}/app_categories.parquet")
+    known = links.join(spark.read.parquet(f"{sf001}/categories.parquet").select(F.col("id").alias("category_id")),
+                       "category_id", "left_semi")
+    exploded = cats.select(F.col("id").alias("category_id"), F.explode("app_id").alias("app_id"))
+    assert exploded.exceptAll(known.select("category_id", "app_id")).isEmpty()
+    assert known.select("category_id", "app_id").exceptAll(exploded).isEmpty()
+    plans = app_store.run_build_plan_documents(spark, sf001)
+    features = spark.read.parquet(f"{sf001}/plan_features.parquet")
+    matched = features.join(plans.select(F.col("id").alias("pricing_plan_id"), "app_id"),
+                            ["pricing_plan_id", "app_id"], "left_semi").select("pricing_plan_id", "app_id", "feature")
+    back = plans.select(F.col("id").alias("pricing_plan_id"), "app_id", F.explode("features").alias("feature"))
+    assert back.exceptAll(matched).isEmpty() and matched.exceptAll(back).isEmpty()
+    assert plans.count() == spark.read.parquet(f"{sf001}/pricing_plans.parquet").count()
+
+
+def test_review_changes_match_a_direct_computation(spark, odd):
+    import pandas as pd
+
+    raw = spark.read.parquet(f"{odd}/app_reviews.parquet").toPandas()
+    raw["pos"] = range(len(raw))
+    loaded = raw.sort_values("pos").drop_duplicates(["app_id", "author"], keep="first")
+    lines_by_author = raw.groupby("author").size().reset_index(name="n").sort_values(["n", "author"],
+                                                                                   ascending=[False, True])
+    authors = list(lines_by_author["author"][:2])
+    lines_by_app = raw.groupby("app_id").size().reset_index(name="n").sort_values(["n", "app_id"],
+                                                                                ascending=[False, True])
+    app = lines_by_app["app_id"].iloc[0]
+    kept = loaded[~loaded["author"].isin(authors)][["app_id", "author", "rating", "posted_at"]]
+    new = pd.DataFrame({"app_id": [app] * len(authors), "author": authors, "rating": [5] * len(authors),
+                        "posted_at": ["2019-9-30"] * len(authors)})
+    want = pd.concat([kept, new])
+    want = sorted(tuple(r) for r in want[want["app_id"] == app].itertuples(index=False))
+    got = sorted(tuple(r) for r in app_store.run_review_changes(spark, odd).collect())
+    assert [(a, b, int(c), d) for a, b, c, d in got] == [(a, b, int(c), d) for a, b, c, d in want]
+
+
+def test_insert_and_cascade_counts(spark, sf001):
+    tables = ["apps", "app_categories", "key_benefits", "pricing_plans", "plan_features"]
+    before = {t: spark.read.parquet(f"{sf001}/{t}.parquet").count() for t in tables}
+    inserted = {r["table_name"]: (r["rows_inserted"], r["rows_after"])
+                for r in app_store.run_insert_app_with_children(spark, sf001).collect()}
+    assert inserted == {t: (1, before[t] + 1) for t in tables}
+    app_id = spark.read.parquet(f"{sf001}/apps.parquet").agg(F.min("id")).collect()[0][0]
+    removed = {r["table_name"]: (r["rows_deleted"], r["rows_after"])
+               for r in app_store.run_delete_app_cascade(spark, sf001).collect()}
+    for t in tables:
+        col = "id" if t == "apps" else "app_id"
+        n = spark.read.parquet(f"{sf001}/{t}.parquet").where(F.col(col) == app_id).count()
+        assert removed[t] == (n, before[t] - n)
+
+
+def test_table_inventory_counts(spark, odd):
+    got = {r["table_name"]: (r["row_count"], r["column_count"])
+           for r in warehouse_checks.run_table_inventory(spark, odd).collect()}
+    for name, (rows, cols) in got.items():
+        df = spark.read.parquet(f"{odd}/{name}.parquet")
+        assert (rows, cols) == (df.count(), len(df.columns))
+    assert len(got) == 12

@@ -102,10 +102,12 @@ def customers_other_stores(customer: DataFrame, store: DataFrame, min_customer_i
                            limit: int = 10) -> DataFrame:
     """Customers with id above ``min_customer_id`` paired with every store numbered higher
     than their own, by a full outer inequality join; the first by store address, NULL last.
-    The store table is a small dimension, so the inequality join broadcasts it."""
+    An inequality join has no key to shuffle on, so Spark evaluates it as a nested-loop join
+    that ships the store dimension (one row per store) to every task; the customer filter
+    turns the full join into a left join, so the customer side is never shipped."""
     c = customer.select(F.col("store_id").alias("customer_store_id"), "customer_id", "create_date")
     s = store.select("store_id", "manager_staff_id", "address_id")
-    joined = c.join(F.broadcast(s), c["customer_store_id"] < s["store_id"], "full")
+    joined = c.join(s, c["customer_store_id"] < s["store_id"], "full")
     bound = F.lit(min_customer_id).cast(customer.schema["customer_id"].dataType)
     return (joined.where(F.col("customer_id") > bound)
             .orderBy(F.col("address_id").asc_nulls_last(), "customer_id", F.col("store_id").asc_nulls_last())
