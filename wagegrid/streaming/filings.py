@@ -32,9 +32,11 @@ from wagegrid.sources.store import TableStore
 NAMESPACE = "filing_streams"
 
 
-def filing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def filing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 64) -> DataFrame:
     """New filing lines as a stream. A table stored as a folder of files is streamed as that
-    folder; a table stored as one file is streamed from its folder, filtered to that file."""
+    folder; a table stored as one file is streamed from its folder, filtered to that file.
+    Each micro-batch takes up to ``files_per_batch`` new files, so a backlog of thousands of
+    files is worked off in a few large batches while progress is still saved per batch."""
     path = input_path(source_dir, "lca_filings")
     reader = (spark.readStream.schema(schema_of("lca_filings"))
               .option("maxFilesPerTrigger", files_per_batch))
