@@ -7,6 +7,7 @@ nesting, catalogue queries, and multi-table changes that publish all-or-none.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from wagegrid.sources.inputs import POSITION, read_input
 from wagegrid.sources.store import TableStore
 from wagegrid.session import new_run_id
 
+LOG = logging.getLogger("wagegrid")
+
 NAMESPACE = "app_store"
 
 # Key of each keyed table.
@@ -342,6 +345,7 @@ def run_halve_plan_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     entry = store.write_snapshot(updated, "pricing_plans_halved", run_id)
     entry["affected_rows"] = int(obs.get["rows"])
     store.commit({"pricing_plans_halved": entry})
+    LOG.info("halve_plan_prices: %d rows changed", entry["affected_rows"])
     return store.table("pricing_plans_halved")
 
 

@@ -10,6 +10,8 @@ equal scores.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +25,8 @@ from wagegrid.session import new_run_id, warehouse_root
 from wagegrid.sources.inputs import read_input
 from wagegrid.sources.store import TableStore
 
+LOG = logging.getLogger("wagegrid")
+
 TRAIN_YEARS = (2014, 2017)
 SCORE_YEAR = 2018
 DECIDED = ("CERTIFIED", "DENIED")
@@ -103,5 +107,5 @@ def run_denial_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     entry = store.write_snapshot(scored, "denial_risk_scores", run_id)
     entry["roc_auc"] = auc
     store.commit({"denial_risk_scores": entry})
-    print(f"denial_risk_scores: ROC area on {SCORE_YEAR} lines = {auc:.4f}")
+    LOG.info("denial_risk_scores: ROC area on %s lines = %.4f", SCORE_YEAR, auc)
     return store.table("denial_risk_scores")
