@@ -233,3 +233,13 @@ def test_table_inventory_counts(spark, odd):
         df = spark.read.parquet(f"{odd}/{name}.parquet")
         assert (rows, cols) == (df.count(), len(df.columns))
     assert len(got) == 12
+
+
+def test_halved_prices_report_rows_changed(spark, odd):
+    from wagegrid.sources.store import TableStore
+
+    out = app_store.run_halve_plan_prices(spark, odd)
+    raw = spark.read.parquet(f"{odd}/pricing_plans.parquet")
+    entry = TableStore.for_source(spark, app_store.NAMESPACE, odd).entry("pricing_plans_halved")
+    assert entry["affected_rows"] == raw.where(F.col("price") > 0).count()
+    assert out.count() == raw.count()
