@@ -115,3 +115,15 @@ def test_schemaless_documents_filter_on_fields_some_lack(spark):
     assert [r[0] for r in recent] == ["b"]
     sugar = docs.select(field("doc", "nutrition.sugar", "double").alias("s")).where("s IS NOT NULL").collect()
     assert sugar[0]["s"] == 12.5
+
+
+def test_load_create_and_drop_tables(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="catalog-"))
+    catalog.load_tables(spark, sf001, ["apps", "categories"], store)
+    assert store.table("categories").count() == spark.read.parquet(f"{sf001}/categories.parquet").count()
+    assert store.entry("apps")["run"] == store.entry("categories")["run"]
+    created = catalog.create_tables(spark, store, {"apps": "id string", "watchlist": "app_id string, added date"})
+    assert created == ["watchlist"] and store.table("watchlist").count() == 0
+    assert [f.simpleString() for f in store.table("watchlist").schema.fields] == ["app_id:string", "added:date"]
+    store.drop("watchlist")
+    assert not store.has("watchlist") and store.has("apps")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from wagegrid.sources.inputs import read_input
 from wagegrid.sources.store import TableStore
 
 
@@ -24,6 +26,20 @@ def register_tables(spark: SparkSession, store: TableStore, names: Iterable[str]
     return registered
 
 
+def load_tables(spark: SparkSession, source_dir: str, names: Iterable[str], store: TableStore) -> dict[str, dict]:
+    """Load a set of related raw tables (declared schemas) and publish them together."""
+    return store.publish({n: read_input(spark, source_dir, n) for n in names})
+
+
+def create_tables(spark: SparkSession, store: TableStore, ddl: Mapping[str, str]) -> list[str]:
+    """Create empty typed tables for names not yet published (existing ones are kept)."""
+    current = store.manifest()
+    missing = {n: spark.createDataFrame([], StructType.fromDDL(d)) for n, d in ddl.items() if n not in current}
+    if missing:
+        store.publish(missing)
+    return sorted(missing)
+
+
 def publish_view(df: DataFrame, name: str) -> None:
     """Publish a report under a name, replacing an earlier view of that name."""
     df.createOrReplaceTempView(name)

@@ -168,6 +168,10 @@ class TableStore:
         self.publish({name: df}, run_id, {name: partition_by})
         return self.table(name)
 
+    def drop(self, *names: str) -> None:
+        """Remove tables from the published set (their snapshot folders are left in place)."""
+        self.commit({}, drops=names)
+
     def write_run_copy(self, df: DataFrame, name: str, run_id: str) -> str:
         """Also write rows as JSON lines into ``<root>/runs/<name>/<run_id>_<attempt>`` (a run
         folder named by start time), for hand inspection or downstream text loaders."""
