@@ -70,18 +70,19 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` as the session names it (or the
+    folder already active on the SparkContext).
 
-    When the session names none (a local run), one is set below the warehouse folder, so
-    ``DataFrame.checkpoint()`` and streaming checkpoints always land on the shared file
+    Only when the session names none (a local run) is one set, below the warehouse folder,
+    so ``DataFrame.checkpoint()`` and streaming checkpoints always land on the shared file
     system rather than a machine-local temporary folder.
     """
-    root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = warehouse_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    named = _conf(spark, "spark.checkpoint.dir")
+    active = spark.sparkContext.getCheckpointDir()
+    if active is None:
+        named = named or warehouse_root(spark) + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(named)
+    return (named or active).rstrip("/")
 
 
 def new_run_id() -> str:

@@ -2,8 +2,9 @@
 
 The source is the filing table's folder (or file), read as a file stream with the declared
 schema: every new Parquet file that lands there is a new batch of lines. Progress and
-operator state live in a checkpoint under ``spark.checkpoint.dir``, so a job stopped at any
-point and started again resumes where it left off:
+operator state live in a checkpoint kept next to the job's output (in the same store), so a
+job stopped at any point and started again resumes where it left off, and progress can
+never refer to another output folder:
 
 * ``ingest_applications`` appends the Application rows of each batch to a Parquet file sink,
   whose commit log makes each batch's files visible exactly once;
@@ -19,13 +20,10 @@ scheduled runs; a long-running deployment uses a processing-time trigger instead
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.plans.warehouse import model_application
-from wagegrid.session import checkpoint_root
 from wagegrid.sources.inputs import input_path, schema_of
 from wagegrid.sources.store import TableStore
 
@@ -48,9 +46,10 @@ def filing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 6
     return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
 
 
-def _checkpoint(spark: SparkSession, source_dir: str, name: str) -> str:
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/wagegrid/streams/src_{digest}/{name}"
+def _checkpoint(store: TableStore, name: str) -> str:
+    """A stream's progress lives next to its output, in the same store: the two always
+    describe the same lines, so a fresh output folder never meets old progress."""
+    return f"{store.root}/_stream_checkpoints/{name}"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -66,7 +65,7 @@ def ingest_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{store.root}/application"
     rows = model_application(filing_stream(spark, source_dir))
     _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
-         _checkpoint(spark, source_dir, "ingest_applications"))
+         _checkpoint(store, "ingest_applications"))
     return spark.read.schema(rows.schema).parquet(out)
 
 
@@ -82,7 +81,7 @@ def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         store.publish({"status_counts": batch}, run_id=f"batch_{batch_id:012d}")
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
-         _checkpoint(spark, source_dir, "status_counts"))
+         _checkpoint(store, "status_counts"))
     return store.table("status_counts").select("disclosure_year", "case_status", "lines", "certified_lines")
 
 
@@ -92,7 +91,7 @@ def distinct_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{store.root}/distinct_lines"
     lines = filing_stream(spark, source_dir)
     _run(lines.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append"),
-         _checkpoint(spark, source_dir, "distinct_lines"))
+         _checkpoint(store, "distinct_lines"))
     return spark.read.schema(lines.schema).parquet(out)
 
 
