@@ -131,12 +131,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
     buckets = scratch.keep(met.select("bucket", F.ceil(F.col("members") / block).alias("parts")))
     members = scratch.keep(banded.join(buckets, "bucket").withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts"))))
-    sets = scratch.keep(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Merge joins at every size: the lists of doc_ids grow with the corpus, so none is sent to all tasks.
+    sets = scratch.keep(texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
                         .mapInArrow(lambda batches: _full_sets(batches, size), "doc_id long, shingles binary"))
 
     def compare(rows: DataFrame) -> DataFrame:
         keys = ["bucket", "part", "chunk"]
-        return scratch.keep(rows.join(sets, "doc_id").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+        return scratch.keep(rows.join(sets.hint("merge"), "doc_id").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
                             .mapInArrow(lambda batches: _block_links(batches, percent), "a long, b long"))
 
     links = compare(members.select("bucket", "part", F.lit(0).alias("chunk"), "doc_id"))
