@@ -78,7 +78,7 @@ def _shared(codes: np.ndarray, docs: np.ndarray, buckets: int, all_of_them: bool
     known = np.arange(len(both)) >= lowest.sum()
     codes, docs = codes[both], docs[both]
     place = np.where(known, mix(docs.view(np.uint64) ^ codes), codes) % np.uint64(buckets)
-    order = np.argsort(place, kind="stable")
+    order = np.lexsort((docs, place))
     place, codes, docs, known = place[order], codes[order], docs[order], known[order]
     used, at = np.unique(place, return_index=True)
     ends = [*at[1:].tolist(), len(place)]
@@ -86,7 +86,9 @@ def _shared(codes: np.ndarray, docs: np.ndarray, buckets: int, all_of_them: bool
     def cut(values: np.ndarray) -> pa.Array:
         return pa.array([values[a:b].tobytes() for a, b in zip(at, ends)], pa.binary())
 
-    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), cut(codes), cut(docs), cut(known)],
+    # Document numbers go byte by byte: their upper bytes are mostly alike and shrink to nothing.
+    planes = pa.array([docs[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(at, ends)], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), cut(codes), planes, cut(known)],
                                       ["bucket", "codes", "docs", "settled"])
 
 
@@ -94,8 +96,10 @@ def _repeats(batches: Iterator[pa.RecordBatch], all_of_them: bool) -> Iterator[p
     """(doc_id, codes): per bucket and document the codes that a smaller document has as well, or with
     ``all_of_them`` any other document."""
     for bucket in groups(batches, ["bucket"]):
-        codes, docs, settled = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in bucket.column(name)])
-                                for name, kind in (("codes", np.uint64), ("docs", np.int64), ("settled", bool)))
+        codes, settled = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in bucket.column(name)])
+                          for name, kind in (("codes", np.uint64), ("settled", bool)))
+        docs = np.concatenate([np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+                               for x in bucket.column("docs")])
         order = np.lexsort((docs, settled, codes))
         codes, docs, settled = codes[order], docs[order], settled[order]
         same = np.zeros(len(codes), bool)  # the entry before has the code too, in a smaller document
@@ -129,11 +133,11 @@ def without_repeats(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR,
 
     Returns one row per row of ``docs``: doc_id, n_words, n_removed, and kept_text, the words left joined by one
     space. A null text has no words. Rows without doc_id come before no other and keep all words. Rows with
-    the same doc_id do not repeat each other. Other columns of ``docs`` are not read. ``buckets`` (four for each
+    the same doc_id do not repeat each other. Other columns of ``docs`` are not read. ``buckets`` (two for each
     shuffle partition unless given) bounds what a task compares at a time."""
     spark = docs.sparkSession
     scratch = Scratch(spark)
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     named = texts.where("doc_id is not null")
 
@@ -181,6 +185,7 @@ def without_repeats(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR,
 
     recurring = marks(named.mapInArrow(anchors, SHARED), True)
     confirmed = marks(named.join(recurring, "doc_id").mapInArrow(candidates, SHARED), False)
+    scratch.drop(recurring)
     return texts.join(confirmed, "doc_id", "left").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
