@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from wagegrid.functions import clean_soc_code
 from wagegrid.plans import app_store, denial_risk, employer_identity, filing_analytics, samples, warehouse_checks
 from wagegrid.plans.warehouse import EMPLOYER_COLUMNS, OCCUPATION_COLUMNS, Warehouse
 from wagegrid.streaming import filings as filing_streams
@@ -23,9 +24,10 @@ def test_approx_distinct_employers_within_five_percent(spark, sf001):
 def test_approx_wage_quantiles_within_rank_error(spark, sf001):
     import numpy as np
 
-    w = Warehouse(spark, sf001)
     got = filing_analytics.run_approx_wage_quantiles(spark, sf001).toPandas().set_index("soc_code")
-    lines = (filing_analytics._plausible_coded_lines(w.filings()).toPandas())
+    raw = spark.read.parquet(f"{sf001}/lca_filings.parquet")
+    lines = (raw.where("prevailing_wage > 5000").select(F.col("prevailing_wage").alias("wage"), clean_soc_code("soc_code").alias("soc_code"))
+             .where("soc_code is not null").toPandas())
     for code, grp in lines.groupby("soc_code"):
         v = np.sort(grp["wage"].to_numpy())
         n = len(v)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ def test_commit_refuses_an_existing_version(spark):
     store.versions = store_versions
 
 
+def test_writers_at_the_same_time_lose_no_table(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    names = [f"t{k}" for k in range(12)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: TableStore(spark, root).publish_one(spark.range(3), n).count(), names))
+    assert set(TableStore(spark, root).manifest()) == set(names)
+
+
 def test_refresh_resumes_and_reruns_identically(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="visa-"))
     # A run stopped after the Employer model, in the middle of writing the next step (its
@@ -60,7 +69,7 @@ def test_refresh_resumes_and_reruns_identically(spark, sf001):
     second = {r["output"]: r["row_count"] for r in refresh.refresh_warehouse(spark, sf001, store).collect()}
     assert first == second
     assert len(first) == 17
-    assert spark.table("v_prevailing_wage").count() <= 100
+    assert spark.table("v_prevailing_wage").count() == 100
     assert spark.sql("SELECT count(*) AS n FROM curate_employer").collect()[0]["n"] == first["curate_employer"]
     assert spark.catalog.databaseExists("wagegrid_visa")
     assert os.path.isdir(store.root)

@@ -19,10 +19,11 @@ def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert source rows with new keys and replace target rows with existing keys.
-    ``source`` must be unique per key (see ``operators.dedup``)."""
-    keys = list(keys)
+    ``source`` must be unique per key (see ``operators.dedup``). NULL key parts are equal."""
     src = source.select(*target.columns)
-    return target.join(src.select(*keys), keys, "left_anti").select(*target.columns).unionByName(src)
+    new = src.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+    return target.join(new, same, "left_anti").unionByName(src)
 
 
 def update_where(target: DataFrame, predicate: Column, assignments: Mapping[str, Column],

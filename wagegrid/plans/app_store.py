@@ -50,9 +50,10 @@ def first_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def keyed(df: DataFrame, name: str) -> DataFrame:
-    """A raw table reduced to one row per key (the first line in table order)."""
+    """A raw table reduced to one row per key: the last line in table order, as later lines
+    overwrite earlier ones."""
     cols = [c for c in df.columns if c != POSITION]
-    return first_per_key(df, TABLE_KEYS[name], POSITION).select(*cols)
+    return last_per_key(df, TABLE_KEYS[name], POSITION).select(*cols)
 
 
 def load_app_store(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
@@ -120,11 +121,8 @@ def plan_documents(pricing_plans: DataFrame, plan_features: DataFrame) -> DataFr
 
 
 def publish_documents(store: TableStore, collection: str, docs: DataFrame) -> DataFrame:
-    """Write documents keyed by id, replacing earlier documents with the same id."""
-    name = f"{collection}_documents"
-    if store.has(name):
-        docs = changes.upsert_rows(store.table(name).select(*docs.columns), docs, ["id"])
-    return store.publish_one(docs, name)
+    """Publish the documents as the whole collection, so those of removed parents go."""
+    return store.publish_one(docs, f"{collection}_documents")
 
 
 # ------------------------------------------------------------------------- catalogue queries

@@ -3,7 +3,7 @@ state, top employers per year and approximate (sketch-based) summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagegrid.functions import clean_soc_code, lenient_soc_code, parse_date_text
@@ -32,8 +32,8 @@ def date_text_map(filings: DataFrame) -> DataFrame:
             .select("raw_text", parse_date_text("raw_text").alias("parsed")))
 
 
-def _plausible_coded_lines(filings: DataFrame, floor: float = 5000) -> DataFrame:
-    return (filings.select("disclosure_year", filed_wage().alias("wage"),
+def _plausible_coded_lines(filings: DataFrame, floor: float = 5000, wage: Column | None = None) -> DataFrame:
+    return (filings.select("disclosure_year", (filed_wage() if wage is None else wage).alias("wage"),
                            clean_soc_code("soc_code").alias("soc_code"))
             .where((F.col("wage") > floor) & F.col("soc_code").isNotNull()))
 
@@ -111,8 +111,9 @@ def approx_distinct_employers(filings: DataFrame, relative_error: float = 0.01)
 
 def approx_wage_quantiles(filings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of filed wages per cleaned code from a mergeable quantile
-    sketch (Greenwald-Khanna), rank error 1 / ``accuracy``; exact line counts."""
-    lines = _plausible_coded_lines(filings)
+    sketch (Greenwald-Khanna), rank error 1 / ``accuracy``; exact line counts.
+    Wages are taken as filed, with cents."""
+    lines = _plausible_coded_lines(filings, wage=F.col("prevailing_wage"))
     q = F.percentile_approx("wage", [0.5, 0.9], accuracy)
     return (lines.groupBy("soc_code")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))

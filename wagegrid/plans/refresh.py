@@ -128,8 +128,7 @@ class Refresh:
             counts.append((name, "table", int(manifest[name]["rows"])))
         for view, name in VIEWS.items():
             df = self.view(name)
-            published = df.limit(100) if name == "top_wages" else df
-            published.createOrReplaceTempView(view)
+            df.createOrReplaceTempView(view)
             counts.append((name, "view", int(df.count())))
         self.store.commit({STATE: {"run": self.run_id, "source": self.source_dir, "done": True}})
         return self.spark.createDataFrame(counts, "output string, kind string, row_count bigint")
@@ -147,7 +146,7 @@ class Refresh:
         if name == "ownership_demand":
             return R.ownership_demand(t("curate_ownership"), t("curate_occupation"), t("curate_employer"))
         if name == "top_wages":
-            return R.top_wages(t("curate_employer"), t("curate_occupation"), limit=20)
+            return R.top_wages(t("curate_employer"), t("curate_occupation"), limit=100)
         raise KeyError(name)
 
 
@@ -182,8 +181,8 @@ def run_stage_wage_survey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _publish_output(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     store = warehouse_store(spark, source_dir)
-    store.publish({name: df}, new_run_id(), json_copies=[name] if name in CURATED_JSON else [])
-    return store.table(name)
+    entries = store.publish({name: df}, new_run_id(), json_copies=[name] if name in CURATED_JSON else [])
+    return store.snapshot(entries[name])
 
 
 def run_model_employer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from wagegrid.plans.warehouse import (
     Warehouse,
     plausible_occupations,
 )
-from wagegrid.sources.inputs import INPUT_DDL, read_input
+from wagegrid.sources.inputs import INPUT_DDL, input_path, read_input
 
 INVENTORY_TABLES = (
     "lca_filings", "employer_petitions", "oes_estimates", "apps", "categories",
@@ -79,8 +79,8 @@ def change_audit(occupations: DataFrame) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, source_dir: str, names=INVENTORY_TABLES) -> DataFrame:
-    """Row and column counts and column lists of the raw input tables."""
-    return Q.table_inventory({n: read_input(spark, source_dir, n) for n in names if n in INPUT_DDL})
+    """Row and column counts and column lists of the raw input tables, as each is stored."""
+    return Q.table_inventory({n: spark.read.parquet(input_path(source_dir, n)) for n in names if n in INPUT_DDL})
 
 
 # ------------------------------------------------------------------------- runners

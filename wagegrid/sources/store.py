@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import random
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -88,26 +90,36 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
-    def commit(self, updates: Mapping[str, dict], drops: Sequence[str] = ()) -> int:
-        """Publish ``updates`` (table -> entry) and remove ``drops`` in one new version."""
-        versions = self.versions()
-        current = self.manifest(versions[-1]) if versions else {}
-        current.update(updates)
-        for name in drops:
-            current.pop(name, None)
-        nxt = (versions[-1] + 1) if versions else 0
+    def commit(self, updates: Mapping[str, dict], drops: Sequence[str] = (), attempts: int = 50) -> int:
+        """Publish ``updates`` (table -> entry) and remove ``drops`` in one new version.
+
+        When another publish takes the version first, the changes are merged into what it
+        published and tried again, so jobs that publish at the same time lose no table."""
         self._fs.mkdirs(self._path(self._log_dir()))
+        for _ in range(attempts):
+            versions = self.versions()
+            current = self.manifest(versions[-1]) if versions else {}
+            current.update(updates)
+            for name in drops:
+                current.pop(name, None)
+            nxt = (versions[-1] + 1) if versions else 0
+            if self._create_version(nxt, json.dumps(current, sort_keys=True)):
+                return nxt
+            time.sleep(random.uniform(0, 0.05))
+        raise ConcurrentPublishError(f"manifest version {nxt} of {self.root} already exists")
+
+    def _create_version(self, version: int, text: str) -> bool:
+        """Write one manifest version; False if it exists already."""
         tmp = self._path(f"{self._log_dir()}/.tmp-{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         try:
-            out.write(bytearray(json.dumps(current, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        final = self._path(f"{self._log_dir()}/{nxt:020d}.json")
-        if not self._fs.rename(tmp, final):
-            self._fs.delete(tmp, False)
-            raise ConcurrentPublishError(f"manifest version {nxt} of {self.root} already exists")
-        return nxt
+        if self._fs.rename(tmp, self._path(f"{self._log_dir()}/{version:020d}.json")):
+            return True
+        self._fs.delete(tmp, False)
+        return False
 
     # ----------------------------------------------------------------- tables
     def has(self, name: str) -> bool:
@@ -121,7 +133,10 @@ class TableStore:
 
     def table(self, name: str) -> DataFrame:
         """The published snapshot of ``name``."""
-        e = self.entry(name)
+        return self.snapshot(self.entry(name))
+
+    def snapshot(self, e: dict) -> DataFrame:
+        """The snapshot of one manifest entry."""
         reader = self.spark.read
         if e.get("partition_by"):
             reader = reader.option("basePath", e["path"])
@@ -164,9 +179,8 @@ class TableStore:
 
     def publish_one(self, df: DataFrame, name: str, run_id: str | None = None,
                     partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish one table and return its published snapshot."""
-        self.publish({name: df}, run_id, {name: partition_by})
-        return self.table(name)
+        """Publish one table and return the snapshot just written."""
+        return self.snapshot(self.publish({name: df}, run_id, {name: partition_by})[name])
 
     def drop(self, *names: str) -> None:
         """Remove tables from the published set (their snapshot folders are left in place)."""
