@@ -49,12 +49,11 @@ class Network(NamedTuple):
         return np.where(self.words[at] == codes, self.tokens[at], shared)
 
 
-def _around(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The tokens on both sides of each word, with borders beyond the ends of its text."""
-    n = len(tokens)
-    place = np.arange(n)
-    begin, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
-    out = np.full((n, 2 * SIDE), TOKENS)
+def _around(tokens: np.ndarray, first: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The tokens on both sides of the words at ``place``, with borders beyond the ends of their text."""
+    text = np.searchsorted(first, place, "right") - 1
+    begin, end = first[text], first[text + 1]
+    out = np.full((len(place), 2 * SIDE), TOKENS)
     for k, step in enumerate([*range(-SIDE, 0), *range(1, SIDE + 1)]):
         at = place + step
         inside = (at >= begin) & (at < end)
@@ -62,30 +61,31 @@ def _around(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _log_probabilities(net: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _probabilities(net: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden values, and each token's weight and their sum: a token's probability is its share."""
     hidden = np.zeros((len(around), WIDTH), np.float32)
     for k in range(2 * SIDE):
         hidden += net.inputs[around[:, k]] * net.places[k]
     hidden = np.tanh(hidden)
     scores = hidden @ net.outputs
     scores += net.bias
-    scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return hidden, scores
+    if (np.abs(net.outputs).sum(0) + np.abs(net.bias)).max() > 60:  # else no score can leave the range of exp
+        scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    return hidden, scores, scores @ np.ones(TOKENS, np.float32)
 
 
 def _train(net: Network, around: np.ndarray, target: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
     """One step along the gradient of the words' log-probabilities (AdaGrad), in place."""
-    hidden, logs = _log_probabilities(net, around)
-    wrong = np.exp(logs)
+    hidden, wrong, total = _probabilities(net, around)
+    wrong /= total[:, None]
     wrong[np.arange(len(target)), target] -= 1
     wrong /= len(target)
     back = (wrong @ net.outputs.T) * (1 - hidden ** 2)
-    inputs, places = np.zeros_like(net.inputs), np.zeros_like(net.places)
-    for k in range(2 * SIDE):
-        np.add.at(inputs, around[:, k], back * net.places[k])
-        places[k] = (back * net.inputs[around[:, k]]).sum(0)
-    for value, slope, square in zip(net[3:], (inputs, places, hidden.T @ wrong, wrong.sum(0)), squares):
+    slots = around[:, :, None] * WIDTH + np.arange(WIDTH)
+    inputs = np.bincount(slots.ravel(), (back[:, None] * net.places).ravel(), net.inputs.size).reshape(net.inputs.shape)
+    places = (back[:, None] * net.inputs[around]).sum(0)
+    for value, slope, square in zip(net[3:], (inputs.astype(np.float32), places, hidden.T @ wrong, wrong.sum(0)), squares):
         square += slope ** 2
         value -= rate * slope / np.sqrt(square + 1e-8)
 
@@ -134,12 +134,11 @@ def _average(docs: DataFrame, net: Network, share: int, turn: int, rate: float)
         for batch in batches:
             for _, part in slices(batch.column("text")):
                 words = words_of(part, lower=True)
-                target = own.token_of(words.code)
-                around = _around(target, words.first - words.first[0])
+                target, first = own.token_of(words.code), words.first - words.first[0]
                 chosen = np.flatnonzero(mix(np.arange(len(target)) + (turn << 32)) % np.uint64(share) == 0)
                 for at in range(0, len(chosen), 256):
                     few = chosen[at:at + 256]
-                    _train(own, around[few], target[few], squares, rate)
+                    _train(own, _around(target, first, few), target[few], squares, rate)
                 seen += len(chosen)
         if seen:
             flat = np.concatenate([v.ravel() for v in own[3:]]).astype(np.float64)
@@ -166,11 +165,12 @@ def score_likelihood(docs: DataFrame, net: Network) -> DataFrame:
             for at, part in slices(batch.column("text")):
                 words = words_of(part, lower=True)
                 first, target = words.first - words.first[0], net.token_of(words.code)
-                around, logs = _around(target, first), np.zeros(len(target) + 1)
-                for begin in range(0, len(target), 8192):
-                    own = target[begin:begin + 8192]
-                    _, every = _log_probabilities(net, around[begin:begin + 8192])
-                    logs[begin + 1:begin + 1 + len(own)] = every[np.arange(len(own)), own] - net.spread[own]
+                logs = np.zeros(len(target) + 1)
+                for begin in range(0, len(target), 1024):
+                    own = target[begin:begin + 1024]
+                    _, each, every = _probabilities(net, _around(target, first, np.arange(begin, begin + len(own))))
+                    share = np.maximum(each[np.arange(len(own)), own] / every, 1e-30)
+                    logs[begin + 1:begin + 1 + len(own)] = np.log(share) - net.spread[own]
                 total = np.cumsum(logs)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(np.diff(first)),
                                                   pa.array(total[first[1:]] - total[first[:-1]])], ["doc_id", "n_words", "log_likelihood"])
