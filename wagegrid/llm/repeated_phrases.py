@@ -93,8 +93,7 @@ def _shared(codes: np.ndarray, docs: np.ndarray, buckets: int, all_of_them: bool
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], all_of_them: bool) -> Iterator[pa.RecordBatch]:
-    """(doc_id, codes): per bucket and document the codes that a smaller document has as well, or with
-    ``all_of_them`` any other document."""
+    """(doc_id, code) of each code that a smaller document has as well, or with ``all_of_them`` any other."""
     for bucket in groups(batches, ["bucket"]):
         codes, settled = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in bucket.column(name)])
                           for name, kind in (("codes", np.uint64), ("settled", bool)))
@@ -108,21 +107,13 @@ def _repeats(batches: Iterator[pa.RecordBatch], all_of_them: bool) -> Iterator[p
         repeat = settled | (~settled[first] & (docs > docs[first]))
         if all_of_them:
             repeat[first[same]] = True
-        codes, docs = codes[repeat], docs[repeat]
-        order = np.argsort(docs, kind="stable")
-        codes, docs = codes[order], docs[order]
-        ids, at = np.unique(docs, return_index=True)
-        if len(ids):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array([codes[a:b].tobytes() for a, b in zip(at, [*at[1:].tolist(), len(codes)])], pa.binary())],
-                ["doc_id", "codes"])
+        yield pa.RecordBatch.from_arrays([pa.array(docs[repeat]), pa.array(codes[repeat].view(np.int64))], ["doc_id", "code"])
 
 
 def _marked(codes: np.ndarray, owner: np.ndarray, column: pa.Array) -> np.ndarray:
     """Which codes are in their text's list."""
-    lists = [np.frombuffer(b"".join(x), np.uint64) if x else np.zeros(0, np.uint64) for x in column.to_pylist()]
-    listed = np.concatenate([np.zeros(0, np.uint64), *lists])
-    text = np.repeat(np.arange(len(lists), dtype=np.uint64), [len(x) for x in lists])
+    listed = column.flatten().to_numpy().view(np.uint64)
+    text = np.repeat(np.arange(len(column), dtype=np.uint64), column.value_lengths().fill_null(0).to_numpy())
     salt = np.uint64(0x9E3779B97F4A7C15)
     return np.isin(mix(codes + owner.astype(np.uint64) * salt), mix(listed + text * salt))
 
@@ -180,8 +171,8 @@ def without_repeats(docs: DataFrame, phrase: int = PHRASE, anchor: int = ANCHOR,
 
     def marks(rows: DataFrame, all_of_them: bool) -> DataFrame:
         found = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-            lambda batches: _repeats(batches, all_of_them), "doc_id long, codes binary")
-        return scratch.keep(found.groupBy("doc_id").agg(F.collect_list("codes").alias("marks")))
+            lambda batches: _repeats(batches, all_of_them), "doc_id long, code long")
+        return scratch.keep(found.groupBy("doc_id").agg(F.collect_list("code").alias("marks")))
 
     recurring = marks(named.mapInArrow(anchors, SHARED), True)
     confirmed = marks(named.join(recurring, "doc_id").mapInArrow(candidates, SHARED), False)
