@@ -31,7 +31,7 @@ def test_skew_join_matches_nested_loops(spark, big_rows, small_rows):
     # Key 0 is made dominant so that it is salted.
     big = spark.createDataFrame(big_rows + [(0, i) for i in range(300)], "k int, v long")
     small = spark.createDataFrame(small_rows, "k int, w long")
-    got = sorted(tuple(r) for r in skew_join(big, small, ["k"], rows_per_bucket=50, hot_fraction=0.05)
+    got = sorted(tuple(r) for r in skew_join(big, small, ["k"], rows_per_bucket=50)
                  .select("k", "v", "w").collect())
     want = sorted((k, v, w) for k, v in big_rows + [(0, i) for i in range(300)]
                   for k2, w in small_rows if k is not None and k == k2)

@@ -115,10 +115,10 @@ def test_skew_join_equals_plain_join(spark):
     big = big.unionByName(spark.createDataFrame([(None, -1)], "k long, v long"))
     small = spark.range(60).select((F.col("id") % 40).alias("k"), F.col("id").alias("w"))
     for how in ("inner", "left"):
-        got = skew_join(big, small, ["k"], how, hot_fraction=0.05, rows_per_bucket=100)
+        got = skew_join(big, small, ["k"], how, rows_per_bucket=100)
         want = big.join(small, ["k"], how)
         assert rows(got.select("k", "v", "w")) == rows(want.select("k", "v", "w"))
-    salted = skew_join(big, small, ["k"], hot_fraction=0.05, rows_per_bucket=100)
+    salted = skew_join(big, small, ["k"], rows_per_bucket=100)
     assert salted.where(F.col("k") == 0).count() == 2000 * 2
 
 

@@ -94,3 +94,32 @@ def test_hot_key_is_spread_over_tasks(spark, skewed_source, skew_settings):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < apps.count()
+
+
+def test_identical_lines_of_one_employer_are_spread_and_exact(spark):
+    """Made-up petitions: 20,000 identical lines of one employer meet four lines of the next year."""
+    from wagegrid.plans.petitions import industry_changes
+
+    same = spark.range(20_000).select(F.lit("HOT EMPLOYER INC").alias("employer"), F.lit(2017).alias("fiscal_year"),
+                                      F.lit("54").alias("naics"))
+    others = spark.createDataFrame(
+        [("HOT EMPLOYER INC", 2018, "51"), ("HOT EMPLOYER INC", 2018, "51"), ("HOT EMPLOYER INC", 2018, "62"),
+         ("HOT EMPLOYER INC", 2018, "54"), ("HOT EMPLOYER INC", 2018, None), (None, 2017, "11"), (None, 2018, "12"),
+         ("SMALL LLC", 2017, "23"), ("SMALL LLC", 2018, "31")], "employer string, fiscal_year int, naics string")
+    pairs = industry_changes(same.unionByName(others))
+    found = {tuple(r)[:3]: r["count"] for r in pairs.groupBy("employer", "NAICS17", "NAICS18").count().collect()}
+    assert found == {("HOT EMPLOYER INC", "54", "51"): 40_000, ("HOT EMPLOYER INC", "54", "62"): 20_000,
+                     ("SMALL LLC", "23", "31"): 1}
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 1 and max(per_task) < 30_000
+
+
+def test_popular_code_counts_identical_wages(spark):
+    """Made-up filings: a third of the lines of one code repeat one wage; means and shares count each line."""
+    filings = spark.createDataFrame(
+        [(2018, 60_000.0, "15-1132")] * 300 + [(2018, 90_000.0, "15-1132")] * 100 + [(2018, 50_000.0, "11-1011")],
+        "disclosure_year int, prevailing_wage double, soc_code string")
+    survey = spark.createDataFrame([("national", 2018, "15-1132", 70_000.0)],
+                                   "file_family string, survey_year int, occ_code string, a_median double")
+    got = {r["soc_code"]: tuple(r)[2:] for r in filing_analytics.wage_vs_survey(filings, survey).collect()}
+    assert got == {"15-1132": (400, 67_500.0, 70_000.0, 0.75), "11-1011": (1, 50_000.0, None, None)}

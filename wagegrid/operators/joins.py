@@ -4,13 +4,15 @@
   result) as a shuffled anti-join plus two EXISTS guards. Spark plans a literal ``NOT IN`` as
   a null-aware broadcast anti-join, or a nested-loop join when the right side is too big to
   broadcast; this form stays a hash/sort-merge anti-join at any size.
-* ``resolve_key`` -- swap a natural key for the parent's surrogate id (inner equi-join, so
-  unmatched children drop and ambiguous ones repeat, as the curation defines).
+* ``skew_join`` -- an equi-join that spreads keys with very many rows over several tasks.
+* ``repeat_rows`` -- turn counted rows back into single rows, spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,34 +28,20 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     return kept.where(~right_has_null & (F.col(left_col).isNotNull() | ~right_nonempty))
 
 
-def resolve_key(child: DataFrame, parent: DataFrame, natural_key: Sequence[str], id_col: str,
-                drop_natural_key: bool = True) -> DataFrame:
-    """Attach ``parent.id_col`` to each child row with an equal natural key (NULL never
-    matches). A child with no parent drops; a child with two parents gives two rows."""
-    nk = list(natural_key)
-    joined = child.join(parent.select(id_col, *nk), nk, "inner")
-    return joined.drop(*nk) if drop_natural_key else joined
-
-
 ROWS_PER_BUCKET_CONF = "wagegrid.skew.rowsPerBucket"
 
 
 def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-              hot_fraction: float = 0.001, rows_per_bucket: int | None = None,
-              max_buckets: int = 4096, key_source: DataFrame | None = None) -> DataFrame:
+              rows_per_bucket: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``on`` that spreads hot keys of ``big`` over several tasks.
 
-    A key is hot when it holds more than ``rows_per_bucket`` rows and more than
-    ``hot_fraction`` of all rows, so there are at most ``1 / hot_fraction`` hot keys and their
-    list is safe to broadcast. Rows of a hot key
-    get a salt in ``[0, buckets)`` with ``buckets = ceil(rows / rows_per_bucket)``, taken from
-    a hash of the row's content (deterministic, so a retried task reproduces its shuffle
-    output); the ``small`` rows of that key are copied once per salt. Other keys keep salt 0.
-    Each ``big`` row still meets every matching ``small`` row exactly once, so the result is
-    that of the plain join, while a key holding a third of all rows is processed by many
-    tasks instead of one. ``how`` is ``inner`` or ``left`` (``big`` on the left).
-    ``rows_per_bucket`` defaults to the session setting ``wagegrid.skew.rowsPerBucket``
-    (1,000,000 rows when unset); keys with fewer rows are never split.
+    A key is hot when it holds more than ``rows_per_bucket`` rows (by default the session
+    setting ``wagegrid.skew.rowsPerBucket``, or 1,000,000). Its rows get a salt below
+    ``ceil(rows / rows_per_bucket)`` and the ``small`` rows of that key are copied once per salt,
+    so each ``big`` row still meets every matching ``small`` row exactly once. The plan is the same
+    at every size. The salt is a hash of the row's content, so a retried task reproduces its
+    shuffle output; rows of ``big`` should therefore differ. Where many are identical, count them
+    first and bring them back with ``repeat_rows``. ``how`` is ``inner`` or ``left`` (``big`` on the left).
 
     ``key_source`` is where key frequencies are counted, by default ``big`` itself. Passing
     the cheaper table ``big`` was derived from (for example the rows before de-duplication)
@@ -63,25 +51,29 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
     if rows_per_bucket is None:
         rows_per_bucket = int(big.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "1000000"))
     keys = list(on)
-    source = (key_source if key_source is not None else big).select(*keys)
-    # One cheap count decides whether any key can need splitting at all; below one bucket's
-    # worth of rows the plain join is returned and no salting stages are planned.
-    total = source.count()
-    threshold = max(rows_per_bucket, int(total * hot_fraction))
-    if total <= rows_per_bucket:
-        return big.join(small, keys, how)
-    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # At most 1 / hot_fraction keys can pass the threshold, so the broadcast list is small by
-    # construction; it is computed inside the plan, with no round trip through the driver.
-    hot = F.broadcast(
-        counts.where(F.col("_n") > threshold)
-        .select(*keys, F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(max_buckets))
-                .cast("int").alias("_buckets")))
-    salt = F.when(F.col("_buckets").isNotNull(),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_buckets")).cast("int")
-                  ).otherwise(F.lit(0))
+    counts = (key_source if key_source is not None else big).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # At most one key per ``rows_per_bucket`` rows is hot: 100,000 keys of 100 billion rows.
+    hot = F.broadcast(counts.where(F.col("_n") > rows_per_bucket)
+                      .select(*keys, F.ceil(F.col("_n") / rows_per_bucket).alias("_buckets")))
+    content = F.xxhash64(*big.columns)
+    unmatched = reduce(or_, [F.col(k).isNull() for k in keys])  # only a left join keeps these rows
+    salt = F.when(unmatched, content).otherwise(F.pmod(content, F.coalesce("_buckets", F.lit(1))))
+    copies = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_buckets", F.lit(1)) - 1)
     big_salted = big.join(hot, keys, "left").withColumn("_salt", salt).drop("_buckets")
-    copies = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)) \
-        .otherwise(F.array(F.lit(0)))
     small_salted = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_buckets")
     return big_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column.
+
+    A row with n copies is first repeated about sqrt(n) times, these are dealt to all tasks, and
+    each is repeated again, so no task writes all copies of a row."""
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.ceil(F.sqrt(copies))
+    blocks = (counted.where(F.col(copies) > 0)
+              .withColumn("_block", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col(copies) / size)))))
+    last = F.least(size, F.col(copies) - (F.col("_block") - 1) * size)
+    return (blocks.repartition(partitions, *blocks.columns)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), last)))
+            .drop("_copy", "_block", copies))

@@ -40,17 +40,20 @@ def _plausible_coded_lines(filings: DataFrame, floor: float = 5000, wage: Column
 
 def wage_vs_survey(filings: DataFrame, survey: DataFrame) -> DataFrame:
     """Per disclosure year and cleaned code: filing count, mean wage, the national survey
-    median of the same year (largest if several) and the share of filings below it."""
+    median of the same year (largest if several) and the share of filings below it. Filings are
+    counted per wage before the join, so a popular code brings only its distinct wages."""
     medians = (survey.where(F.col("file_family") == "national")
                .groupBy(F.col("survey_year").alias("disclosure_year"), F.col("occ_code").alias("soc_code"))
                .agg(F.max("a_median").alias("survey_median")))
-    lines = _plausible_coded_lines(filings).join(medians, ["disclosure_year", "soc_code"], "left")
-    below = F.when(F.col("wage") < F.col("survey_median"), 1.0).otherwise(0.0)
-    return lines.groupBy("disclosure_year", "soc_code").agg(
-        F.count(F.lit(1)).alias("filings"),
-        F.avg("wage").alias("mean_wage"),
+    wages = (_plausible_coded_lines(filings).groupBy("disclosure_year", "soc_code", "wage")
+             .agg(F.count(F.lit(1)).alias("n"))
+             .join(medians, ["disclosure_year", "soc_code"], "left"))
+    below = F.when(F.col("wage") < F.col("survey_median"), F.col("n")).otherwise(0)
+    return wages.groupBy("disclosure_year", "soc_code").agg(
+        F.sum("n").alias("filings"),
+        (F.sum(F.col("wage") * F.col("n")) / F.sum("n")).alias("mean_wage"),
         F.max("survey_median").alias("survey_median"),
-        F.when(F.max("survey_median").isNotNull(), F.avg(below)).alias("below_median_share"))
+        F.when(F.max("survey_median").isNotNull(), F.sum(below) / F.sum("n")).alias("below_median_share"))
 
 
 def top_employers_by_year(filings: DataFrame, k: int = 10) -> DataFrame:

@@ -159,10 +159,10 @@ def amenity_reviewers(g: LodgingGraph, words=("Washer", "Dryer"), limit: int = 1
     for w in words:
         cond = cond & F.col("dst").contains(w)
     has = g.edges["HAS"].where(cond).select(F.col("src").alias("listing_id"), F.col("dst").alias("amenity"))
-    reviews_edge = g.edges["REVIEWS"].select(F.col("src").alias("review_id"), F.col("dst").alias("listing_id"))
-    wrote = g.edges["WROTE"].select(F.col("src").alias("user_id"), F.col("dst").alias("review_id"))
-    names = g.nodes["Review"].select("review_id", F.col("reviewer_name").alias("name"))
-    paths = skew_join(reviews_edge, has, ["listing_id"]).join(wrote, "review_id").join(names, "review_id")
+    # A review's node names its writer and its listing, so its two edges need no join.
+    reviews = g.nodes["Review"].select("review_id", "listing_id", F.col("reviewer_id").alias("user_id"),
+                                       F.col("reviewer_name").alias("name"))
+    paths = skew_join(reviews, has, ["listing_id"])
     return (paths.orderBy(F.col("name").asc_nulls_last(), "user_id", "review_id", "amenity").limit(limit)
             .select("user_id", "name"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagegrid.operators.joins import skew_join
+from wagegrid.operators.joins import repeat_rows
 from wagegrid.sources.inputs import read_input
 
 
@@ -87,10 +87,17 @@ def busy_cities(petitions: DataFrame, year_a: int = 2009, year_b: int = 2019,
 
 def industry_changes(petitions: DataFrame, year_a: int = 2017, year_b: int = 2018) -> DataFrame:
     """Pairs of the same employer whose industry codes are both set and differ (exact text),
-    one row per pair."""
-    a = _year(petitions, year_a).where(F.col("naics").isNotNull()).select("employer", F.col("naics").alias("NAICS17"))
-    b = _year(petitions, year_b).where(F.col("naics").isNotNull()).select("employer", F.col("naics").alias("NAICS18"))
-    return skew_join(a, b, ["employer"]).where(F.col("NAICS17") != F.col("NAICS18"))
+    one row per pair.
+
+    Lines are counted per employer and code before they are paired, so an employer with very
+    many lines brings only its distinct codes to the join."""
+    def codes(year: int, name: str) -> DataFrame:
+        return (_year(petitions, year).where(F.col("naics").isNotNull())
+                .groupBy("employer", F.col("naics").alias(name)).agg(F.count(F.lit(1)).alias(f"_{name}")))
+
+    pairs = codes(year_a, "NAICS17").join(codes(year_b, "NAICS18"), "employer").where("NAICS17 != NAICS18")
+    return repeat_rows(pairs.select("employer", "NAICS17", "NAICS18", (F.col("_NAICS17") * F.col("_NAICS18")).alias("_pairs")),
+                       "_pairs")
 
 
 def petition_trends(petitions: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+
+from wagegrid.operators.joins import skew_join
 from wagegrid.plans import visa_reports as R
 from wagegrid.plans import warehouse as W
 from wagegrid.session import new_run_id
@@ -142,7 +144,8 @@ class Refresh:
         if name == "processing_time":
             return R.processing_time(t("curate_application"), t("curate_employer"))
         if name == "processing_time_detail":
-            return R.processing_time_detail(t("curate_application"), t("curate_employer"))
+            names = t("curate_employer").select("employer_id", "employer_name")
+            return R.processing_time_detail(skew_join(t("curate_application"), names, ["employer_id"]))
         if name == "ownership_demand":
             return R.ownership_demand(t("curate_ownership"), t("curate_occupation"), t("curate_employer"))
         if name == "top_wages":

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagegrid.operators.joins import not_in, skew_join
+from wagegrid.operators.joins import not_in
 from wagegrid.plans.warehouse import Warehouse
 
 CERTIFIED_LIKE = "CERTIFIED"
@@ -45,13 +45,10 @@ def processing_time(curated_applications: DataFrame, curated_employers: DataFram
                   / F.sum(F.col("n") * F.col("m")).cast("double")).alias("DateDiff_avg")))
 
 
-def processing_time_detail(curated_applications: DataFrame,
-                           curated_employers: DataFrame) -> DataFrame:
+def processing_time_detail(named_applications: DataFrame) -> DataFrame:
     """Per decided curated case: employer name, status, both dates and absolute days."""
-    joined = skew_join(_decided(curated_applications),
-                       curated_employers.select("employer_id", "employer_name"), ["employer_id"])
-    return joined.select("employer_name", "CASE_STATUS", "CASE_SUBMITTED", "DECISION_DATE",
-                         _day_count().cast("bigint").alias("DateDiff"))
+    return _decided(named_applications).select("employer_name", "CASE_STATUS", "CASE_SUBMITTED", "DECISION_DATE",
+                                               _day_count().cast("bigint").alias("DateDiff"))
 
 
 def certified_job_titles(curated_occupations: DataFrame, curated_employers: DataFrame,
@@ -213,9 +210,8 @@ def run_processing_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_processing_time_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
     return _published("processing_time_detail",
-                      processing_time_detail(w.curated_application(), w.curated_employer()))
+                      processing_time_detail(Warehouse(spark, source_dir).named_application()))
 
 
 def run_certified_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:

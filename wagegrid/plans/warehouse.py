@@ -133,6 +133,13 @@ def curate_application(applications: DataFrame, curated_employers: DataFrame,
     """Singleton case rows, joined to every curated employer with equal name and city.
     ``key_source`` (e.g. the raw filing lines) is where the join counts employer keys to find
     hot ones; it defaults to ``applications``."""
+    return (named_application(applications, curated_employers, dedup, key_source)
+            .select(*CURATED_APPLICATION_COLUMNS))
+
+
+def named_application(applications: DataFrame, curated_employers: DataFrame,
+                      dedup: str = "singletons", key_source: DataFrame | None = None) -> DataFrame:
+    """The curated Application with the employer's name beside its id."""
     singles = _dedup(applications, APPLICATION_COLUMNS, dedup)
     source = key_source if key_source is not None else applications
     joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
@@ -140,7 +147,7 @@ def curate_application(applications: DataFrame, curated_employers: DataFrame,
     joined = joined.withColumnRenamed("DECESION_DATE", "DECISION_DATE")
     case_id = content_key("employer_id", "CASE_NUMBER", "CASE_STATUS", "CASE_SUBMITTED",
                           "DECISION_DATE", "VISA_CLASS")
-    return joined.select(case_id.alias("case_id"), *CURATED_APPLICATION_COLUMNS[1:])
+    return joined.select(case_id.alias("case_id"), *CURATED_APPLICATION_COLUMNS[1:], "employer_name")
 
 
 def plausible_occupations(occupations: DataFrame) -> DataFrame:
@@ -222,6 +229,9 @@ class Warehouse:
     def curated_application(self) -> DataFrame:
         return curate_application(self.application(), self.curated_employer(), key_source=self.employer_keys())
 
+    def named_application(self) -> DataFrame:
+        return named_application(self.application(), self.curated_employer(), key_source=self.employer_keys())
+
     def curated_occupation(self) -> DataFrame:
         return curate_occupation(self.occupation(), self.curated_employer(), key_source=self.employer_keys())
 

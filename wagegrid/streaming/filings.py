@@ -12,7 +12,7 @@ never refer to another output folder:
   whole result table after every batch (an atomic snapshot swap, so readers never see a
   half-written result);
 * ``distinct_lines`` drops any line equal to one already emitted, keeping the set of seen
-  lines in the state store (use the RocksDB provider at scale, see ``session.DEFAULT_CONF``).
+  lines in a state store on disk.
 
 ``trigger(availableNow=True)`` processes everything available and stops, which suits
 scheduled runs; a long-running deployment uses a processing-time trigger instead.
@@ -28,6 +28,7 @@ from wagegrid.sources.inputs import input_path, schema_of
 from wagegrid.sources.store import TableStore
 
 NAMESPACE = "filing_streams"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def filing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 64) -> DataFrame:
@@ -90,8 +91,14 @@ def distinct_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_source(spark, NAMESPACE, source_dir)
     out = f"{store.root}/distinct_lines"
     lines = filing_stream(spark, source_dir)
-    _run(lines.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append"),
-         _checkpoint(store, "distinct_lines"))
+    before = spark.conf.get(STATE_STORE)
+    # Every line seen stays in the state, so it is kept on disk rather than in executor memory.
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _run(lines.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append"),
+             _checkpoint(store, "distinct_lines"))
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return spark.read.schema(lines.schema).parquet(out)
 
 
