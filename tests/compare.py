@@ -14,7 +14,7 @@ TABLES = [
     "lca_filings", "employer_petitions", "oes_estimates", "apps", "categories",
     "app_categories", "key_benefits", "pricing_plans", "plan_features", "app_reviews",
     "listings", "listing_reviews", "customer", "orders", "lineitem", "nation", "region",
-    "supplier", "part",
+    "supplier", "part", "payment", "inventory",
 ]
 
 
