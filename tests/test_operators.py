@@ -167,3 +167,10 @@ def test_components_raise_instead_of_returning_unconverged_labels(spark):
     pairs = [(f"a{i:02d}", f"g{i}") for i in range(40)] + [(f"a{i + 1:02d}", f"g{i}") for i in range(39)]
     with pytest.raises(ComponentsDidNotConverge):
         min_label_components(spark.createDataFrame(pairs, "item string, grp string"), "item", "grp", max_rounds=1)
+
+
+def test_repeated_keys_tell_moved_nulls_apart(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (2, "b", "b"), (2, "b", "b"), (3, "c", "c")],
+                                 "k int, x string, y string")
+    got = {r["k"]: (r["lines"], r["variants"]) for r in quality.repeated_keys(rows, "k").collect()}
+    assert got == {1: (2, 2), 2: (2, 1)}

@@ -73,3 +73,13 @@ def test_refresh_resumes_and_reruns_identically(spark, sf001):
     assert spark.sql("SELECT count(*) AS n FROM curate_employer").collect()[0]["n"] == first["curate_employer"]
     assert spark.catalog.databaseExists("wagegrid_visa")
     assert os.path.isdir(store.root)
+
+
+def test_refresh_starts_afresh_when_its_input_changed(spark):
+    source, store = tempfile.mkdtemp(prefix="raw-"), TableStore(spark, tempfile.mkdtemp(prefix="visa-"))
+    for name in refresh.SOURCES:
+        spark.range(1).write.parquet(f"{source}/{name}.parquet")
+    first = refresh.Refresh(spark, source, store).run_id
+    assert refresh.Refresh(spark, source, store).run_id == first
+    spark.range(2).write.mode("append").parquet(f"{source}/lca_filings.parquet")
+    assert refresh.Refresh(spark, source, store).run_id != first

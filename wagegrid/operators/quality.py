@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagegrid.functions.keys import content_key
+
 
 def duplicate_group_stats(df: DataFrame, entity: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: total rows, groups of identical rows occurring more than once, and surplus
@@ -21,11 +23,17 @@ def duplicate_group_stats(df: DataFrame, entity: str, columns: Sequence[str] | N
         F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1)), F.lit(0)).cast("bigint").alias("surplus_rows"))
 
 
+def _variants(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key and distinct whole row. Rows are told apart by 128 bits of content hash, so the
+    shuffle carries the keys and two numbers instead of every column."""
+    hashes = [content_key(*df.columns).alias("_hash"), F.xxhash64(F.lit("row"), *df.columns).alias("_second")]
+    return df.select(*keys, *hashes).groupBy(*keys, "_hash", "_second").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on more than one row (and the NULL key if present), with the number of lines and
     of distinct whole rows among them (1 means exact copies)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(key).agg(F.sum("_n").cast("bigint").alias("lines"),
+    per_key = _variants(df, [key]).groupBy(key).agg(F.sum("_n").cast("bigint").alias("lines"),
                                        F.count(F.lit(1)).cast("bigint").alias("variants"))
     return per_key.where((F.col("lines") > 1) | F.col(key).isNull())
 
@@ -34,8 +42,7 @@ def candidate_key_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total rows, distinct key tuples (NULL parts count as values) and the non-NULL key
     tuples that appear with more than one distinct full row."""
     keys = list(keys)
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
+    per_key = _variants(df, keys).groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     non_null = F.lit(True)
     for k in keys:
         non_null = non_null & F.col(k).isNotNull()

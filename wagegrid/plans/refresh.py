@@ -6,7 +6,8 @@ the lineage between steps) and publishes its own output through the snapshot sto
 * every output is replaced atomically, and a stopped run leaves the previous version
   readable;
 * the refresh records its run id in the store's manifest; started again after a stop with
-  the same inputs, it skips the steps that run already published and continues;
+  the same input files, it skips the steps that run already published and continues; when a
+  file has changed since, it starts afresh;
 * a new run over the same inputs yields the same tables and row counts, never doubled.
 
 Finally the six report views are registered as temporary views over the published
@@ -24,12 +25,13 @@ from wagegrid.plans import visa_reports as R
 from wagegrid.plans import warehouse as W
 from wagegrid.session import new_run_id
 from wagegrid.sources import catalog, staging
-from wagegrid.sources.inputs import read_input, schema_of
+from wagegrid.sources.inputs import input_version, read_input, schema_of
 from wagegrid.sources.store import TableStore
 
 NAMESPACE = "visa"
 CATALOG_NAMESPACE = "wagegrid_visa"
 STATE = "_refresh"
+SOURCES = ("lca_filings", "employer_petitions", "oes_estimates")
 
 # Published view name -> the report it shows (see ``Refresh.view``).
 VIEWS = {view: name for name, view in R.VIEW_NAMES.items()}
@@ -55,11 +57,12 @@ class Refresh:
         self.spark = spark
         self.source_dir = source_dir
         self.store = store
+        self.version = input_version(spark, source_dir, SOURCES)
         state = store.manifest().get(STATE, {})
-        resumable = state and not state.get("done") and state.get("source") == source_dir
+        resumable = state and not state.get("done") and state.get("input") == self.version
         self.run_id = state["run"] if resumable else new_run_id()
         if not resumable:
-            store.commit({STATE: {"run": self.run_id, "source": source_dir, "done": False}})
+            store.commit({STATE: {"run": self.run_id, "input": self.version, "done": False}})
 
     # -- helpers
     def table(self, name: str) -> DataFrame:
@@ -132,7 +135,7 @@ class Refresh:
             df = self.view(name)
             df.createOrReplaceTempView(view)
             counts.append((name, "view", int(df.count())))
-        self.store.commit({STATE: {"run": self.run_id, "source": self.source_dir, "done": True}})
+        self.store.commit({STATE: {"run": self.run_id, "input": self.version, "done": True}})
         return self.spark.createDataFrame(counts, "output string, kind string, row_count bigint")
 
     def view(self, name: str) -> DataFrame:

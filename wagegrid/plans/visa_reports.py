@@ -25,6 +25,11 @@ def _decided(applications: DataFrame) -> DataFrame:
     return applications.where(status.contains(CERTIFIED_LIKE) | (status == DENIED))
 
 
+def _lines(ownership: DataFrame) -> F.Column:
+    """How many Ownership rows each row stands for (see ``warehouse.count_ownership``)."""
+    return F.col("lines") if "lines" in ownership.columns else F.lit(1).cast("bigint")
+
+
 def _day_count() -> F.Column:
     return F.abs(F.datediff(F.col("DECISION_DATE"), F.col("CASE_SUBMITTED")))
 
@@ -123,8 +128,8 @@ def avg_employment(ownership: DataFrame, occupations: DataFrame, employers: Data
     the mean is rebuilt from weighted sums, exactly."""
     own = (ownership.where(F.col("tot_emp") > min_employment)
            .groupBy("occ_code", "occ_title")
-           .agg(F.count(F.lit(1)).alias("n_own"),
-                F.sum(F.col("tot_emp").cast("decimal(38,0)")).alias("emp_sum")))
+           .agg(F.sum(_lines(ownership)).alias("n_own"),
+                F.sum((F.col("tot_emp") * _lines(ownership)).cast("decimal(38,0)")).alias("emp_sum")))
     occ = (occupations.groupBy("soc_code", "employer_name", "employer_city")
            .agg(F.count(F.lit(1)).alias("n_occ")))
     emp = employers.where(F.col("willful_violator") == F.lit(False))
@@ -148,7 +153,7 @@ def below_market_jobs(ownership: DataFrame, occupations: DataFrame,
     so the range condition is evaluated once per distinct wage, not per filing."""
     own = (ownership.where((F.col("tot_emp") > min_employment) & (F.col("grp") != "minor"))
            .groupBy("occ_code", "a_mean", "ownership", "occ_title")
-           .agg(F.count(F.lit(1)).alias("n_own")))
+           .agg(F.sum(_lines(ownership)).alias("n_own")))
     occ = (occupations.where(F.col("prevailing_wage_YR").isNotNull())
            .groupBy("soc_code", "prevailing_wage_YR").agg(F.count(F.lit(1)).alias("n_occ")))
     joined = own.join(occ, (own["occ_code"] == occ["soc_code"])
@@ -181,7 +186,8 @@ def compliant_employers(employers: DataFrame, city: str = "AUSTIN", limit: int =
 def ownership_wage_totals(ownership: DataFrame, occupations: DataFrame, limit: int = 20) -> DataFrame:
     """Owners whose summed survey annual means are below the total of all filed wages."""
     total = occupations.select(F.sum("prevailing_wage_YR")).scalar()
-    sums = ownership.groupBy("ownership").agg(F.sum("a_mean").alias("sum_of_annual_wage_mean"))
+    sums = ownership.groupBy("ownership").agg(
+        F.sum(F.col("a_mean") * _lines(ownership)).alias("sum_of_annual_wage_mean"))
     return (sums.where(F.col("sum_of_annual_wage_mean") < total)
             .orderBy(F.col("sum_of_annual_wage_mean").desc(), F.col("ownership").asc_nulls_last())
             .limit(limit))
@@ -234,12 +240,12 @@ def run_top_wages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_avg_employment(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return _published("avg_employment", avg_employment(w.ownership(), w.occupation(), w.employer()))
+    return _published("avg_employment", avg_employment(w.ownership_counts(), w.occupation(), w.employer()))
 
 
 def run_below_market_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return _published("below_market_jobs", below_market_jobs(w.ownership(), w.occupation()))
+    return _published("below_market_jobs", below_market_jobs(w.ownership_counts(), w.occupation()))
 
 
 def run_above_average_wages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,4 +258,4 @@ def run_compliant_employers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_ownership_wage_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return ownership_wage_totals(w.ownership(), w.occupation())
+    return ownership_wage_totals(w.ownership_counts(), w.occupation())

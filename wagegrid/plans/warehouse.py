@@ -91,10 +91,8 @@ def model_occupation(filings: DataFrame) -> DataFrame:
         "worksite_state", "worksite_postal_code")
 
 
-def model_ownership(survey: DataFrame) -> DataFrame:
-    """Per survey year 2014-2018, every national line joined to every owner line and every
-    sector line with the same occupation code (exact text). Measures come from the national
-    line, so each owner and sector repeats national figures."""
+def _survey_families(survey: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """National, owner and sector lines of the modeled years."""
     lo, hi = MODEL_YEARS
     years = survey.where(F.col("survey_year").between(lo, hi))
     nat = years.where(F.col("file_family") == "national").select(
@@ -103,10 +101,29 @@ def model_ownership(survey: DataFrame) -> DataFrame:
         "a_pct75", "a_pct90")
     own = years.where(F.col("file_family") == "owner").select("survey_year", "occ_code", "ownership")
     sec = years.where(F.col("file_family") == "sector").select("survey_year", "occ_code", "naics_title")
+    return nat, own, sec
+
+
+def model_ownership(survey: DataFrame) -> DataFrame:
+    """Per survey year 2014-2018, every national line joined to every owner line and every
+    sector line with the same occupation code (exact text). Measures come from the national
+    line, so each owner and sector repeats national figures."""
+    nat, own, sec = _survey_families(survey)
     keys = ["survey_year", "occ_code"]
     return nat.join(own, keys).join(sec, keys).select(*OWNERSHIP_COLUMNS)
 
 
+def count_ownership(survey: DataFrame) -> DataFrame:
+    """The modeled Ownership without its sector titles, with the number of its rows in ``lines``.
+    Owner and sector lines are counted before the join, which then never builds their pairs."""
+    nat, own, sec = _survey_families(survey)
+    keys = ["survey_year", "occ_code"]
+    owners = own.groupBy(*keys, "ownership").agg(F.count(F.lit(1)).alias("_owners"))
+    sectors = sec.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sectors"))
+    return nat.join(owners, keys).join(sectors, keys).select(
+        *[c for c in OWNERSHIP_COLUMNS if c != "naics_title"], (F.col("_owners") * F.col("_sectors")).alias("lines"))
+
+
 # ------------------------------------------------------------------------- curated tables
 def _dedup(df: DataFrame, columns, mode: str) -> DataFrame:
     """``singletons`` drops every copy of a repeated row (the curation's rule); ``distinct``
@@ -215,6 +232,9 @@ class Warehouse:
     def ownership(self) -> DataFrame:
         return model_ownership(self.survey())
 
+    def ownership_counts(self) -> DataFrame:
+        return count_ownership(self.survey())
+
     def curated_employer(self) -> DataFrame:
         if self._curated_employer is None:
             checkpoint_root(self.spark)

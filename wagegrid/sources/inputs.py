@@ -7,6 +7,9 @@ Catalyst prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,6 +83,19 @@ def input_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_version(spark: SparkSession, source_dir: str, names: Sequence[str]) -> str:
+    """Digest of the names, sizes and times of the files behind raw tables: it changes when they do."""
+    context = spark.sparkContext
+    files = []
+    for name in names:
+        path = context._jvm.org.apache.hadoop.fs.Path(input_path(source_dir, name))
+        found = path.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
+
+
 def read_input(spark: SparkSession, source_dir: str, name: str,
                with_position: bool = False) -> DataFrame:
     """Read raw table ``name`` from ``source_dir`` with its declared schema.
