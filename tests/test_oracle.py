@@ -80,6 +80,9 @@ def test_certified_job_titles_equals_plain_join(spark, sf001):
                                             w.curated_application(), threshold=10)
     n = assert_same(got, duck_connect(sf001), warehouse_sql.certified_job_titles_sql(10))
     assert n > 0
+    by_name = visa_reports.certified_job_titles(w.single_occupation(), w.single_employer(), w.single_application(),
+                                                threshold=10, by=visa_reports.BY_NAME)
+    assert_same(by_name, duck_connect(sf001), warehouse_sql.certified_job_titles_sql(10))
 
 
 def test_avg_employment_literal_join_option(spark, sf001):

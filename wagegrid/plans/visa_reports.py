@@ -6,6 +6,10 @@ aggregation (Yan and Larson, VLDB 1995): each side is first counted per join key
 the small count tables are joined and the products summed. The result is identical to
 counting the joined rows, while no shuffle ever carries more rows than the inputs, and a key
 holding a large share of the rows collapses to one partial row per task before it moves.
+
+The curated tables tie filings to employers by id. The same reports also take filings and
+employers that are not tied yet, with name and city as their key ``by``: an id stands for one employer
+row, so the counts are equal, and no filing needs to be joined or given ids first.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from wagegrid.plans.warehouse import Warehouse
 
 CERTIFIED_LIKE = "CERTIFIED"
 DENIED = "DENIED"
+BY_ID = ("employer_id",)
+BY_NAME = ("employer_name", "employer_city")
 
 
 def _decided(applications: DataFrame) -> DataFrame:
@@ -34,17 +40,17 @@ def _day_count() -> F.Column:
     return F.abs(F.datediff(F.col("DECISION_DATE"), F.col("CASE_SUBMITTED")))
 
 
-def processing_time(curated_applications: DataFrame, curated_employers: DataFrame) -> DataFrame:
+def processing_time(curated_applications: DataFrame, curated_employers: DataFrame, by: tuple[str, ...] = BY_ID) -> DataFrame:
     """Mean absolute days from submission to decision per case status (certified-like or
     denied), over applications joined to their curated employer.
 
-    Applications are summed per (employer_id, status) before the join, and employers are
-    counted per id, so the join moves one row per employer and status."""
+    Applications are summed per employer key and status before the join, and employers are
+    counted per key, so the join moves one row per employer and status."""
     per_key = (_decided(curated_applications)
-               .groupBy("employer_id", "CASE_STATUS")
+               .groupBy(*by, "CASE_STATUS")
                .agg(F.count(F.lit(1)).alias("n"), F.sum(_day_count()).alias("days")))
-    employers = curated_employers.groupBy("employer_id").agg(F.count(F.lit(1)).alias("m"))
-    joined = per_key.join(employers, "employer_id")
+    employers = curated_employers.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
+    joined = per_key.join(employers, list(by))
     return (joined.groupBy("CASE_STATUS")
             .agg((F.sum(F.col("days") * F.col("m")).cast("double")
                   / F.sum(F.col("n") * F.col("m")).cast("double")).alias("DateDiff_avg")))
@@ -58,20 +64,20 @@ def processing_time_detail(named_applications: DataFrame) -> DataFrame:
 
 def certified_job_titles(curated_occupations: DataFrame, curated_employers: DataFrame,
                          curated_applications: DataFrame,
-                         threshold: int = 1_000_000_000) -> DataFrame:
+                         threshold: int = 1_000_000_000, by: tuple[str, ...] = BY_ID) -> DataFrame:
     """Per job title, the number of (occupation, CERTIFIED application) pairs that share a
     curated employer, kept above ``threshold`` and sorted by count descending.
 
     Computed as sum over employers of (occupations with the title) x (certified
-    applications) x (employer rows with that id); the pairs themselves are never built."""
-    occ = (curated_occupations.groupBy("employer_id", "job_title")
+    applications) x (employer rows with that key); the pairs themselves are never built."""
+    occ = (curated_occupations.groupBy(*by, "job_title")
            .agg(F.count(F.lit(1)).alias("n_occ")))
     apps = (curated_applications.where(F.col("CASE_STATUS") == "CERTIFIED")
-            .groupBy("employer_id").agg(F.count(F.lit(1)).alias("n_app")))
-    emp = curated_employers.groupBy("employer_id").agg(F.count(F.lit(1)).alias("n_emp"))
-    pairs = (apps.join(emp, "employer_id")
-             .select("employer_id", (F.col("n_app") * F.col("n_emp")).alias("w")))
-    joined = occ.join(pairs, "employer_id")
+            .groupBy(*by).agg(F.count(F.lit(1)).alias("n_app")))
+    emp = curated_employers.groupBy(*by).agg(F.count(F.lit(1)).alias("n_emp"))
+    pairs = (apps.join(emp, list(by))
+             .select(*by, (F.col("n_app") * F.col("n_emp")).alias("w")))
+    joined = occ.join(pairs, list(by))
     counted = joined.groupBy("job_title").agg(
         F.sum(F.when(F.col("job_title").isNotNull(), F.col("n_occ") * F.col("w")).otherwise(0))
         .cast("bigint").alias("count"))
@@ -79,14 +85,14 @@ def certified_job_titles(curated_occupations: DataFrame, curated_employers: Data
 
 
 def ownership_demand(curated_ownership: DataFrame, curated_occupations: DataFrame,
-                     curated_employers: DataFrame) -> DataFrame:
+                     curated_employers: DataFrame, by: tuple[str, ...] = BY_ID) -> DataFrame:
     """Per ownership, the number of (ownership, occupation, H-1B dependent employer) joined
     rows, matching cleaned occupation codes to survey codes. Eager aggregation as above."""
     dependent = (curated_employers.where(F.col("h_1b_dependent"))
-                 .groupBy("employer_id").agg(F.count(F.lit(1)).alias("n_emp")))
+                 .groupBy(*by).agg(F.count(F.lit(1)).alias("n_emp")))
     occ = (curated_occupations.where(F.col("soc_code").isNotNull())
-           .groupBy("employer_id", "soc_code").agg(F.count(F.lit(1)).alias("n_occ")))
-    per_code = (occ.join(dependent, "employer_id")
+           .groupBy(*by, "soc_code").agg(F.count(F.lit(1)).alias("n_occ")))
+    per_code = (occ.join(dependent, list(by))
                 .groupBy("soc_code")
                 .agg(F.sum(F.col("n_occ") * F.col("n_emp")).alias("n_jobs")))
     owners = (curated_ownership.groupBy("occ_code", "ownership")
@@ -98,21 +104,21 @@ def ownership_demand(curated_ownership: DataFrame, curated_occupations: DataFram
 
 
 def top_wages(curated_employers: DataFrame, curated_occupations: DataFrame,
-              limit: int = 20) -> DataFrame:
+              limit: int = 20, by: tuple[str, ...] = BY_ID) -> DataFrame:
     """The highest filed wages at H-1B dependent curated employers (NULL wages last).
 
     Only an employer's own ``limit`` best occupation rows can reach the overall top, so
-    occupations are first cut to that many per employer id (a rank filter that Spark applies
+    occupations are first cut to that many per employer key (a rank filter that Spark applies
     per task before the shuffle); the join then sees at most ``limit`` rows per employer,
     however many filings one employer holds."""
     order = [F.col("prevailing_wage_YR").desc_nulls_last(), F.col("soc_title").asc_nulls_first()]
-    per_employer = Window.partitionBy("employer_id").orderBy(*order)
-    best = (curated_occupations.select("employer_id", "soc_title", "prevailing_wage_YR")
+    per_employer = Window.partitionBy(*by).orderBy(*order)
+    best = (curated_occupations.select(*by, "soc_title", "prevailing_wage_YR")
             .withColumn("_rank", F.row_number().over(per_employer))
             .where(F.col("_rank") <= limit).drop("_rank"))
     joined = (curated_employers.where(F.col("h_1b_dependent"))
-              .select("employer_id", "employer_name")
-              .join(best, "employer_id"))
+              .select(*dict.fromkeys([*by, "employer_name"]))
+              .join(best, list(by)))
     return (joined.select("employer_name", "soc_title", "prevailing_wage_YR")
             .orderBy(F.col("prevailing_wage_YR").desc_nulls_last(), "employer_name", "soc_title")
             .limit(limit))
@@ -212,7 +218,7 @@ def _published(name: str, df: DataFrame) -> DataFrame:
 
 def run_processing_time(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return _published("processing_time", processing_time(w.curated_application(), w.curated_employer()))
+    return _published("processing_time", processing_time(w.single_application(), w.single_employer(), BY_NAME))
 
 
 def run_processing_time_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,20 +228,20 @@ def run_processing_time_detail(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_certified_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return certified_job_titles(w.curated_occupation(), w.curated_employer(), w.curated_application())
+    return certified_job_titles(w.single_occupation(), w.single_employer(), w.single_application(), by=BY_NAME)
 
 
 def run_ownership_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return _published("ownership_demand",
-                      ownership_demand(w.curated_ownership(), w.curated_occupation(), w.curated_employer()))
+                      ownership_demand(w.curated_ownership(), w.single_occupation(), w.single_employer(), BY_NAME))
 
 
 def run_top_wages(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    employers, occupations = w.curated_employer(), w.curated_occupation()
-    top_wages(employers, occupations, limit=100).createOrReplaceTempView(VIEW_NAMES["top_wages"])
-    return top_wages(employers, occupations)
+    employers, occupations = w.single_employer(), w.single_occupation()
+    top_wages(employers, occupations, 100, BY_NAME).createOrReplaceTempView(VIEW_NAMES["top_wages"])
+    return top_wages(employers, occupations, by=BY_NAME)
 
 
 def run_avg_employment(spark: SparkSession, source_dir: str) -> DataFrame:

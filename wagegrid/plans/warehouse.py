@@ -235,6 +235,17 @@ class Warehouse:
     def ownership_counts(self) -> DataFrame:
         return count_ownership(self.survey())
 
+    # Rows without an exact copy, with employers under their name and city.
+    def single_employer(self) -> DataFrame:
+        return keep_singletons(self.employer(), EMPLOYER_COLUMNS)
+
+    def single_application(self) -> DataFrame:
+        return keep_singletons(self.application(), APPLICATION_COLUMNS).withColumnRenamed("DECESION_DATE", "DECISION_DATE")
+
+    def single_occupation(self) -> DataFrame:
+        singles = keep_singletons(plausible_occupations(self.occupation()), OCCUPATION_COLUMNS)
+        return singles.withColumn("soc_code", clean_soc_code("soc_code"))
+
     def curated_employer(self) -> DataFrame:
         if self._curated_employer is None:
             checkpoint_root(self.spark)
