@@ -1,6 +1,7 @@
 """Corpus jobs against plain computations over small rows, odd ones included. All texts are made up."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -221,6 +222,16 @@ def test_similar_vectors_match_all_pairs(spark, tile):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(200, 207))
 
 
+@pytest.mark.parametrize("tile", [1, 512])
+def test_similar_vectors_follow_chains(spark, tile):
+    """Each vector is like the next one only, and the lowest neighbours of all leave out the link in the middle."""
+    rows = [(i, [math.cos(math.radians(x)), math.sin(math.radians(x))], 0) for i, x in ((1, 0), (3, 15), (5, 30), (2, 45))]
+    got = rows_by_id(similar_vectors.similar_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), tile=tile))
+    assert {i: (r.n_links, r.component_id, r.kept) for i, r in got.items()} == {
+        1: (1, 1, True), 3: (2, 1, False), 5: (2, 1, False), 2: (1, 1, False)}
+
+
 def test_jobs_take_odd_and_empty_tables(odd_docs, tmp_path):
     spark = odd_docs.sparkSession
     model = tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

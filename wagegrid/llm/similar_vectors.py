@@ -71,8 +71,21 @@ def alike(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: float) -
     return i[exact], j[exact]
 
 
+def lowest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` items, the lowest one reachable over the links between ``i`` and ``j``, given in both directions."""
+    to = np.arange(n)
+    while True:
+        new = to.copy()
+        np.minimum.at(new, i, to[j])
+        np.minimum.at(new, to[i], to[j])
+        new = new[new]
+        if (new == to).all():
+            return to
+        to = new
+
+
 def _tile_links(batches: Iterator[pa.RecordBatch], axes: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
-    """For each vector with links in a pair of tiles: their number, and the first vector it is linked with."""
+    """For each vector with links in a pair of tiles: their number, and the first vector reachable over links in the pair."""
     for pair in groups(batches, ["label", "size", "cell", "part", "other_cell", "other_part"]):
         ids = pair.column("vec_id").to_numpy()
         rows, first = _matrix(pair.column("vector"), len(axes)), pair.column("is_first").to_numpy()
@@ -88,10 +101,10 @@ def _tile_links(batches: Iterator[pa.RecordBatch], axes: np.ndarray, least: floa
         else:
             i, j = np.concatenate([i, j]), np.concatenate([j, i])
         if len(i):
-            items, place, n = np.unique(i, return_inverse=True, return_counts=True)
-            low = np.full(len(items), np.iinfo(np.int64).max)
-            np.minimum.at(low, place, ids[j])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[items]), pa.array(low), pa.array(n)], ["a", "b", "n"])
+            items, place = np.unique(ids, return_inverse=True)
+            n = np.bincount(place[i], minlength=len(items))
+            low, linked = items[lowest_linked(len(items), place[i], place[j])], n > 0
+            yield pa.RecordBatch.from_arrays([pa.array(items[linked]), pa.array(low[linked]), pa.array(n[linked])], ["a", "b", "n"])
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.93, tile: int = TILE) -> DataFrame:
