@@ -202,6 +202,17 @@ def test_likelihood_prefers_words_that_fit(spark):
     assert got[3].log_likelihood == 0 and got[3].per_word is None
 
 
+def test_likelihood_counts_every_word_of_the_corpus(spark):
+    """Far more words than the network has tokens; the rarer ones differ by how often the corpus has them."""
+    common = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(common)) for i in range(30)] + [(30 + i, "some lantern here" + " some pattern here" * (i < 5)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    test = spark.createDataFrame([(i, f"w1 w2 {w} w4 w5") for i, w in enumerate(["lantern", "pattern", "qxzvern"])], "doc_id long, text string")
+    got = rows_by_id(likelihood.score_likelihood(test, likelihood.train_network(docs)))
+    assert got[0].log_likelihood - got[1].log_likelihood == pytest.approx(math.log(20 / 5))
+    assert got[1].log_likelihood - got[2].log_likelihood == pytest.approx(math.log(5))
+
+
 @pytest.mark.parametrize("tile", [5, 512])
 def test_similar_vectors_match_all_pairs(spark, tile):
     rng = np.random.default_rng(0)

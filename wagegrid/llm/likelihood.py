@@ -2,8 +2,10 @@
 
 A word is masked and predicted from the words on both sides; the sum of the log-probabilities of all words,
 each masked in turn, scores a document. The commonest words of the corpus are tokens of their own. All
-others share a few tokens by hash, and one of them has the probability of its token divided by
-the number of distinct words in it, so the scores are of whole texts and of one kind.
+others share tokens by their endings, which tell much of a word's part in a sentence. The probability of such
+a word is that of its token, given both sides, times the word's share of the token's occurrences in the corpus. So
+every word of the corpus counts by itself, however many there are: their counts stay a table in Spark, which
+the words of the documents are joined with.
 
 Word counts cover all documents, and so does training: each task follows the gradient over a share of
 its own words, starting from the same weights, and the tasks' weights are averaged by the number of words
@@ -17,10 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagegrid.llm.words import mix, slices, words_of
+from wagegrid.llm.scratch import Scratch
+from wagegrid.llm.words import Words, mix, slices, words_of
 
 TOKENS, SHARED = 256, 32  # all tokens, and those that rarer words share
 SIDE = 2  # words looked at on each side
@@ -31,7 +35,8 @@ ROUNDS = 2  # passes, each from the average of the one before
 
 class Network(NamedTuple):
     """``words`` are the sorted codes of words with tokens of their own and ``tokens`` their tokens; ``spread`` is
-    the log of the number of words in each token. A text's border is one more token, which is only looked at."""
+    the log of the occurrences in each shared token, with one more for all unseen words, and 0 for the others. A
+    text's border is one more token, which is only looked at."""
 
     words: np.ndarray
     tokens: np.ndarray
@@ -41,12 +46,29 @@ class Network(NamedTuple):
     outputs: np.ndarray
     bias: np.ndarray
 
-    def token_of(self, codes: np.ndarray) -> np.ndarray:
-        shared = (codes % np.uint64(SHARED)).astype(np.int64)
+    def tokens_of(self, words: Words) -> np.ndarray:
+        shared = _endings(words)
         if not len(self.words):
             return shared
-        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[at] == codes, self.tokens[at], shared)
+        at = np.minimum(np.searchsorted(self.words, words.code), len(self.words) - 1)
+        return np.where(self.words[at] == words.code, self.tokens[at], shared)
+
+
+class Model(NamedTuple):
+    """The network, and how often each word (code, n) occurs that was seen more than once."""
+
+    net: Network
+    counts: DataFrame
+
+
+def _endings(words: Words) -> np.ndarray:
+    """The shared token of each word, by its last two bytes with A-Z lowered."""
+    if not len(words.code):
+        return np.zeros(0, np.int64)
+    last = words.buffer[words.end - 1].astype(np.uint64)
+    other = np.where(words.end - words.start > 1, words.buffer[np.maximum(words.end - 2, 0)], 0).astype(np.uint64)
+    last, other = (np.where((b >= 65) & (b <= 90), b + np.uint64(32), b) for b in (last, other))
+    return (mix(other * np.uint64(256) + last) % np.uint64(SHARED)).astype(np.int64)
 
 
 def _around(tokens: np.ndarray, first: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -91,39 +113,37 @@ def _train(net: Network, around: np.ndarray, target: np.ndarray, squares: list[n
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(code, n): how often each distinct word occurs in all texts."""
+    """(code, token, n): the shared token of each distinct word, and how often it occurs in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in slices(batch.column("text"), 16 << 20):
-                codes, n = np.unique(words_of(part, lower=True).code, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+                words = words_of(part, lower=True)
+                codes, at, n = np.unique(words.code, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(_endings(words)[at]), pa.array(n)],
+                                                 ["code", "token", "n"])
 
-    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return (docs.select("text").mapInArrow(count, "code long, token long, n long")
+            .groupBy("code").agg(F.min("token").alias("token"), F.sum("n").alias("n")))
 
 
-def train_network(docs: DataFrame, rounds: int = ROUNDS, share: int = TRAINED, rate: float = 0.1) -> Network:
+def train_network(docs: DataFrame, rounds: int = ROUNDS, share: int = TRAINED, rate: float = 0.1) -> Model:
     """Trains on one word in ``share`` of all texts of ``docs``, chosen by place, in ``rounds`` passes."""
-    counts = count_words(docs).persist()
+    counts = Scratch(docs.sparkSession).keep(count_words(docs))
     own = counts.orderBy(F.desc("n"), "code").limit(TOKENS - SHARED).toArrow()
     codes, often = own.column("code").to_numpy().view(np.uint64), own.column("n").to_numpy()
-    # Unsigned remainder of the signed code, as in ``token_of``.
-    rare = (counts.groupBy(F.col("code").bitwiseAND(SHARED - 1).alias("token"))
-            .agg(F.count("*").alias("words"), F.sum("n").alias("n")).toArrow())
-    counts.unpersist()
-    seen, words = np.ones(TOKENS), np.ones(TOKENS)
-    seen[rare.column("token").to_numpy()] += rare.column("n").to_numpy()
-    words[rare.column("token").to_numpy()] += rare.column("words").to_numpy()
-    np.subtract.at(seen, (codes % np.uint64(SHARED)).astype(int), often)
-    np.subtract.at(words, (codes % np.uint64(SHARED)).astype(int), 1)
-    tokens = np.arange(SHARED, SHARED + len(codes))
+    shared = counts.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    seen, tokens = np.ones(TOKENS), np.arange(SHARED, SHARED + len(codes))
+    seen[shared.column("token").to_numpy()] += shared.column("n").to_numpy()
+    np.subtract.at(seen, own.column("token").to_numpy(), often)
     seen[tokens] += often
+    spread = np.where(np.arange(TOKENS) < SHARED, np.log(seen), 0)
     order, draw = np.argsort(codes), np.random.default_rng(0)
-    net = Network(codes[order], tokens[order], np.log(np.maximum(words, 1)),
+    net = Network(codes[order], tokens[order], spread,
                   draw.normal(0, 0.3, (TOKENS + 1, WIDTH)).astype(np.float32), np.ones((2 * SIDE, WIDTH), np.float32),
                   draw.normal(0, 0.05, (WIDTH, TOKENS)).astype(np.float32), np.log(seen / seen.sum()).astype(np.float32))
     for turn in range(rounds):
         net = _average(docs, net, share, turn, rate)
-    return net
+    return Model(net, counts.where("n > 1").select("code", "n"))
 
 
 def _average(docs: DataFrame, net: Network, share: int, turn: int, rate: float) -> Network:
@@ -134,7 +154,7 @@ def _average(docs: DataFrame, net: Network, share: int, turn: int, rate: float)
         for batch in batches:
             for _, part in slices(batch.column("text")):
                 words = words_of(part, lower=True)
-                target, first = own.token_of(words.code), words.first - words.first[0]
+                target, first = own.tokens_of(words), words.first - words.first[0]
                 chosen = np.flatnonzero(mix(np.arange(len(target)) + (turn << 32)) % np.uint64(share) == 0)
                 for at in range(0, len(chosen), 256):
                     few = chosen[at:at + 256]
@@ -155,16 +175,29 @@ def _average(docs: DataFrame, net: Network, share: int, turn: int, rate: float)
     return Network(*net[:3], *(part.reshape(v.shape) for part, v in zip(np.split(flat, ends[:-1]), net[3:])))
 
 
-def score_likelihood(docs: DataFrame, net: Network) -> DataFrame:
+def _rare_words(codes: np.ndarray, text: np.ndarray, n: int) -> tuple[pa.Array, pa.Array]:
+    """The distinct codes of each of ``n`` texts, and how often each occurs there."""
+    order = np.lexsort((codes, text))
+    codes, text = codes[order], text[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])
+    begin = np.flatnonzero(new)
+    bounds = pa.array(np.searchsorted(text[begin], np.arange(n + 1)).astype(np.int32))
+    return (pa.ListArray.from_arrays(bounds, pa.array(codes[begin].view(np.int64))),
+            pa.ListArray.from_arrays(bounds, pa.array(np.diff(begin, append=len(codes)).astype(np.int32))))
+
+
+def score_likelihood(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) of each row of ``docs``: the sum over all words of the log-probability
     given both sides, and its mean. A text without words, or null, has sum 0 and no mean."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind, net = docs.schema["doc_id"].dataType.simpleString(), model.net
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at, part in slices(batch.column("text")):
                 words = words_of(part, lower=True)
-                first, target = words.first - words.first[0], net.token_of(words.code)
+                first, target = words.first - words.first[0], net.tokens_of(words)
                 logs = np.zeros(len(target) + 1)
                 for begin in range(0, len(target), 1024):
                     own = target[begin:begin + 1024]
@@ -172,10 +205,22 @@ def score_likelihood(docs: DataFrame, net: Network) -> DataFrame:
                     share = np.maximum(each[np.arange(len(own)), own] / every, 1e-30)
                     logs[begin + 1:begin + 1 + len(own)] = np.log(share) - net.spread[own]
                 total = np.cumsum(logs)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(np.diff(first)),
-                                                  pa.array(total[first[1:]] - total[first[:-1]])], ["doc_id", "n_words", "log_likelihood"])
-
-    return (docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
+                rare = np.flatnonzero(target < SHARED)
+                codes, times = _rare_words(words.code[rare], np.searchsorted(first, rare, "right") - 1, len(part))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(row, row + len(part))), batch.column("doc_id").slice(at, len(part)), pa.array(np.diff(first)),
+                     pa.array(total[first[1:]] - total[first[:-1]]), codes, times],
+                    ["row", "doc_id", "n_words", "given_token", "codes", "times"])
+                row += len(part)
+
+    scored = Scratch(docs.sparkSession).keep(docs.select("doc_id", "text").mapInArrow(
+        score, f"row long, doc_id {kind}, n_words long, given_token double, codes array<long>, times array<int>"))
+    # A word seen once, or never, has the log-count 0 and needs no line.
+    shares = (scored.select("row", F.explode(F.arrays_zip("codes", "times")).alias("word"))
+              .select("row", F.col("word.codes").alias("code"), F.col("word.times").alias("times"))
+              .join(model.counts, "code").groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("counted")))
+    return (scored.join(shares, "row", "left")
+            .select("doc_id", "n_words", (F.col("given_token") + F.coalesce("counted", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))
 
 
