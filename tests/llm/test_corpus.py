@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,6 +214,15 @@ def test_likelihood_counts_every_word_of_the_corpus(spark):
     assert got[1].log_likelihood - got[2].log_likelihood == pytest.approx(math.log(5))
 
 
+def test_training_masks_every_word_once():
+    column = pa.array(texts())
+    words = likelihood.words_of(column, lower=True)
+    turns = [likelihood.masked(words, turn, 3) for turn in range(3)]
+    assert all(map(len, turns)) and sorted(np.concatenate(turns)) == list(range(len(words.code)))
+    tail = likelihood.words_of(column[5:], lower=True)
+    assert set(likelihood.masked(tail, 1, 3) + words.first[5]) == {x for x in turns[1] if x >= words.first[5]}
+
+
 @pytest.mark.parametrize("tile", [5, 512])
 def test_similar_vectors_match_all_pairs(spark, tile):
     rng = np.random.default_rng(0)

@@ -7,9 +7,9 @@ a word is that of its token, given both sides, times the word's share of the tok
 every word of the corpus counts by itself, however many there are: their counts stay a table in Spark, which
 the words of the documents are joined with.
 
-Word counts cover all documents, and so does training: each task follows the gradient over a share of
-its own words, starting from the same weights, and the tasks' weights are averaged by the number of words
-they saw.
+Word counts cover all words, and so does training, whose passes together mask each word once. In a pass, each
+task follows the gradient over its own words, starting from the same weights, and the tasks' weights are averaged
+by the number of words they saw.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from wagegrid.llm.words import Words, mix, slices, words_of
 TOKENS, SHARED = 256, 32  # all tokens, and those that rarer words share
 SIDE = 2  # words looked at on each side
 WIDTH = 16  # numbers that describe a word or a place
-TRAINED = 8  # one word of so many is masked in training
 ROUNDS = 2  # passes, each from the average of the one before
 
 
@@ -126,8 +125,8 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.min("token").alias("token"), F.sum("n").alias("n")))
 
 
-def train_network(docs: DataFrame, rounds: int = ROUNDS, share: int = TRAINED, rate: float = 0.1) -> Model:
-    """Trains on one word in ``share`` of all texts of ``docs``, chosen by place, in ``rounds`` passes."""
+def train_network(docs: DataFrame, rounds: int = ROUNDS, rate: float = 0.1) -> Model:
+    """Trains on all words of ``docs``, dealt out over ``rounds`` passes."""
     counts = Scratch(docs.sparkSession).keep(count_words(docs))
     own = counts.orderBy(F.desc("n"), "code").limit(TOKENS - SHARED).toArrow()
     codes, often = own.column("code").to_numpy().view(np.uint64), own.column("n").to_numpy()
@@ -142,11 +141,19 @@ def train_network(docs: DataFrame, rounds: int = ROUNDS, share: int = TRAINED, r
                   draw.normal(0, 0.3, (TOKENS + 1, WIDTH)).astype(np.float32), np.ones((2 * SIDE, WIDTH), np.float32),
                   draw.normal(0, 0.05, (WIDTH, TOKENS)).astype(np.float32), np.log(seen / seen.sum()).astype(np.float32))
     for turn in range(rounds):
-        net = _average(docs, net, share, turn, rate)
+        net = _average(docs, net, turn, rounds, rate)
     return Model(net, counts.where("n > 1").select("code", "n"))
 
 
-def _average(docs: DataFrame, net: Network, share: int, turn: int, rate: float) -> Network:
+def masked(words: Words, turn: int, rounds: int) -> np.ndarray:
+    """Positions of the words that pass ``turn`` masks. They depend on the text alone, so each word has its turn once,
+    however the texts are cut into batches."""
+    first = words.first - words.first[0]
+    place = np.arange(len(words.code)) - np.repeat(first[:-1], np.diff(first))
+    return np.flatnonzero(mix(words.code + place.astype(np.uint64)) % np.uint64(rounds) == turn)
+
+
+def _average(docs: DataFrame, net: Network, turn: int, rounds: int, rate: float) -> Network:
     """The weights that the tasks end with, averaged by the words each has seen."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(*net[:3], *(v.copy() for v in net[3:]))
@@ -155,7 +162,7 @@ def _average(docs: DataFrame, net: Network, share: int, turn: int, rate: float)
             for _, part in slices(batch.column("text")):
                 words = words_of(part, lower=True)
                 target, first = own.tokens_of(words), words.first - words.first[0]
-                chosen = np.flatnonzero(mix(np.arange(len(target)) + (turn << 32)) % np.uint64(share) == 0)
+                chosen = masked(words, turn, rounds)
                 for at in range(0, len(chosen), 256):
                     few = chosen[at:at + 256]
                     _train(own, _around(target, first, few), target[few], squares, rate)
