@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wagegrid.llm import vector_codes
+from wagegrid.llm import hard_negatives, vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, error long, cell int"
 
@@ -89,3 +89,53 @@ def test_vector_codes_of_odd_tables(spark):
     assert coded.where(F.col("code") == "0000").count() == 2
     with pytest.raises(Exception, match="too far"):
         vector_codes.compress(spark.createDataFrame([(1, [1e9], 1, None, None, None)], SCHEMA))
+
+
+def plain_negatives(data, anchors, positives=5, negatives=10, least=30, most=90, scale=256):
+    kept = {r[0]: (np.array([math.floor(scale * x) for x in r[1]]), r[2]) for r in data if usable(r) and r[2] is not None}
+    out = set()
+    for a in filter(anchors, kept):
+        vector, label = kept[a]
+        order = sorted((-int(v @ vector), i) for i, (v, _) in kept.items() if i != a)
+        for p, chosen in [(-s, i) for s, i in order if kept[i][1] == label][:positives]:
+            fits = [(-s, i) for s, i in order if kept[i][1] != label and least * p <= 100 * -s <= most * p]
+            out |= {(a, chosen, rank + 1, i, p, s) for rank, (s, i) in enumerate(fits[:negatives])}
+    return out
+
+
+@pytest.mark.parametrize("block, regions, leaf", [(40, 6, 10), (16384, 256, 512), (25, 1, 5)])
+def test_hard_negatives(spark, monkeypatch, block, regions, leaf):
+    data = rows(n=900)
+    monkeypatch.setattr(hard_negatives.Tree.__init__, "__defaults__", (None, 4, leaf))
+    got = hard_negatives.hard_negatives(spark.createDataFrame(data, SCHEMA).repartition(3), F.col("vec_id") % 12 == 0, block=block, regions=regions)
+    want = plain_negatives(data, lambda i: i % 12 == 0)
+    found = got.collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 1000
+
+
+def test_split_tree_leaves_out_far_siblings():
+    """In clustered rows most of the tree lies outside the ring of a search."""
+    rng = np.random.default_rng(1)
+    points = np.floor(256 * (rng.normal(size=(40, 8))[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 8)) * 0.02)).astype(np.int64)
+    space = hard_negatives.Space(float(np.sqrt((points ** 2).sum(1).max())))
+    splits = hard_negatives.spread(points, space, 30)
+    apart = space.between(points, splits)
+    low, high = hard_negatives.ranges(apart, apart.argmin(1))
+    anchors = points[:200]
+    scores = anchors @ points.T
+    fifth = np.sort(scores, 1)[:, -5]
+    goes = hard_negatives.reached(space.of_score(anchors, anchors @ splits.T), np.zeros(200), space.of_score(anchors, fifth), low, high, space.slack)
+    anchor, partner = np.nonzero(scores >= fifth[:, None])
+    assert goes[anchor, apart.argmin(1)[partner]].all() and goes.mean() < 0.7
+
+
+def test_hard_negatives_of_odd_tables(spark):
+    every = F.col("vec_id") % 2 == 0
+    nothing = spark.createDataFrame([], SCHEMA)
+    assert hard_negatives.hard_negatives(nothing, every).count() == 0
+    alone = spark.createDataFrame([(2, [1.0, 0.0], 1, None, None, None), (None, [1.0, 0.0], 1, None, None, None)], SCHEMA)
+    assert hard_negatives.hard_negatives(alone, every).count() == 0
+    data = rows(n=60)
+    once = {tuple(r) for r in hard_negatives.hard_negatives(spark.createDataFrame(data, SCHEMA), every).collect()}
+    twice = hard_negatives.hard_negatives(spark.createDataFrame(data + data, SCHEMA), every).collect()
+    assert {tuple(r) for r in twice} == once and len(twice) == len(once) > 0
