@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -173,10 +172,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingl
                 ends = np.searchsorted(owner[once], np.arange(len(texts) + 1)).astype(np.int32)
                 notes = pa.StructArray.from_arrays([pa.array(code[once].view(np.int64)), pa.array(before[last]), pa.array(after[once])],
                                                    ["code", "before", "after"])
-                some = pa.array(np.diff(ends) > 0)
+                some = pa.array(np.arange(len(texts)), mask=np.diff(ends) == 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(begin, len(texts)), pa.array(count),
-                     pc.if_else(some, texts, pa.scalar(None, texts.type)), pa.ListArray.from_arrays(pa.array(ends), notes)],
+                     texts.take(some), pa.ListArray.from_arrays(pa.array(ends), notes)],
                     ["doc_id", "n_words", "text", "notes"])
 
     noted_schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(
