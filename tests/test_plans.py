@@ -125,7 +125,7 @@ def _union_find_clusters(filings, petitions):
     import re
 
     def key(s):
-        return re.sub(r"\s+", " ", s.upper().strip(" "))
+        return re.sub(r"\s+", " ", s.upper()).strip(" ")
 
     parent = {}
 
@@ -245,3 +245,37 @@ def test_halved_prices_report_rows_changed(spark, odd):
     entry = TableStore.for_source(spark, app_store.NAMESPACE, odd).entry("pricing_plans_halved")
     assert entry["affected_rows"] == raw.where(F.col("price") > 0).count()
     assert out.count() == raw.count()
+
+
+def test_medians_do_not_depend_on_shuffle_reuse(spark):
+    """Wages of one hot and several small groups, each median with and without reuse of shuffles."""
+    from wagegrid.plans.filing_analytics import lower_median
+
+    rows = spark.range(5000).select((F.col("id") % 7 * (F.col("id") % 3 != 0).cast("int")).alias("g"),
+                                    (F.hash("id") % 1000).cast("double").alias("v"))
+    groups = {}
+    for r in rows.collect():
+        groups.setdefault(r["g"], []).append(r["v"])
+    want = {g: sorted(v)[(len(v) - 1) // 2] for g, v in groups.items()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            assert {r["g"]: r["m"] for r in lower_median(rows, ["g"], "v", "m").collect()} == want
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_white_space_around_names_does_not_split_an_employer(spark):
+    from wagegrid.plans.employer_identity import name_key
+    from wagegrid.plans.filing_analytics import title_key
+
+    df = spark.createDataFrame([("\tAcme  Inc",), ("Acme Inc \n",), (" ACME\tinc",)], "n string")
+    assert [tuple(r) for r in df.select(name_key("n"), title_key("n")).distinct().collect()] == [("ACME INC", "ACME INC")]
+
+
+def test_review_changes_of_an_empty_table(spark):
+    from wagegrid.plans.app_store import LOADED_REVIEW_COLUMNS, review_changes
+
+    reviews = spark.createDataFrame([], "app_id string, author string, rating bigint, posted_at string")
+    changed, app_id = review_changes(reviews.select(*LOADED_REVIEW_COLUMNS), reviews)
+    assert app_id is None and changed.count() == 0

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wagegrid.plans import refresh
-from wagegrid.sources.store import ConcurrentPublishError, TableStore
+from wagegrid.sources import catalog
+from wagegrid.sources.store import ConcurrentPublishError, TableStore, entry_folders
 
 
 def test_publish_is_versioned_and_all_or_none(spark):
@@ -83,3 +84,42 @@ def test_refresh_starts_afresh_when_its_input_changed(spark):
     assert refresh.Refresh(spark, source, store).run_id == first
     spark.range(2).write.mode("append").parquet(f"{source}/lca_filings.parquet")
     assert refresh.Refresh(spark, source, store).run_id != first
+
+
+def test_report_views_outlive_the_session_and_replaced_files_go(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="visa-"))
+    refresh.refresh_warehouse(spark, sf001, store)
+    names = [f"{refresh.CATALOG_NAMESPACE}.{view}" for view in refresh.VIEWS]
+    later = spark.newSession()
+    first = {n: later.table(n).count() for n in names}
+    assert first["wagegrid_visa.v_prevailing_wage"] == 100
+    old = {f for e in store.manifest().values() for f in entry_folders(e)}
+    with store.reading() as table:
+        held = table("curate_employer")
+        refresh.refresh_warehouse(spark, sf001, store)
+        assert held.count() == store.entry("curate_employer")["rows"]  # the old version is still whole
+        assert all(os.path.isdir(f) for f in old)
+    assert {n: later.table(n).count() for n in names} == first
+    refresh.refresh_warehouse(spark, sf001, store)
+    assert store.superseded() == [] and not any(os.path.exists(f) for f in old)
+    assert {n: later.table(n).count() for n in names} == first
+
+
+def test_only_folders_of_the_named_run_are_removed(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    a = store.publish({"t": spark.range(3)}, "a")["t"]["path"]
+    b = store.publish({"t": spark.range(4)}, "b")["t"]["path"]
+    store.publish({"t": spark.range(5)}, "c")
+    assert store.retire(["a", "c"]) == ["c"] and os.path.isdir(b) and not os.path.exists(a)
+    assert store.superseded() == [b] and store.table("t").count() == 5
+
+
+def test_tables_grow_by_parts(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    one = store.write_part(spark.range(3), "t", "a")
+    store.commit({"t": one})
+    store.commit({"t": store.write_part(spark.range(3, 7), "t", "b", store.entry("t"))})
+    assert store.entry("t")["rows"] == 7 and store.table("t").count() == 7
+    catalog.publish_views(spark, store, "wagegrid_parts")
+    assert spark.newSession().table("wagegrid_parts.t").count() == 7
+    assert store.retire(["a", "b"]) == ["a", "b"] and store.table("t").count() == 7

@@ -70,8 +70,7 @@ def load_app_store(spark: SparkSession, source_dir: str, store: TableStore) -> D
             merged[name] = changes.upsert_rows(store.table(name).select(*src.columns), src, TABLE_KEYS[name])
         else:
             merged[name] = src
-    store.publish(merged)
-    return store.table("reviews").select(*LOADED_REVIEW_COLUMNS)
+    return store.snapshot(store.publish(merged)["reviews"]).select(*LOADED_REVIEW_COLUMNS)
 
 
 def upsert_reviews(reviews: DataFrame) -> DataFrame:
@@ -189,8 +188,8 @@ def review_changes(loaded: DataFrame, raw_reviews: DataFrame, authors=None, new_
                .orderBy(F.col("n").desc(), "author").limit(2).collect())
         authors = [r["author"] for r in top]
     if app_id is None:
-        app_id = (raw_reviews.groupBy("app_id").agg(F.count(F.lit(1)).alias("n"))
-                  .orderBy(F.col("n").desc(), "app_id").limit(1).collect()[0]["app_id"])
+        most = raw_reviews.groupBy("app_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "app_id").first()
+        app_id = most["app_id"] if most else None
     if new_rows is None:
         new_rows = spark.createDataFrame([(app_id, a, 5, "2019-9-30") for a in authors],
                                          "app_id string, author string, rating bigint, posted_at string")
@@ -344,7 +343,7 @@ def run_halve_plan_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     entry["affected_rows"] = int(obs.get["rows"])
     store.commit({"pricing_plans_halved": entry})
     LOG.info("halve_plan_prices: %d rows changed", entry["affected_rows"])
-    return store.table("pricing_plans_halved")
+    return store.snapshot(entry)
 
 
 def run_review_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,8 +364,8 @@ def run_insert_app_with_children(spark: SparkSession, source_dir: str) -> DataFr
     after, applied = insert_app_with_children(base, categories, default_new_app(categories))
     names = ["apps", "app_categories", "key_benefits", "pricing_plans", "plan_features"]
     if applied:
-        store.publish({f"inserted_{n}": after[n] for n in names})
-        after = {n: store.table(f"inserted_{n}") for n in names}
+        entries = store.publish({f"inserted_{n}": after[n] for n in names})
+        after = {n: store.snapshot(entries[f"inserted_{n}"]) for n in names}
     return change_report(base, after, names, "rows_inserted")
 
 
@@ -376,8 +375,8 @@ def run_delete_app_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     app_id = base["apps"].select(F.min("id")).scalar()
     after = delete_app_cascade(base, app_id)
     names = ["apps", *CHILD_TABLES]
-    store.publish({f"cascaded_{n}": after[n] for n in names})
-    after = {n: store.table(f"cascaded_{n}") for n in names}
+    entries = store.publish({f"cascaded_{n}": after[n] for n in names})
+    after = {n: store.snapshot(entries[f"cascaded_{n}"]) for n in names}
     return change_report(base, after, names, "rows_deleted")
 
 

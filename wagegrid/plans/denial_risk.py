@@ -108,4 +108,4 @@ def run_denial_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     entry["roc_auc"] = auc
     store.commit({"denial_risk_scores": entry})
     LOG.info("denial_risk_scores: ROC area on %s lines = %.4f", SCORE_YEAR, auc)
-    return store.table("denial_risk_scores")
+    return store.snapshot(entry)

@@ -18,7 +18,7 @@ from wagegrid.sources.inputs import read_input
 
 def name_key(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.trim(F.upper(col)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.upper(col), r"\s+", " "))
 
 
 def employer_identity_clusters(filings: DataFrame, petitions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.functions import clean_soc_code, lenient_soc_code, parse_date_text
 from wagegrid.plans.warehouse import filed_wage
+from wagegrid.session import checkpoint_root
 from wagegrid.sources.inputs import read_input
 
 DATE_TEXT_COLUMNS = ("case_submitted", "decision_date", "employment_start_date", "employment_end_date")
@@ -73,10 +74,12 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
     (group, value); the counts are range-partitioned on (group, value), which splits even a
     group holding a third of all rows over many tasks; running counts are taken inside each
     (group, range piece); and each piece is shifted by the total of the group's earlier
-    pieces, a table of at most (groups x partitions) rows."""
+    pieces, a table of at most (groups x partitions) rows. The ranged counts are checkpointed: the
+    piece numbers would differ if Spark dealt them again for the second use."""
+    checkpoint_root(df.sparkSession)
     counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
                .agg(F.count(F.lit(1)).alias("_n")))
-    ranged = counted.repartitionByRange(*keys, value).withColumn("_piece", F.spark_partition_id())
+    ranged = counted.repartitionByRange(*keys, value).withColumn("_piece", F.spark_partition_id()).checkpoint()
     w_local = (Window.partitionBy(*keys, "_piece").orderBy(value)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_run", F.sum("_n").over(w_local))
@@ -176,7 +179,7 @@ def employer_wage_premium(filings: DataFrame, survey: DataFrame) -> DataFrame:
 
 
 def title_key(c: str) -> F.Column:
-    return F.regexp_replace(F.trim(F.upper(F.col(c))), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.upper(F.col(c)), r"\s+", " "))
 
 
 def occupation_title_drift(filings: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ the lineage between steps) and publishes its own output through the snapshot sto
   file has changed since, it starts afresh;
 * a new run over the same inputs yields the same tables and row counts, never doubled.
 
-Finally the six report views are registered as temporary views over the published
-tables, replacing earlier ones.
+Finally the six reports are written and published together in one version, and all outputs get
+durable views in the catalog (``wagegrid_visa.v_prevailing_wage``), which later sessions read and
+which switch to the new version. What the run before wrote is removed then, as far as this process wrote it
+and no reader holds it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SOURCES = ("lca_filings", "employer_petitions", "oes_estimates")
 
 # Published view name -> the report it shows (see ``Refresh.view``).
 VIEWS = {view: name for name, view in R.VIEW_NAMES.items()}
+TABLES = ("stage_filings", "stage_petitions", "stage_wage_survey", "model_employer", "model_application", "model_occupation",
+          "model_ownership", "curate_employer", "curate_application", "curate_occupation", "curate_ownership")
 CURATED_JSON = ("curate_employer", "curate_application", "curate_occupation", "curate_ownership")
 
 
@@ -61,10 +65,14 @@ class Refresh:
         state = store.manifest().get(STATE, {})
         resumable = state and not state.get("done") and state.get("input") == self.version
         self.run_id = state["run"] if resumable else new_run_id()
+        self.replaced = [*state.get("replaced", []), *([] if resumable or not state else [state["run"]])]
         if not resumable:
-            store.commit({STATE: {"run": self.run_id, "input": self.version, "done": False}})
+            self._note(done=False)
 
     # -- helpers
+    def _note(self, done: bool) -> None:
+        self.store.commit({STATE: {"run": self.run_id, "input": self.version, "done": done, "replaced": self.replaced}})
+
     def table(self, name: str) -> DataFrame:
         return self.store.table(name)
 
@@ -116,27 +124,23 @@ class Refresh:
 
     def run(self, until: str | None = None) -> DataFrame | None:
         """Run every unfinished step; with ``until``, stop after that step (returns None).
-        At the end the published tables are registered for SQL under their own names and the
-        six report views are published."""
+        At the end the six reports are published, and all outputs are named for SQL."""
         catalog.create_namespace(self.spark, CATALOG_NAMESPACE)
         for name, build, partition_by in self.steps():
             self.step(name, build, partition_by)
             if name == until:
                 return None
 
-        counts = []
-        catalog.register_tables(self.spark, self.store)
+        if not all(self.finished(view) for view in VIEWS):
+            self.store.publish({view: self.view(name) for view, name in VIEWS.items()}, self.run_id)
         manifest = self.store.manifest()
-        for name in ["stage_filings", "stage_petitions", "stage_wage_survey", "model_employer",
-                     "model_application", "model_occupation", "model_ownership", "curate_employer",
-                     "curate_application", "curate_occupation", "curate_ownership"]:
-            counts.append((name, "table", int(manifest[name]["rows"])))
-        for view, name in VIEWS.items():
-            df = self.view(name)
-            df.createOrReplaceTempView(view)
-            counts.append((name, "view", int(df.count())))
-        self.store.commit({STATE: {"run": self.run_id, "input": self.version, "done": True}})
-        return self.spark.createDataFrame(counts, "output string, kind string, row_count bigint")
+        outputs = [(name, "table", name) for name in TABLES] + [(name, "view", view) for view, name in VIEWS.items()]
+        catalog.register_tables(self.spark, self.store)
+        catalog.publish_views(self.spark, self.store, CATALOG_NAMESPACE, [stored for _, _, stored in outputs])
+        self.replaced = self.store.retire(self.replaced)
+        self._note(done=True)
+        return self.spark.createDataFrame([(name, kind, int(manifest[stored]["rows"])) for name, kind, stored in outputs],
+                                          "output string, kind string, row_count bigint")
 
     def view(self, name: str) -> DataFrame:
         t = self.table
@@ -169,8 +173,8 @@ def run_refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def _publish_stage(spark: SparkSession, source_dir: str, name: str, source: str, stage) -> DataFrame:
     store = warehouse_store(spark, source_dir)
     valid, bad = stage(read_input(spark, source_dir, source))
-    store.publish({name: valid, f"{name}_quarantine": bad}, partition_by={name: staging.STAGE_PARTITIONS[name]})
-    return _ordered(store.table(name), source)
+    entries = store.publish({name: valid, f"{name}_quarantine": bad}, partition_by={name: staging.STAGE_PARTITIONS[name]})
+    return _ordered(store.snapshot(entries[name]), source)
 
 
 def run_stage_filings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,8 +46,7 @@ def repair_codes(occupations: DataFrame, n: int = 200) -> DataFrame:
 def _publish_sample(spark: SparkSession, source_dir: str, frames: dict[str, DataFrame], final: str) -> DataFrame:
     """Write the first stage, derive later stages from the written rows, write them too."""
     store = TableStore.for_source(spark, NAMESPACE, source_dir)
-    store.publish(frames, new_run_id(), json_copies=[final])
-    return store.table(final)
+    return store.snapshot(store.publish(frames, new_run_id(), json_copies=[final])[final])
 
 
 def run_sample_employers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,11 +70,9 @@ def run_sample_occupation(spark: SparkSession, source_dir: str) -> DataFrame:
     stages = sample_occupation_stages(Warehouse(spark, source_dir).occupation())
     # The sample is drawn once and written; later stages read the written sample, so every
     # tap shows the same rows.
-    store.publish({"sample_occupation_singletons": stages["sample_occupation_singletons"]}, run_id)
-    drawn = store.table("sample_occupation_singletons")
-    rest = sample_occupation_stages_from(drawn)
-    store.publish(rest, run_id, json_copies=["sample_occupation"])
-    return store.table("sample_occupation").select(*OCCUPATION_COLUMNS)
+    drawn = store.publish_one(stages["sample_occupation_singletons"], "sample_occupation_singletons", run_id)
+    entries = store.publish(sample_occupation_stages_from(drawn), run_id, json_copies=["sample_occupation"])
+    return store.snapshot(entries["sample_occupation"]).select(*OCCUPATION_COLUMNS)
 
 
 def sample_occupation_stages_from(singles: DataFrame) -> dict[str, DataFrame]:

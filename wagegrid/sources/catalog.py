@@ -26,6 +26,22 @@ def register_tables(spark: SparkSession, store: TableStore, names: Iterable[str]
     return registered
 
 
+def publish_views(spark: SparkSession, store: TableStore, namespace: str, names: Iterable[str] | None = None) -> list[str]:
+    """Give the published tables durable names: one catalog view ``namespace.name`` for each, over its
+    current snapshot. Unlike temporary views they outlive the session: all sessions that share the
+    catalog read them, and publishing again switches them to the new version. Where the catalog
+    itself does not last, a later session calls this again to get the same views from the store."""
+    create_namespace(spark, namespace)
+    manifest = store.manifest()
+    published = []
+    for name in names or [n for n in manifest if not n.startswith("_")]:
+        folders = manifest[name].get("parts") or [manifest[name]["path"]]
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{f}`" for f in folders)
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {rows}")
+        published.append(name)
+    return published
+
+
 def load_tables(spark: SparkSession, source_dir: str, names: Iterable[str], store: TableStore) -> dict[str, dict]:
     """Load a set of related raw tables (declared schemas) and publish them together."""
     return store.publish({n: read_input(spark, source_dir, n) for n in names})
@@ -40,10 +56,6 @@ def create_tables(spark: SparkSession, store: TableStore, ddl: Mapping[str, str]
     return sorted(missing)
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Publish a report under a name, replacing an earlier view of that name."""
-    df.createOrReplaceTempView(name)
-
-
-def drop_view(spark: SparkSession, name: str) -> None:
-    spark.catalog.dropTempView(name)
+def drop_view(spark: SparkSession, namespace: str, name: str) -> None:
+    """Take a durable name away; the table behind it stays published."""
+    spark.sql(f"DROP VIEW IF EXISTS `{namespace}`.`{name}`")

@@ -70,7 +70,7 @@ def stage_petitions(petitions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def stage_wage_survey(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid survey lines with ``o_group`` renamed ``grp``; columns a year's layout lacks
-    are already NULL in the aligned input (see ``sources.csv.read_survey_layouts``)."""
+    are NULL in the input already."""
     valid, bad = split_valid(survey, survey_rules())
     return valid.withColumnRenamed("o_group", "grp"), bad.withColumnRenamed("o_group", "grp")
 

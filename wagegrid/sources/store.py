@@ -12,9 +12,15 @@ that the same plan reads. The store therefore never rewrites data:
   together or not at all, and a stopped job leaves the previous version readable;
 * readers open the snapshot the newest manifest version names.
 
+A table can grow by parts: ``write_part`` adds a folder to those that the table already has, so
+old rows are neither read nor written again.
+
 Row counts are gathered with ``DataFrame.observe`` during the write itself, so publishing
-costs no extra pass. The store assumes one writer per root. Superseded snapshots stay on
-disk until a retention job removes them; the store never deletes data.
+costs no extra pass.
+
+Replaced snapshots go with ``retire``. It deletes only what the same process wrote, and nothing that a
+reader still holds: ``reading`` pins one version with a small lease file for as long as it is read.
+``superseded`` lists what is left over from other processes.
 """
 
 from __future__ import annotations
@@ -24,7 +30,8 @@ import json
 import random
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +39,18 @@ from pyspark.sql import functions as F
 from wagegrid.session import new_run_id, warehouse_root
 
 
+LEASE_HOURS = 48  # a reader that ended without giving its version back stops holding it after this time
+
+# Folders that this process wrote, with the run that wrote them; only these are ever deleted.
+_written: dict[str, str] = {}
+
+
+def entry_folders(entry: Mapping) -> list[str]:
+    """All folders that a manifest entry needs."""
+    folders = entry.get("parts") or [entry["path"]] if "path" in entry else []
+    return folders + [entry[k] for k in ("json_copy",) if k in entry]
+
+
 class ConcurrentPublishError(RuntimeError):
     """Another writer published the same manifest version first."""
 
@@ -140,7 +159,7 @@ class TableStore:
         reader = self.spark.read
         if e.get("partition_by"):
             reader = reader.option("basePath", e["path"])
-        return reader.parquet(e["path"])
+        return reader.parquet(*(e.get("parts") or [e["path"]]))
 
     def write_snapshot(self, df: DataFrame, name: str, run_id: str,
                        partition_by: Sequence[str] = ()) -> dict:
@@ -152,10 +171,18 @@ class TableStore:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        _written[path] = run_id
         writer.parquet(path)
         return {"path": path, "run": run_id, "rows": int(obs.get["rows"]),
                 "partition_by": list(partition_by)}
 
+    def write_part(self, df: DataFrame, name: str, run_id: str, earlier: Mapping | None = None) -> dict:
+        """Write ``df`` as a further part of the table that ``earlier`` describes (a new table without
+        it); returns the entry of the grown table, not published yet."""
+        part = self.write_snapshot(df, name, run_id)
+        parts = (earlier.get("parts") or [earlier["path"]] if earlier else []) + [part["path"]]
+        return {**part, "path": parts[0], "parts": parts, "rows": part["rows"] + (earlier["rows"] if earlier else 0)}
+
     def publish(self, frames: Mapping[str, DataFrame], run_id: str | None = None,
                 partition_by: Mapping[str, Sequence[str]] | None = None,
                 extra: Mapping[str, dict] | None = None,
@@ -183,12 +210,61 @@ class TableStore:
         return self.snapshot(self.publish({name: df}, run_id, {name: partition_by})[name])
 
     def drop(self, *names: str) -> None:
-        """Remove tables from the published set (their snapshot folders are left in place)."""
+        """Remove tables from the published set. Their folders go with ``retire``."""
         self.commit({}, drops=names)
 
+    # ----------------------------------------------------------------- readers and retention
+    def _lease_dir(self) -> str:
+        return f"{self._log_dir()}/readers"
+
+    @contextmanager
+    def reading(self) -> Iterator[Callable[[str], DataFrame]]:
+        """Hold the newest version: gives a function from table name to DataFrame whose tables stay
+        the same, and stay on disk, until the block ends, whatever is published meanwhile."""
+        self._fs.mkdirs(self._path(self._lease_dir()))
+        while True:
+            version = self.versions()[-1]
+            lease = self._path(f"{self._lease_dir()}/{version}-{uuid.uuid4().hex}")
+            self._fs.create(lease, False).close()
+            if self.versions()[-1] == version:  # nothing can have retired it before the lease was seen
+                break
+            self._fs.delete(lease, False)
+        tables = self.manifest(version)
+        try:
+            yield lambda name: self.snapshot(tables[name])
+        finally:
+            self._fs.delete(lease, False)
+
+    def _held(self) -> set[str]:
+        """Folders of the newest version and of all versions that readers hold."""
+        versions = set(self.versions()[-1:])
+        leases = self._path(self._lease_dir())
+        if self._fs.exists(leases):
+            oldest = (time.time() - LEASE_HOURS * 3600) * 1000
+            versions |= {int(s.getPath().getName().split("-")[0]) for s in self._fs.listStatus(leases)
+                         if s.getModificationTime() > oldest}
+        return {f for v in versions for e in self.manifest(v).values() for f in entry_folders(e)}
+
+    def retire(self, runs: Collection[str]) -> list[str]:
+        """Delete the folders that these runs wrote in this process and that neither the newest version
+        nor a reader needs. Returns the runs that still have folders, for a later call."""
+        held = self._held()
+        own = [p for p, run in _written.items() if run in runs and p.startswith(f"{self.root}/")]
+        for path in own:
+            if path not in held:
+                self._fs.delete(self._path(path), True)
+                del _written[path]
+        return sorted({_written[p] for p in own if p in _written})
+
+    def superseded(self) -> list[str]:
+        """Folders that earlier versions name and nothing needs any more, for an operator to remove."""
+        named = {f for v in self.versions() for e in self.manifest(v).values() for f in entry_folders(e)}
+        return sorted(p for p in named - self._held() if self._fs.exists(self._path(p)))
+
     def write_run_copy(self, df: DataFrame, name: str, run_id: str) -> str:
         """Also write rows as JSON lines into ``<root>/runs/<name>/<run_id>_<attempt>`` (a run
         folder named by start time), for hand inspection or downstream text loaders."""
         path = f"{self.root}/runs/{name}/{run_id}_{uuid.uuid4().hex[:8]}"
+        _written[path] = run_id
         df.write.mode("errorifexists").json(path)
         return path
