@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagegrid.functions.keys import content_key
+
 
 def keep_singletons(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``df`` (projected to ``columns``, default all) that occur exactly once."""
@@ -30,6 +32,13 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.select(*cols).distinct()
 
 
+def distinct_lines(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of each line, lines equal in every column of ``df`` (NULL equal to NULL) counted once.
+    Lines are told apart by 128 bits of content hash, so the shuffle carries only ``columns`` and two numbers."""
+    keys = [content_key(*df.columns).alias("_hash"), F.xxhash64(F.lit("row"), *df.columns).alias("_second")]
+    return df.select(*columns, *keys).distinct().drop("_hash", "_second")
+
+
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, pick) -> DataFrame:
     keys = list(keys)
     order_col = F.col(order) if isinstance(order, str) else order

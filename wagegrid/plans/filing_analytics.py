@@ -66,9 +66,9 @@ def top_employers_by_year(filings: DataFrame, k: int = 10) -> DataFrame:
             .select("disclosure_year", "rank", "employer_name", "lines"))
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def lower_median(df: DataFrame, keys: list[str], value: str, out: str, lines: str | None = None) -> DataFrame:
     """Exact lower median per group: the smallest value with at least half of the group's
-    non-NULL values at or below it.
+    non-NULL values at or below it. A row counts ``lines`` times where that column is given.
 
     Fully distributed, so no group ever sits in one task: values are counted per
     (group, value); the counts are range-partitioned on (group, value), which splits even a
@@ -78,7 +78,7 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
     piece numbers would differ if Spark dealt them again for the second use."""
     checkpoint_root(df.sparkSession)
     counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-               .agg(F.count(F.lit(1)).alias("_n")))
+               .agg((F.sum(lines) if lines else F.count(F.lit(1))).alias("_n")))
     ranged = counted.repartitionByRange(*keys, value).withColumn("_piece", F.spark_partition_id()).checkpoint()
     w_local = (Window.partitionBy(*keys, "_piece").orderBy(value)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
