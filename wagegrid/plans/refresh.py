@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wagegrid.operators.joins import skew_join
+from wagegrid.operators.schema import conform
 from wagegrid.plans import visa_reports as R
 from wagegrid.plans import warehouse as W
 from wagegrid.session import new_run_id
@@ -83,7 +84,7 @@ class Refresh:
              partition_by: dict | None = None) -> None:
         if self.finished(name):
             return
-        frames = build()
+        frames = {n: conform(df, W.CURATED_DDL[n]) if n in W.CURATED_DDL else df for n, df in build().items()}
         self.store.publish(frames, self.run_id, partition_by or {},
                            json_copies=[n for n in frames if n in CURATED_JSON])
 
@@ -126,6 +127,9 @@ class Refresh:
         """Run every unfinished step; with ``until``, stop after that step (returns None).
         At the end the six reports are published, and all outputs are named for SQL."""
         catalog.create_namespace(self.spark, CATALOG_NAMESPACE)
+        created = new_run_id()
+        if catalog.create_tables(self.spark, self.store, W.CURATED_DDL, created):  # readers find typed, empty tables until the first run is done
+            self.replaced.append(created)
         for name, build, partition_by in self.steps():
             self.step(name, build, partition_by)
             if name == until:
@@ -165,6 +169,18 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, store: TableStore |
     return Refresh(spark, source_dir, store or warehouse_store(spark, source_dir)).run()
 
 
+def current_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
+    """The store of the published warehouse, refreshed first unless a finished refresh of the same input files
+    still stands in it."""
+    store = warehouse_store(spark, source_dir)
+    manifest = store.manifest()
+    state = manifest.get(STATE, {})
+    whole = all(manifest.get(name, {}).get("run") == state.get("run") for name in (*TABLES, *VIEWS))
+    if not (state.get("done") and whole and state["input"] == input_version(spark, source_dir, SOURCES)):
+        refresh_warehouse(spark, source_dir, store)
+    return store
+
+
 # ------------------------------------------------------------------------- runners
 def run_refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_warehouse(spark, source_dir)

@@ -45,6 +45,20 @@ CURATED_APPLICATION_COLUMNS = [
 ]
 CURATED_OCCUPATION_COLUMNS = ["job_id", "job_title", "employer_id", "soc_code", *OCCUPATION_TAIL]
 
+# Declared types of the curated tables, in column order.
+CURATED_DDL = {
+    "curate_employer": "employer_id bigint, employer_name string, employer_address string, employer_city string, employer_state string, "
+                       "employer_postal_code string, employer_country string, employer_province string, h_1b_dependent boolean, willful_violator boolean",
+    "curate_application": "case_id bigint, employer_id bigint, CASE_NUMBER string, CASE_STATUS string, CASE_SUBMITTED date, DECISION_DATE date, "
+                          "VISA_CLASS string",
+    "curate_occupation": "job_id bigint, job_title string, employer_id bigint, soc_code string, soc_title string, prevailing_wage_YR double, "
+                         "pw_wage_level string, pw_wage_source string, pw_wage_source_year bigint, pw_wage_source_other string, worksite_city string, "
+                         "worksite_country string, worksite_state string, worksite_postal_code string",
+    "curate_ownership": "ownership_id bigint, occ_code string, occ_title string, ownership string, naics_title string, grp string, tot_emp bigint, "
+                        "emp_prse double, h_mean double, a_mean bigint, mean_prse double, a_pct10 bigint, a_pct25 bigint, a_median bigint, "
+                        "a_pct75 bigint, a_pct90 bigint",
+}
+
 # The plausibility filter of the Occupation curation.
 MIN_PLAUSIBLE_WAGE = 5000
 PLAUSIBLE_CODE_LENGTHS = (6, 7, 9, 10)

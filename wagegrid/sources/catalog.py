@@ -47,12 +47,12 @@ def load_tables(spark: SparkSession, source_dir: str, names: Iterable[str], stor
     return store.publish({n: read_input(spark, source_dir, n) for n in names})
 
 
-def create_tables(spark: SparkSession, store: TableStore, ddl: Mapping[str, str]) -> list[str]:
+def create_tables(spark: SparkSession, store: TableStore, ddl: Mapping[str, str], run_id: str | None = None) -> list[str]:
     """Create empty typed tables for names not yet published (existing ones are kept)."""
     current = store.manifest()
     missing = {n: spark.createDataFrame([], StructType.fromDDL(d)) for n, d in ddl.items() if n not in current}
     if missing:
-        store.publish(missing)
+        store.publish(missing, run_id)
     return sorted(missing)
 
 
