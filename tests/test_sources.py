@@ -6,8 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wagegrid.sources import catalog, layout
-from wagegrid.sources.csv import KEEP_SPACES, YearLayout, read_header_csv, read_jagged_csv, read_yearly_layouts
-from wagegrid.sources.inputs import PETITIONS_DDL
+from wagegrid.sources.csv import column_profile, read_records
 from wagegrid.sources.store import TableStore
 
 
@@ -19,50 +18,18 @@ def _write(text: str) -> str:
     return path
 
 
-def test_jagged_csv_keeps_short_lines_and_reports_bad_values(spark):
-    # Made-up petition lines: a short line, a NULL marker, a thousands separator,
-    # a corrupt number and a line with one field too many.
-    path = _write(
-        "fiscal_year,employer,ia,id,ca,cd,naics,tax,state,city,zip\n"
-        '2019,"ACME ""WEST"" INC",1,0,2,0,54,1234,TX,AUSTIN,78701\n'
-        "2019,SHORT LINE LLC,3,1\n"
-        "2019,MARKER CO,*,0,0,0,54,,CA,LA,90001\n"
-        '2019,BIG CO,"45,760",0,0,0,54,,CA,LA,90001\n'
-        "2019,BAD CO,704m680,0,0,0,54,,CA,LA,90001\n"
-        "2019,LONG CO,1,0,0,0,54,,CA,LA,90001,EXTRA\n")
-    rows, rejects = read_jagged_csv(spark, path, PETITIONS_DDL, null_markers=["*", "~"], thousands_separator=",")
-    got = {r["employer"]: r for r in rows.collect()}
-    assert set(got) == {'ACME "WEST" INC', "SHORT LINE LLC", "MARKER CO", "BIG CO"}
-    assert got["SHORT LINE LLC"]["naics"] is None and got["SHORT LINE LLC"]["initial_denials"] == 1
-    assert got["MARKER CO"]["initial_approval"] is None
-    assert got["BIG CO"]["initial_approval"] == 45760
-    assert sorted(r["reason"] for r in rejects.collect()) == ["bad initial_approval", "too many fields"]
-
-
-def test_yearly_layouts_align_by_name(spark):
-    # Made-up survey files: 2018 calls the group column "group"; 2019 calls it "o_group",
-    # adds own_code and drops ownership.
-    p18 = _write("ownership,occ_code,occ_title,group,tot_emp\nPrivate,15-1121,Analysts,detailed,100\n")
-    p19 = _write("own_code,occ_code,occ_title,o_group,tot_emp\n5,15-1121,Analysts,detailed,120\n")
-    common = "ownership string, own_code bigint, occ_code string, occ_title string, grp string, tot_emp bigint"
-    rows, rejects = read_yearly_layouts(spark, {
-        2018: YearLayout(p18, "ownership string, occ_code string, occ_title string, group string, tot_emp bigint",
-                         {"group": "grp"}),
-        2019: YearLayout(p19, "own_code bigint, occ_code string, occ_title string, o_group string, tot_emp bigint",
-                         {"o_group": "grp"})}, common, year_column="survey_year")
-    got = sorted(tuple(r) for r in rows.collect())
-    assert got == [(2018, "Private", None, "15-1121", "Analysts", "detailed", 100),
-                   (2019, None, 5, "15-1121", "Analysts", "detailed", 120)]
-    assert rejects.count() == 0
-
-
-def test_csv_round_trip_of_a_given_table(spark, sf001):
-    apps = spark.read.parquet(f"{sf001}/apps.parquet")
-    folder = tempfile.mkdtemp(prefix="csv-out-")
-    apps.write.mode("overwrite").option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(folder)
-    back = read_header_csv(spark, folder)
-    assert back.count() == apps.count()
-    assert back.select("id", "title").exceptAll(apps.select("id", "title")).isEmpty()
+def test_csv_records_over_several_lines(spark):
+    # Made-up exports: columns in another order, texts over lines, doubled quotes, two damaged records each.
+    one = _write('id,name,price,on,note\n1," a ""b""\n,c ",2,true,\n2,x,-3.5,FALSE,""\n9,x,1,true,,extra\n8,"cut off, inside\nquotes')
+    two = _write('note,on,price,name,id\n,,,,007\n,true,1.,"only, one",-4\n,true,1,x,5,y,z\n,true,1,x,"6')
+    good, bad = read_records(spark, [one, two])
+    assert sorted(tuple(r) for r in good.collect()) == [("-4", "only, one", "1.", "true", None), ("007", None, None, None, None),
+                                                        ("1", ' a "b"\n,c ', "2", "true", None), ("2", "x", "-3.5", "FALSE", None)]
+    assert sorted(r["reason"][:7] for r in bad.collect()) == ["cut off"] * 2 + ["number "] * 2
+    assert {tuple(r) for r in column_profile(good).collect()} == {
+        ("id", "bigint", 4, 3), ("name", "string", 3, 10), ("price", "double", 3, 4), ("on", "boolean", 3, 5), ("note", "string", 0, 0)}
+    wide = spark.createDataFrame([("9" * 19, "1", "x"), ("1", "1e5", "true")], "a string, b string, c string")
+    assert [r["type"] for r in column_profile(wide).collect()] == ["double", "string", "string"]
 
 
 def test_bucketed_tables_join_without_shuffle(spark, sf001):

@@ -1,95 +1,73 @@
-"""CSV loads of the raw yearly files.
+"""Header CSV files whose quoted texts run over several lines, loaded with types inferred from the data.
 
-* ``read_jagged_csv`` -- a positional load under a declared schema that skips the header
-  and keeps short lines (missing trailing fields become NULL), reporting bad values instead
-  of failing: every field is read as text plus one spare trailing column, then converted with
-  ``try_cast``. A non-NULL text that fails its conversion, or a filled spare column (a line
-  that is too long), marks the line as a reject. Doubled quotes inside fields are honored.
-* ``read_yearly_layouts`` -- one family of yearly files whose layout drifts (renamed or
-  missing columns, a column that changes type): each year is read with its own schema,
-  renamed to the common names, tagged with its year and aligned by name.
-* ``read_header_csv`` -- a header CSV with inferred types, for small hand-made extracts.
+Files of one table may order their columns differently: each folder or file is bound by its own header and
+aligned by name. Everything is read as text first, and damaged records are set aside with a reason. The type of a
+column then comes from all its values in all files, not from a sample: the first of bigint, double, boolean and
+string that every value fits.
 
-Only ``multiLine`` files are read unsplit; everything else splits into many tasks.
+A record ends outside quotes only, so one file is read by one task; exports should consist of many files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-SPARE = "_spare"
-# Leading and trailing spaces are data here (names differ by a trailing space), so they are
-# kept when reading and writing.
-KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
-def _text_schema(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields]
-                      + [StructField(SPARE, StringType(), True)])
-
-
-def read_jagged_csv(spark: SparkSession, path: str | Sequence[str], ddl: str,
-                    null_markers: Sequence[str] = (), thousands_separator: str | None = None,
-                    multiline: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected lines with a ``reason``) of a header CSV bound by position.
-
-    ``null_markers`` (e.g. ``*``, ``~``) read as NULL; ``thousands_separator`` is removed
-    from numeric fields before conversion (``45,760`` -> 45760)."""
-    schema = StructType.fromDDL(ddl)
-    raw = (spark.read.schema(_text_schema(schema)).option("header", True).option("escape", '"')
-           .option("mode", "PERMISSIVE").option("multiLine", multiline)
-           .options(**KEEP_SPACES).csv(path))
-    numeric = {"int", "bigint", "double", "float", "smallint", "tinyint"}
-    converted, failures = [], []
-    for f in schema.fields:
-        text = F.col(f.name)
-        if null_markers:
-            text = F.when(F.trim(text).isin(*null_markers), F.lit(None)).otherwise(text)
-        if thousands_separator and f.dataType.simpleString() in numeric:
-            text = F.replace(text, F.lit(thousands_separator), F.lit(""))
-        value = text if isinstance(f.dataType, StringType) else F.trim(text).try_cast(f.dataType)
-        converted.append(value.alias(f.name))
-        failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"bad {f.name}")))
-    reason = F.coalesce(F.when(F.col(SPARE).isNotNull(), F.lit("too many fields")), *failures)
-    checked = raw.select(*converted, reason.alias("reason"), F.col("_metadata.file_path").alias("file"))
-    rows = checked.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields])
-    rejects = checked.where(F.col("reason").isNotNull())
-    return rows, rejects
-
-
-@dataclass
-class YearLayout:
-    """How to read one year's file: its path, its column list (DDL, in file order), and
-    renames from its names to the family's common names."""
-    path: str
-    ddl: str
-    renames: Mapping[str, str] = field(default_factory=dict)
-
-
-def read_yearly_layouts(spark: SparkSession, layouts: Mapping[int, YearLayout], common_ddl: str,
-                        year_column: str = "year", **csv_options) -> tuple[DataFrame, DataFrame]:
-    """(rows of every year under the common schema, rejects) for a family of yearly files.
-    Columns a year lacks are NULL; columns are cast to the common types after renaming."""
-    common = StructType.fromDDL(common_ddl)
-    rows, rejects = None, None
-    for year, layout in sorted(layouts.items()):
-        r, bad = read_jagged_csv(spark, layout.path, layout.ddl, **csv_options)
-        r = r.withColumnsRenamed(dict(layout.renames))
-        aligned = r.select(F.lit(year).cast("int").alias(year_column),
-                           *[(F.col(f.name).cast(f.dataType) if f.name in r.columns
-                              else F.lit(None).cast(f.dataType)).alias(f.name) for f in common.fields])
-        bad = bad.withColumn(year_column, F.lit(year).cast("int")).select(year_column, "file", "reason")
-        rows = aligned if rows is None else rows.unionByName(aligned)
-        rejects = bad if rejects is None else rejects.unionByName(bad)
-    return rows, rejects
-
-
-def read_header_csv(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
-    """A header CSV with inferred types (quoted fields may hold newlines and doubled quotes)."""
-    return (spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
-            .option("multiLine", multiline).options(**KEEP_SPACES).csv(path))
+from pyspark.sql.types import StructType
+
+# Spaces at the ends of a text are data; a doubled quote inside quotes is one.
+CSV_FORM = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DAMAGED = "_damaged"
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(good records, damaged ones) of one table's exports, all columns as text and empty fields NULL. A damaged
+    record comes with its file, text and reason: another number of fields than the header, or cut off inside quotes."""
+    good, bad = [], []
+    for path in paths:
+        reader = spark.read.options(**CSV_FORM, recursiveFileLookup=True)
+        columns = reader.csv(path).columns
+        schema = StructType.fromDDL(", ".join(f"`{c}` string" for c in [*columns, DAMAGED]))
+        file = F.col("_metadata.file_path").alias("_file")
+        records = (reader.schema(schema).options(enforceSchema=False, columnNameOfCorruptRecord=DAMAGED).csv(path)
+                   .select("*", file, F.monotonically_increasing_id().alias("_at")))
+        # An odd number of quotes means that the file ends inside some: its last record is cut off.
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        cut = (spark.read.option("recursiveFileLookup", True).text(path).select(file, quotes.alias("quotes"))
+               .groupBy("_file").agg((F.sum("quotes") % 2 == 1).alias("_cut")))
+        last = records.groupBy("_file").agg(F.max("_at").alias("_last")).join(cut, "_file").where("_cut").select(F.col("_file").alias("_cut_file"), "_last")
+        reason = (F.when(F.col("_last").isNotNull(), F.lit("cut off inside quotes"))
+                  .when(F.col(DAMAGED).isNotNull(), F.lit("number of fields differs from the header")))
+        checked = records.join(last, (F.col("_file") == F.col("_cut_file")) & (F.col("_at") == F.col("_last")), "left").select(
+            *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns], F.col("_file").alias("file"), F.col(DAMAGED).alias("record"), reason.alias("reason"))
+        good.append(checked.where("reason is null").select(columns))
+        bad.append(checked.where("reason is not null").select("file", F.coalesce("record", F.to_json(F.struct(*columns))).alias("record"), "reason"))
+    return reduce(DataFrame.unionByName, good), reduce(DataFrame.unionByName, bad)
+
+
+def _fits(column: str) -> dict[str, Column]:
+    text = F.col(column)
+    return {"bigint": text.rlike(r"\A-?[0-9]+\z") & text.try_cast("bigint").isNotNull(),
+            "double": text.rlike(r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"),
+            "boolean": F.lower(text).isin("true", "false")}
+
+
+def column_profile(records: DataFrame) -> DataFrame:
+    """(column_name, type, filled, longest) of every text column, from all its values in one pass."""
+    numbered = list(enumerate(records.columns))
+    counts = records.agg(*[e for i, c in numbered for e in (
+        F.count(c).alias(f"{i}_filled"), F.coalesce(F.max(F.length(c)), F.lit(0)).cast("bigint").alias(f"{i}_longest"),
+        *[F.count_if(fit).alias(f"{i}_{kind}") for kind, fit in _fits(c).items()])])
+
+    def kind(i: int) -> Column:
+        filled = F.col(f"{i}_filled")
+        chosen = F.when(filled == 0, F.lit("string"))
+        for name in ("bigint", "double", "boolean"):
+            chosen = chosen.when(F.col(f"{i}_{name}") == filled, F.lit(name))
+        return chosen.otherwise(F.lit("string"))
+
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), kind(i).alias("type"), F.col(f"{i}_filled").alias("filled"), F.col(f"{i}_longest").alias("longest"))
+        for i, c in numbered])).alias("c")).select("c.*")
