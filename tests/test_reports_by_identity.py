@@ -5,13 +5,13 @@ import pytest
 
 from compare import assert_same, duck_connect
 from conftest import data_dir
-from wagegrid.plans import case_histories, employer_reports, lodging_similar, market, occupations
+from wagegrid.plans import case_histories, employer_reports, film_stock, lodging_similar, market, occupations, sector_demand
 from wagegrid.sources.store import TableStore
 
 CASES = {
     "recover_occupation_codes": occupations, "requested_occupation_pay": occupations, "case_histories": case_histories,
     "similar_listings": lodging_similar, "category_market_report": market, "employer_cluster_reports": employer_reports,
-    "approvals_per_filing": employer_reports, "occupation_sponsors": employer_reports,
+    "film_stock_use": film_stock, "sector_visa_demand": sector_demand, "approvals_per_filing": employer_reports, "occupation_sponsors": employer_reports,
 }
 
 
