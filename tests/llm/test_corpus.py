@@ -214,6 +214,58 @@ def test_likelihood_counts_every_word_of_the_corpus(spark):
     assert got[1].log_likelihood - got[2].log_likelihood == pytest.approx(math.log(5))
 
 
+@pytest.mark.parametrize("known", [3, 1 << 16])
+def test_likelihood_equals_plain_products(spark, docs, monkeypatch, known):
+    """Each word masked by itself, with the probabilities of all tokens written out."""
+    monkeypatch.setattr(likelihood, "KNOWN", known)
+    model = likelihood.train_network(docs)
+    net, counts = model.net, model.counts
+    often = {r.code: r.n for r in counts.collect()}
+    size = len(net.class_bias)
+
+    def softmax(x):
+        return np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+
+    got = rows_by_id(likelihood.score_likelihood(docs, model))
+    for r in docs.where("length(text) < 3000 or text is null").collect():
+        found = likelihood.words_of(pa.array([r.text or ""]), lower=True)
+        tokens, total = net.tokens_of(found).tolist(), 0.0
+        for i, token in enumerate(tokens):
+            sides = [tokens[j] if 0 <= j < len(tokens) else size * size for j in (i - 2, i - 1, i + 1, i + 2)]
+            hidden = np.tanh(sum(net.inputs[t] * net.places[k] for k, t in enumerate(sides)))
+            classes = softmax(hidden @ net.classes + net.class_bias)
+            every = np.concatenate([classes[c] * softmax(hidden @ net.members[c] + net.member_bias[c]) for c in range(size)])
+            assert every.sum() == pytest.approx(1, abs=1e-4)
+            total += math.log(every[token]) - net.spread[token]
+            if token < likelihood.SHARED:
+                total += math.log(often.get(int(found.code.view(np.int64)[i]), 1))
+        assert (got[r.doc_id].n_words, got[r.doc_id].log_likelihood) == (len(tokens), pytest.approx(total, rel=1e-3, abs=1e-3))
+
+
+def test_gradient_of_the_network():
+    """The slopes agree with small changes of each weight."""
+    draw = np.random.default_rng(2)
+    net = likelihood.Network(None, None, None, *(draw.normal(0, 0.5, shape) for shape in
+                                                 ((10, likelihood.WIDTH), (4, likelihood.WIDTH), (likelihood.WIDTH, 3), (3,), (3, likelihood.WIDTH, 3), (3, 3))))
+    around, target = draw.integers(0, 10, (40, 4)), np.sort(draw.integers(0, 9, 40))
+    slopes = [None] * 6
+    likelihood.log_probabilities(net, around, target, slopes)
+    for value, slope in zip(net[3:], slopes):
+        at = tuple(draw.integers(0, n) for n in value.shape)
+        before, found = value[at], []
+        for step in (1e-2, -1e-2):
+            value[at] = before + step
+            found.append(-likelihood.log_probabilities(net, around, target).mean())
+        value[at] = before
+        assert slope[at] == pytest.approx((found[0] - found[1]) / 2e-2, abs=2e-4)
+
+
+def test_vocabulary_grows_with_the_corpus():
+    sizes = [likelihood.class_count(10 ** e) ** 2 for e in range(3, 13)]
+    assert sizes == sorted(set(sizes)) or sizes[0] == sizes[1]
+    assert sizes[-1] > 20 * sizes[3]
+
+
 def test_training_masks_every_word_once():
     column = pa.array(texts())
     words = likelihood.words_of(column, lower=True)

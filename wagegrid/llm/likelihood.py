@@ -1,9 +1,10 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
 A word is masked and predicted from the words on both sides; the sum of the log-probabilities of all words,
-each masked in turn, scores a document. The commonest words of the corpus are tokens of their own. All
-others share tokens by their endings, which tell much of a word's part in a sentence. The probability of such
-a word is that of its token, given both sides, times the word's share of the token's occurrences in the corpus. So
+each masked in turn, scores a document. The commonest words of the corpus are tokens of their own, the more
+of them the larger the corpus is. All others share tokens by their endings, which tell much of a word's part in a
+sentence. A token is predicted in two steps, first its class, then the token within it: with as many classes as
+tokens in each, a word costs twice the square root of the vocabulary. The probability of a rarer word is that of its token, given both sides, times the word's share of the token's occurrences in the corpus. So
 every word of the corpus counts by itself, however many there are: their counts stay a table in Spark, which
 the words of the documents are joined with.
 
@@ -26,10 +27,17 @@ from pyspark.sql import functions as F
 from wagegrid.llm.scratch import Scratch
 from wagegrid.llm.words import Words, mix, slices, words_of
 
-TOKENS, SHARED = 256, 32  # all tokens, and those that rarer words share
+SHARED = 32  # tokens that rarer words share
 SIDE = 2  # words looked at on each side
 WIDTH = 16  # numbers that describe a word or a place
 ROUNDS = 2  # passes, each from the average of the one before
+STEP = 256, 16384  # words of a task's first steps and at most; steps grow with the words it has seen
+KNOWN = 1 << 16  # words whose counts the tasks hold; those of all others are joined
+
+
+def class_count(words: int) -> int:
+    """Classes, and tokens in each, for a corpus of so many words: the vocabulary grows with its cube root."""
+    return max(8, round(2 * words ** (1 / 6)))
 
 
 class Network(NamedTuple):
@@ -42,8 +50,10 @@ class Network(NamedTuple):
     spread: np.ndarray
     inputs: np.ndarray
     places: np.ndarray
-    outputs: np.ndarray
-    bias: np.ndarray
+    classes: np.ndarray
+    class_bias: np.ndarray
+    members: np.ndarray
+    member_bias: np.ndarray
 
     def tokens_of(self, words: Words) -> np.ndarray:
         shared = _endings(words)
@@ -54,10 +64,13 @@ class Network(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The network, and how often each word (code, n) occurs that was seen more than once."""
+    """The network, and how often each word (code, n) occurs that was seen more than once. The commonest words are at hand
+    as well: their sorted codes, and the logs of their counts."""
 
     net: Network
     counts: DataFrame
+    known: np.ndarray
+    known_logs: np.ndarray
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -70,11 +83,11 @@ def _endings(words: Words) -> np.ndarray:
     return (mix(other * np.uint64(256) + last) % np.uint64(SHARED)).astype(np.int64)
 
 
-def _around(tokens: np.ndarray, first: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The tokens on both sides of the words at ``place``, with borders beyond the ends of their text."""
+def _around(tokens: np.ndarray, first: np.ndarray, place: np.ndarray, border: int) -> np.ndarray:
+    """The tokens on both sides of the words at ``place``, with ``border`` beyond the ends of their text."""
     text = np.searchsorted(first, place, "right") - 1
     begin, end = first[text], first[text + 1]
-    out = np.full((len(place), 2 * SIDE), TOKENS)
+    out = np.full((len(place), 2 * SIDE), border)
     for k, step in enumerate([*range(-SIDE, 0), *range(1, SIDE + 1)]):
         at = place + step
         inside = (at >= begin) & (at < end)
@@ -82,31 +95,57 @@ def _around(tokens: np.ndarray, first: np.ndarray, place: np.ndarray) -> np.ndar
     return out
 
 
-def _probabilities(net: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hidden values, and each token's weight and their sum: a token's probability is its share."""
-    hidden = np.zeros((len(around), WIDTH), np.float32)
-    for k in range(2 * SIDE):
-        hidden += net.inputs[around[:, k]] * net.places[k]
-    hidden = np.tanh(hidden)
-    scores = hidden @ net.outputs
-    scores += net.bias
-    if (np.abs(net.outputs).sum(0) + np.abs(net.bias)).max() > 60:  # else no score can leave the range of exp
-        scores -= scores.max(1, keepdims=True)
+def _shares(hidden: np.ndarray, outputs: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The probability of each output (row) for each word (column)."""
+    scores = outputs.T @ hidden
+    scores += bias[:, None]
+    scores -= scores.max(0)
     np.exp(scores, out=scores)
-    return hidden, scores, scores @ np.ones(TOKENS, np.float32)
+    scores /= scores.sum(0)
+    return scores
+
+
+def log_probabilities(net: Network, around: np.ndarray, target: np.ndarray, slopes: list[np.ndarray] | None = None) -> np.ndarray:
+    """The log-probability of each ``target`` token, which come in order, given those ``around`` it. Sets ``slopes``, where
+    given, to the gradient of their negative mean."""
+    near = net.inputs[around]
+    hidden = np.ascontiguousarray(np.tanh(np.einsum("nkw,kw->nw", near, net.places)).T)
+    size, every = len(net.class_bias), np.arange(len(target))
+    group, member = np.divmod(target, size)
+    wrong = _shares(hidden, net.classes, net.class_bias)
+    found = wrong[group, every]
+    if slopes is not None:
+        members, member_bias = np.zeros_like(net.members), np.zeros_like(net.member_bias)
+        wrong[group, every] -= 1
+        back = net.classes @ wrong
+        slopes[2:4] = hidden @ wrong.T, wrong.sum(1)
+    cuts = np.searchsorted(group, np.arange(size + 1)).tolist()
+    for c, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+        if begin == end:
+            continue
+        own = hidden[:, begin:end]
+        inner, at = _shares(own, net.members[c], net.member_bias[c]), (member[begin:end], every[:end - begin])
+        found[begin:end] *= inner[at]
+        if slopes is not None:
+            inner[at] -= 1
+            back[:, begin:end] += net.members[c] @ inner
+            members[c], member_bias[c] = own @ inner.T, inner.sum(1)
+    if slopes is not None:
+        back = (back * (1 - hidden ** 2)).T
+        slots = (around * WIDTH)[:, :, None] + np.arange(WIDTH)
+        slopes[0] = np.bincount(slots.ravel(), (back[:, None] * net.places).ravel(), net.inputs.size).reshape(net.inputs.shape).astype(np.float32)
+        slopes[1] = np.einsum("nw,nkw->kw", back, near)
+        slopes[4:6] = members, member_bias
+        for slope in slopes:
+            slope /= len(target)
+    return np.log(np.maximum(found, 1e-30))
 
 
 def _train(net: Network, around: np.ndarray, target: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
     """One step along the gradient of the words' log-probabilities (AdaGrad), in place."""
-    hidden, wrong, total = _probabilities(net, around)
-    wrong /= total[:, None]
-    wrong[np.arange(len(target)), target] -= 1
-    wrong /= len(target)
-    back = (wrong @ net.outputs.T) * (1 - hidden ** 2)
-    slots = around[:, :, None] * WIDTH + np.arange(WIDTH)
-    inputs = np.bincount(slots.ravel(), (back[:, None] * net.places).ravel(), net.inputs.size).reshape(net.inputs.shape)
-    places = (back[:, None] * net.inputs[around]).sum(0)
-    for value, slope, square in zip(net[3:], (inputs.astype(np.float32), places, hidden.T @ wrong, wrong.sum(0)), squares):
+    slopes: list[np.ndarray] = [None] * 6
+    log_probabilities(net, around, target, slopes)
+    for value, slope, square in zip(net[3:], slopes, squares):
         square += slope ** 2
         value -= rate * slope / np.sqrt(square + 1e-8)
 
@@ -128,21 +167,27 @@ def count_words(docs: DataFrame) -> DataFrame:
 def train_network(docs: DataFrame, rounds: int = ROUNDS, rate: float = 0.1) -> Model:
     """Trains on all words of ``docs``, dealt out over ``rounds`` passes."""
     counts = Scratch(docs.sparkSession).keep(count_words(docs))
-    own = counts.orderBy(F.desc("n"), "code").limit(TOKENS - SHARED).toArrow()
+    size = class_count(counts.agg(F.sum("n")).first()[0] or 0)
+    count = size * size
+    top = counts.orderBy(F.desc("n"), "code").limit(max(KNOWN, count)).toArrow()
+    own = top.slice(0, count - SHARED)
     codes, often = own.column("code").to_numpy().view(np.uint64), own.column("n").to_numpy()
     shared = counts.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    seen, tokens = np.ones(TOKENS), np.arange(SHARED, SHARED + len(codes))
+    seen, tokens = np.ones(count), np.arange(SHARED, SHARED + len(codes))
     seen[shared.column("token").to_numpy()] += shared.column("n").to_numpy()
     np.subtract.at(seen, own.column("token").to_numpy(), often)
     seen[tokens] += often
-    spread = np.where(np.arange(TOKENS) < SHARED, np.log(seen), 0)
+    spread = np.where(np.arange(count) < SHARED, np.log(seen), 0)
     order, draw = np.argsort(codes), np.random.default_rng(0)
     net = Network(codes[order], tokens[order], spread,
-                  draw.normal(0, 0.3, (TOKENS + 1, WIDTH)).astype(np.float32), np.ones((2 * SIDE, WIDTH), np.float32),
-                  draw.normal(0, 0.05, (WIDTH, TOKENS)).astype(np.float32), np.log(seen / seen.sum()).astype(np.float32))
+                  draw.normal(0, 0.3, (count + 1, WIDTH)).astype(np.float32), np.ones((2 * SIDE, WIDTH), np.float32),
+                  draw.normal(0, 0.05, (WIDTH, size)).astype(np.float32), np.log(seen.reshape(size, size).sum(1) / seen.sum()).astype(np.float32),
+                  draw.normal(0, 0.05, (size, WIDTH, size)).astype(np.float32), np.log(seen / seen.sum()).astype(np.float32).reshape(size, size))
     for turn in range(rounds):
         net = _average(docs, net, turn, rounds, rate)
-    return Model(net, counts.where("n > 1").select("code", "n"))
+    known = top.column("code").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    return Model(net, counts.where("n > 1").select("code", "n"), known[order], np.log(top.column("n").to_numpy()[order]))
 
 
 def masked(words: Words, turn: int, rounds: int) -> np.ndarray:
@@ -162,11 +207,12 @@ def _average(docs: DataFrame, net: Network, turn: int, rounds: int, rate: float)
             for _, part in slices(batch.column("text")):
                 words = words_of(part, lower=True)
                 target, first = own.tokens_of(words), words.first - words.first[0]
-                chosen = masked(words, turn, rounds)
-                for at in range(0, len(chosen), 256):
-                    few = chosen[at:at + 256]
-                    _train(own, _around(target, first, few), target[few], squares, rate)
-                seen += len(chosen)
+                chosen, at = masked(words, turn, rounds), 0
+                while at < len(chosen):
+                    few = chosen[at:at + min(max(STEP[0], seen // 16), STEP[1])]
+                    at, seen = at + len(few), seen + len(few)
+                    few = few[np.argsort(target[few], kind="stable")]
+                    _train(own, _around(target, first, few, len(own.spread)), target[few], squares, rate)
         if seen:
             flat = np.concatenate([v.ravel() for v in own[3:]]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))],
@@ -198,6 +244,7 @@ def score_likelihood(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) of each row of ``docs``: the sum over all words of the log-probability
     given both sides, and its mean. A text without words, or null, has sum 0 and no mean."""
     kind, net = docs.schema["doc_id"].dataType.simpleString(), model.net
+    known, known_logs = model.known, model.known_logs
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -206,13 +253,14 @@ def score_likelihood(docs: DataFrame, model: Model) -> DataFrame:
                 words = words_of(part, lower=True)
                 first, target = words.first - words.first[0], net.tokens_of(words)
                 logs = np.zeros(len(target) + 1)
-                for begin in range(0, len(target), 1024):
-                    own = target[begin:begin + 1024]
-                    _, each, every = _probabilities(net, _around(target, first, np.arange(begin, begin + len(own))))
-                    share = np.maximum(each[np.arange(len(own)), own] / every, 1e-30)
-                    logs[begin + 1:begin + 1 + len(own)] = np.log(share) - net.spread[own]
-                total = np.cumsum(logs)
+                for begin in range(0, len(target), 16384):
+                    own = begin + np.argsort(target[begin:begin + 16384], kind="stable")
+                    logs[own + 1] = log_probabilities(net, _around(target, first, own, len(net.spread)), target[own]) - net.spread[target[own]]
                 rare = np.flatnonzero(target < SHARED)
+                place = np.minimum(np.searchsorted(known, words.code[rare]), max(len(known) - 1, 0))
+                found = known[place] == words.code[rare] if len(known) else np.zeros(len(rare), bool)
+                logs[rare[found] + 1] += known_logs[place[found]]
+                total, rare = np.cumsum(logs), rare[~found]
                 codes, times = _rare_words(words.code[rare], np.searchsorted(first, rare, "right") - 1, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + len(part))), batch.column("doc_id").slice(at, len(part)), pa.array(np.diff(first)),
