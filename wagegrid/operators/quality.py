@@ -58,13 +58,15 @@ def lost_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str], entity:
     keys = list(keys)
     parent_keys = parent.select(*keys).where(
         F.lit(True) if not keys else _all_not_null(keys)).distinct().withColumn("_hit", F.lit(True))
-    flagged = child.select(*keys).join(parent_keys, keys, "left")
+    # Counted per key first: a key on a third of all rows is one row in the join.
+    flagged = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).join(parent_keys, keys, "left")
     lost = F.col("_hit").isNull()
-    return flagged.agg(
-        F.lit(entity).alias("entity"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(lost).cast("bigint").alias("lost"),
-        F.count_if(lost & ~_all_not_null(keys)).cast("bigint").alias("lost_with_null_key"))
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return flagged.agg(F.lit(entity).alias("entity"), rows(F.lit(True)).alias("rows"), rows(lost).alias("lost"),
+                       rows(lost & ~_all_not_null(keys)).alias("lost_with_null_key"))
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:

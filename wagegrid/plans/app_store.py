@@ -18,6 +18,7 @@ from wagegrid.operators.dedup import first_per_key, last_per_key
 from wagegrid.operators.documents import attach, nested_lists
 from wagegrid.operators.quality import orphans
 from wagegrid.sources.inputs import POSITION, read_input
+from wagegrid.sources.layout import cluster_by_range
 from wagegrid.sources.store import TableStore
 from wagegrid.session import new_run_id
 
@@ -350,7 +351,8 @@ def run_review_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark, source_dir)
     loaded = first_reviews(_read(spark, source_dir, "app_reviews", True))
     changed, app_id = review_changes(loaded, _read(spark, source_dir, "app_reviews"))
-    return store.publish_one(changed, "changed_reviews").where(F.col("app_id") == app_id)
+    # Laid out for lookups by app, so listing one app's reviews reads few row groups.
+    return store.publish_one(cluster_by_range(changed, "app_id", "author"), "changed_reviews").where(F.col("app_id") == app_id)
 
 
 def _base_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -2,8 +2,9 @@
 
 * ``write_bucketed`` saves a table hash-bucketed and sorted by its key: two tables bucketed
   the same way on the join key join without any shuffle, and lookups by key read one bucket.
-* ``cluster_by_range`` orders rows by a column across and within files, so Parquet min/max
-  statistics let range and equality filters skip most row groups.
+* ``cluster_by_range`` orders rows by columns across and within files, so Parquet min/max
+  statistics let range and equality filters skip most row groups. With a further column after the one looked
+  up, a value that a third of all rows carry spreads over several files, which buckets cannot do.
 """
 
 from __future__ import annotations
@@ -21,6 +22,6 @@ def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
     writer.saveAsTable(table)
 
 
-def cluster_by_range(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    out = df.repartitionByRange(partitions, column) if partitions else df.repartitionByRange(column)
-    return out.sortWithinPartitions(column)
+def cluster_by_range(df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    out = df.repartitionByRange(partitions, *columns) if partitions else df.repartitionByRange(*columns)
+    return out.sortWithinPartitions(*columns)
