@@ -331,3 +331,15 @@ def test_pipeline_stages_take_odd_tables(odd_docs, tmp_path):
         if name != "tokens":
             assert docs.columns == odd_docs.columns
     assert docs.columns == ["doc_id", "ids", "decoded"]
+
+
+def test_stages_keep_columns_with_any_name(spark, docs, odd_docs):
+    """Columns named like the stages' own, and tables without rows."""
+    names = ["kept_id", "kept_text", "mixed_id", "mixed_copies", "row", "own_id", "own_text", "dropped_id", "col"]
+    for table in (docs, odd_docs):
+        named = table.withColumns({n: F.lit(n) for n in names})
+        for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_to_weights):
+            got = stage(spark, named, "")
+            assert got.columns == named.columns
+            assert got.count() == stage(spark, table, "").count() == got.where(" and ".join(f"`{n}` = '{n}'" for n in names)).count() > 0
+            assert stage(spark, named.limit(0), "").count() == 0
