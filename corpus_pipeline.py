@@ -30,9 +30,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     in doc_id and text one is kept; rows with the same doc_id and other texts stand for themselves."""
     kept = (exact_copies.exact_copies(docs).where("kept")
             .select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")))
-    digest = F.sha2(exact_copies.without_white_space(docs["text"]), 256)
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["kept_text"]))
-    return found.dropDuplicates(["kept_id", "kept_text"]).drop("kept_id", "kept_text")
+    digest = F.sha2(exact_copies.without_white_space(F.col("text")), 256)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), digest.alias("own_text"))
+    found = rows.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_text") == F.col("kept_text")))
+    return found.dropDuplicates(["own_id", "own_text"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -47,9 +48,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     same doc_id get the copies of the one taken most often."""
     copies = (mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id"))
               .agg(F.max("copies").alias("mixed_copies")))
-    found = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return (found.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))))
-            .drop("mixed_id", "mixed_copies", "mixed_copy"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"))
+    return (rows.join(copies, F.col("own_id").eqNullSafe(F.col("mixed_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select("row.*"))
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
