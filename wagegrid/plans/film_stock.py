@@ -45,7 +45,7 @@ def film_stock_use(inventory: DataFrame, payments: DataFrame) -> DataFrame:
               .select(*film, "copies", "time", (F.col("out") + F.col("before")).alias("out"), F.coalesce("until", "next_month", F.lit(NEVER)).alias("until")))
     latest = payments.select(F.max("rental_date").alias("latest"))
     held = (F.when(F.col("out") == F.col("copies"), F.greatest(_seconds("stop") - _seconds("time"), F.lit(0))).otherwise(0))
-    use = (states.withColumn("stop", F.least("until", F.lit(latest.scalar()))).groupBy(*film)
+    use = (states.withColumn("stop", F.least("until", latest.scalar())).groupBy(*film)
            .agg(F.max("out").alias("peak_out"),
                 F.min(F.struct((-F.col("out")).alias("out"), "time")).alias("first"), (F.sum(held) / 3600).alias("hours")))
     return copies.join(use, film, "left").select(
