@@ -24,6 +24,7 @@ from wagegrid.llm import (
     tokens,
     toxicity,
 )
+from wagegrid.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string"
 
@@ -101,6 +102,23 @@ def test_near_copies_match_all_pairs(docs, block):
         d: (len(sets[d]), component[d], component[d] == d) for d in sets}
 
 
+def test_texts_on_one_template_are_not_all_paired(spark):
+    """Texts that share seven tenths of their shingles, and one near copy of each tenth text."""
+    def compared(n):
+        rng = np.random.default_rng(n)
+        template = rng.integers(0, 1 << 62, 140)
+        sets = [np.sort(np.concatenate([template, rng.integers(0, 1 << 62, 60)])) for _ in range(n)]
+        sets += [np.sort(np.concatenate([own[:-1], [7 + i]])) for i, own in enumerate(sets[::10])]
+        packed = spark.createDataFrame([(i, own.tobytes()) for i, own in enumerate(sets)], "doc_id long, shingles binary")
+        found = spark.createDataFrame([], "item long, component long")
+        met = near_copies.rare_buckets(packed, 80, found, 32, Scratch(spark))
+        pairs = {tuple(sorted(r.who)) for r in met.groupBy("bucket").agg(F.collect_set("doc_id").alias("who")).collect()}
+        assert pairs >= {(10 * i, n + i) for i in range(n // 10)}
+        return met.count()
+
+    assert compared(600) < 3 * compared(300)
+
+
 def test_repeated_phrases_match_all_windows(docs):
     owner, every = {}, {r.doc_id: words(r.text) for r in docs.collect()}
     for d, w in every.items():

@@ -6,10 +6,11 @@
    the same members; one of those is compared.
 3. The classes in buckets are read again for their full shingle sets, and the true similarity of
    all pairs in a bucket is computed from them in blocks of bounded size.
-4. Links become components. Where a large bucket was compared in several blocks and still holds
-   more than one component, every member outside its main component is compared with all
-   members, so no pair of a bucket stays unknown, and a large family of near copies, which is one
-   component by then, never causes all its pairs.
+4. Links become components. A large bucket is compared in several blocks. Where it still holds more
+   than one component, its members are often texts on a common template that are too different to be
+   linked, so they are split further: sets as alike as asked must share one of their rarest
+   shingles. Only members of other components that do are compared. No pair of a bucket stays
+   unknown, and neither a template nor a large family of near copies causes all its pairs.
 """
 
 from __future__ import annotations
@@ -142,8 +143,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
 
     links = compare(members.select("bucket", "part", F.lit(0).alias("chunk"), "doc_id"))
     found = components(links, scratch)
-    rest = _outside_main(members.where("parts > 1"), found, block, scratch)
-    if not rest.isEmpty():
+    mixed = _mixed(members.where("parts > 1"), found).join(members, "bucket").select("doc_id").distinct()
+    mixed = scratch.keep(sets.join(mixed.hint("merge"), "doc_id", "left_semi"))
+    if not mixed.isEmpty():
+        rest = _outside_main(rare_buckets(mixed, percent, found, block, scratch), found, block, scratch)
         found = components(links.union(compare(rest)), scratch)
 
     known = (classes.join(found.withColumnRenamed("item", "doc_id"), "doc_id", "left")
@@ -155,9 +158,48 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _mixed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The buckets whose members belong to more than one component."""
+    component = F.coalesce("component", "doc_id")
+    return (members.join(found.withColumnRenamed("item", "doc_id"), "doc_id", "left")
+            .groupBy("bucket").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+            .where("low < high").select("bucket"))
+
+
+def rare_buckets(sets: DataFrame, percent: int, found: DataFrame, block: int, scratch: Scratch) -> DataFrame:
+    """Members of buckets (bucket, parts, part, doc_id) in which all pairs of ``sets`` with
+    100 * intersection >= ``percent`` * union meet, unless they are in one component already.
+
+    With all shingles in one order, the rarest first, such a pair shares one of the first
+    n - ceil(n * percent / 100) + 1 of either set. Shingles of one set only come before all others and are never sent on."""
+    listed = sets.mapInArrow(_listed, "doc_id long, n long, shingles array<long>")
+    each = listed.select("doc_id", "n", F.explode("shingles").alias("bucket"))
+    common = scratch.keep(each.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    shared = (each.join(common.hint("merge"), "bucket").groupBy("doc_id", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "bucket"))).alias("order"))
+              .withColumn("left", first - (F.col("n") - F.size("order"))).where("left > 0"))
+    rare = scratch.keep(shared.select("doc_id", F.explode(F.slice("order", F.lit(1), F.col("left").cast("int"))["bucket"]).alias("bucket")))
+    met = (rare.join(_mixed(rare, found), "bucket").groupBy("bucket")
+           .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+           .groupBy("members", "who").agg(F.min("bucket").alias("bucket")))
+    buckets = scratch.keep(met.select("bucket", F.ceil(F.col("members") / block).alias("parts")))
+    return scratch.keep(rare.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts"))))
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed shingle sets as lists."""
+    for batch in batches:
+        sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
+        sizes = np.array([len(s) for s in sets], np.int64)
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
+                                         np.concatenate([*sets, np.zeros(0, np.int64)]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), lists], ["doc_id", "n", "shingles"])
+
+
 def _outside_main(members: DataFrame, found: DataFrame, block: int, scratch: Scratch) -> DataFrame:
-    """For buckets of several blocks that hold more than one component: blocks that bring each
-    member outside the bucket's main component together with every member."""
+    """For buckets that hold more than one component: blocks that bring each member outside the
+    bucket's main component together with every member."""
     placed = scratch.keep(members.join(found.withColumnRenamed("item", "doc_id"), "doc_id", "left")
                           .withColumn("component", F.coalesce("component", "doc_id")))
     main = (placed.groupBy("bucket", "component").count().groupBy("bucket")
