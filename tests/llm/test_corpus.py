@@ -85,8 +85,9 @@ def test_exact_copies_keep_one_of_repeated_rows(odd_docs):
     assert got.where("kept").count() == got.select("text_sha256").distinct().count()
 
 
-@pytest.mark.parametrize("block", [2, 256])
-def test_near_copies_match_all_pairs(docs, block):
+@pytest.mark.parametrize(("block", "few"), [(2, 0), (2, 2), (256, 2)])
+def test_near_copies_match_all_pairs(docs, monkeypatch, block, few):
+    monkeypatch.setattr(near_copies, "FEW", few)
     sets = {}
     for r in docs.collect():
         w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(r.text)]

@@ -7,15 +7,17 @@
 3. The classes in buckets are read again for their full shingle sets, and the true similarity of
    all pairs in a bucket is computed from them in blocks of bounded size.
 4. Links become components. A large bucket is compared in several blocks. Where it still holds more
-   than one component, its members are often texts on a common template that are too different to be
-   linked, so they are split further: sets as alike as asked must share one of their rarest
-   shingles. Only members of other components that do are compared. No pair of a bucket stays
-   unknown, and neither a template nor a large family of near copies causes all its pairs.
+   than one component, the few members outside its main component are compared with all members.
+   Where they are many, the bucket holds texts on a common template that are too different to be
+   linked, and is split further: sets as alike as asked must share one of their rarest shingles, so
+   only members that do are compared. No pair of a bucket stays unknown, and neither a template nor
+   a large family of near copies causes all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from wagegrid.llm.words import mix, shingles, slices, words_of
 
 BANDS, ROWS = 26, 5  # finds a pair of similarity 0.8 but for 3 in 100,000, a closer one more surely
 BLOCK = 256  # members of a bucket compared at a time
+FEW = 2  # blocks of members outside the main component that are compared with a whole bucket
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -143,10 +146,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
 
     links = compare(members.select("bucket", "part", F.lit(0).alias("chunk"), "doc_id"))
     found = components(links, scratch)
-    mixed = _mixed(members.where("parts > 1"), found).join(members, "bucket").select("doc_id").distinct()
-    mixed = scratch.keep(sets.join(mixed.hint("merge"), "doc_id", "left_semi"))
-    if not mixed.isEmpty():
-        rest = _outside_main(rare_buckets(mixed, percent, found, block, scratch), found, block, scratch)
+    placed = _outside_main(members.where("parts > 1"), found, block, scratch)
+    crowded = placed.where(F.col("chunks") > FEW).select("doc_id").distinct()
+    crowded = scratch.keep(sets.join(crowded.hint("merge"), "doc_id", "left_semi"))
+    rest = [_with_all(placed.where(F.col("chunks") <= FEW))]
+    if not crowded.isEmpty():
+        rest.append(_with_all(_outside_main(rare_buckets(crowded, percent, found, block, scratch), found, block, scratch)))
+    rest = scratch.keep(reduce(DataFrame.union, rest))
+    if not rest.isEmpty():
         found = components(links.union(compare(rest)), scratch)
 
     known = (classes.join(found.withColumnRenamed("item", "doc_id"), "doc_id", "left")
@@ -198,20 +205,24 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _outside_main(members: DataFrame, found: DataFrame, block: int, scratch: Scratch) -> DataFrame:
-    """For buckets that hold more than one component: blocks that bring each member outside the
-    bucket's main component together with every member."""
+    """The members of buckets that hold more than one component, with the bucket's main component and
+    the number of blocks (chunks) that the members outside it make."""
     placed = scratch.keep(members.join(found.withColumnRenamed("item", "doc_id"), "doc_id", "left")
                           .withColumn("component", F.coalesce("component", "doc_id")))
     main = (placed.groupBy("bucket", "component").count().groupBy("bucket")
             .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("all"))
             .select("bucket", F.col("main.component").alias("main"),
                     F.ceil((F.col("all") - F.col("main.count")) / block).alias("chunks")).where("chunks > 0"))
-    placed = placed.join(scratch.keep(main), "bucket")
+    return scratch.keep(placed.join(scratch.keep(main), "bucket"))
+
+
+def _with_all(placed: DataFrame) -> DataFrame:
+    """Blocks that bring each member outside its bucket's main component together with every member."""
     every = placed.select("bucket", "part", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "doc_id")
     outside = placed.where("component != main").select(
         "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.pmod(F.xxhash64("doc_id"), F.col("chunks")).alias("chunk"), "doc_id")
-    return scratch.keep(every.union(outside).distinct())
+    return every.union(outside).distinct()
 
 
 def run_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
