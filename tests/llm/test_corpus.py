@@ -324,6 +324,39 @@ def test_similar_vectors_follow_chains(spark, tile):
         1: (1, 1, True), 3: (2, 1, False), 5: (2, 1, False), 2: (1, 1, False)}
 
 
+def test_similar_vectors_of_repeated_ids_and_empty_tables(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [0.1, 1.0], 0), (None, [1.0, 0.0], 0), (None, None, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, similar_vectors.similar_vectors(vectors).collect()), key=str)
+    assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 1, 2, True), (3, 1, 2, False), (None, 0, None, True), (None, 0, None, True)]
+    assert similar_vectors.similar_vectors(vectors.where("false")).isEmpty()
+
+
+def test_digests_of_tokens_and_remaining_words(spark, docs, tmp_path):
+    """The digest columns against plain computations from the library's own tokens and all windows' owners."""
+    from tokenizers import Tokenizer
+
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    coded = rows_by_id(tokens.run_token_digests(spark, str(tmp_path), path))
+    left = rows_by_id(repeated_phrases.run_without_repeats(spark, str(tmp_path)))
+    owner, every = {}, {r.doc_id: r.text for r in docs.collect()}
+    for d in sorted(every):
+        w = words(every[d])
+        for i in range(len(w) - 12):
+            owner.setdefault(tuple(w[i:i + 13]), d)
+    for d, text in every.items():
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert tuple(coded[d]) == (d, len(ids), sha256(" ".join(map(str, ids))), sha256(tokenizer.decode(ids, skip_special_tokens=False)))
+        w = words(text)
+        gone = {k for i in range(len(w) - 12) if owner[tuple(w[i:i + 13])] < d for k in range(i, i + 13)}
+        assert tuple(left[d]) == (d, len(w), len(gone), sha256(" ".join(x for i, x in enumerate(w) if i not in gone)))
+
+
 def test_jobs_take_odd_and_empty_tables(odd_docs, tmp_path):
     spark = odd_docs.sparkSession
     model = tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -112,7 +112,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, tile: int = TILE) -
 
     Returns one row per row of ``vectors``: vec_id, n_links (other vectors linked directly), component_id (smallest
     vec_id reachable by links) and kept (whether that is its own). Vectors without label or vec_id, that are null,
-    empty or zero or hold null or non-finite numbers, and vectors of different lengths link with nothing."""
+    empty or zero or hold null or non-finite numbers, and vectors of different lengths link with nothing. Rows with the
+    same vec_id share one result: links of them all, those between two of them included."""
     scratch = Scratch(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
