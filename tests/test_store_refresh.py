@@ -123,3 +123,16 @@ def test_tables_grow_by_parts(spark):
     catalog.publish_views(spark, store, "wagegrid_parts")
     assert spark.newSession().table("wagegrid_parts.t").count() == 7
     assert store.retire(["a", "b"]) == ["a", "b"] and store.table("t").count() == 7
+
+
+def _bytes_below(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder.removeprefix("file:")) for name in names)
+
+
+def test_json_copies_take_little_more_room_than_their_table(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = spark.range(20000).selectExpr("id AS identifying_number", "concat('WORKSITE ', id % 97) AS worksite_description")
+    entry = store.publish({"sites": rows}, json_copies=["sites"])["sites"]
+    assert _bytes_below(entry["json_copy"]) < 3 * _bytes_below(entry["path"])
+    assert spark.read.json(entry["json_copy"]).exceptAll(store.table("sites")).isEmpty()
+    assert spark.read.json(entry["json_copy"]).count() == 20000

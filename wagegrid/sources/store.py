@@ -40,6 +40,7 @@ from wagegrid.session import new_run_id, warehouse_root
 
 
 LEASE_HOURS = 48  # a reader that ended without giving its version back stops holding it after this time
+COPY_ROWS = 1_000_000  # most rows in one file of a JSON copy
 
 # Folders that this process wrote, with the run that wrote them; only these are ever deleted.
 _written: dict[str, str] = {}
@@ -263,8 +264,11 @@ class TableStore:
 
     def write_run_copy(self, df: DataFrame, name: str, run_id: str) -> str:
         """Also write rows as JSON lines into ``<root>/runs/<name>/<run_id>_<attempt>`` (a run
-        folder named by start time), for hand inspection or downstream text loaders."""
+        folder named by start time), for hand inspection or downstream text loaders.
+
+        The files are gzipped: every line repeats the column names, so plain text takes many times the
+        room of the table itself. A gzip file is read by one task, so none holds more than ``COPY_ROWS`` rows."""
         path = f"{self.root}/runs/{name}/{run_id}_{uuid.uuid4().hex[:8]}"
         _written[path] = run_id
-        df.write.mode("errorifexists").json(path)
+        df.write.mode("errorifexists").option("maxRecordsPerFile", COPY_ROWS).json(path, compression="gzip")
         return path
