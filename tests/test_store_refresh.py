@@ -136,3 +136,13 @@ def test_json_copies_take_little_more_room_than_their_table(spark):
     assert _bytes_below(entry["json_copy"]) < 3 * _bytes_below(entry["path"])
     assert spark.read.json(entry["json_copy"]).exceptAll(store.table("sites")).isEmpty()
     assert spark.read.json(entry["json_copy"]).count() == 20000
+
+
+def test_partitioned_tables_are_written_whole_without_changing_the_session(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = spark.range(3000).selectExpr("id", "CAST(id % 70 AS int) AS year")  # more partitions than files open at once
+    table = store.publish_one(rows, "lines", partition_by=["year"])
+    assert sorted(map(tuple, table.collect())) == [(i, i % 70) for i in range(3000)]
+    assert spark.conf.get(setting) == before

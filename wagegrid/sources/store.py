@@ -41,6 +41,7 @@ from wagegrid.session import new_run_id, warehouse_root
 
 LEASE_HOURS = 48  # a reader that ended without giving its version back stops holding it after this time
 COPY_ROWS = 1_000_000  # most rows in one file of a JSON copy
+MOST_OPEN_FILES = 50  # partitions that a task writes at the same time; rows of further ones are sorted
 
 # Folders that this process wrote, with the run that wrote them; only these are ever deleted.
 _written: dict[str, str] = {}
@@ -52,6 +53,22 @@ def entry_folders(entry: Mapping) -> list[str]:
     return folders + [entry[k] for k in ("json_copy",) if k in entry]
 
 
+@contextmanager
+def _open_writers(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep up to ``files`` files open. Otherwise it first sorts its
+    rows by partition, and on large tables spills all of them to disk for that."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    if files <= int(before):
+        yield
+        return
+    spark.conf.set(name, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class ConcurrentPublishError(RuntimeError):
     """Another writer published the same manifest version first."""
 
@@ -173,7 +190,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         _written[path] = run_id
-        writer.parquet(path)
+        with _open_writers(self.spark, MOST_OPEN_FILES if partition_by else 0):
+            writer.parquet(path, compression="zstd")
         return {"path": path, "run": run_id, "rows": int(obs.get["rows"]),
                 "partition_by": list(partition_by)}
 
