@@ -395,3 +395,24 @@ def test_stages_keep_columns_with_any_name(spark, docs, odd_docs):
             assert got.columns == named.columns
             assert got.count() == stage(spark, table, "").count() == got.where(" and ".join(f"`{n}` = '{n}'" for n in names)).count() > 0
             assert stage(spark, named.limit(0), "").count() == 0
+
+
+def test_tokenizer_gets_new_words_in_small_groups():
+    from tokenizers import Tokenizer, models
+
+    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "w7": 1}, unk_token="[UNK]"))
+    asked = []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            asked.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    table = tokens.WordTable(Watched())
+    count = 2 * tokens.WORDS_AT_ONCE + 5
+    text = " ".join(f"w{i}" for i in range(count))
+    expected = [int(i == 7) for i in range(count)]
+    assert table.encode(pa.array([text, None, "w7 w8 new"])).to_pylist() == [expected, [], [1, 0, 0]]
+    assert sum(asked) == count + 1 and max(asked) == tokens.WORDS_AT_ONCE
+    assert table.encode(pa.array(["w8 w7", text])).to_pylist() == [[0, 1], expected]
+    assert sum(asked) == count + 1  # known words are not asked for again

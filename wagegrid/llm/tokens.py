@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wagegrid.llm.words import slices, words_of
+from wagegrid.llm.words import Words, slices, words_of
 
 MOST_WORDS = 400_000  # distinct words a task remembers before it starts its table anew
+WORDS_AT_ONCE = 4096  # words given to the tokenizer together; its results take far more room than their ids
 
 
 class WordTable:
@@ -32,26 +33,35 @@ class WordTable:
         self.clear()
 
     def clear(self) -> None:
-        self.at: dict[int, int] = {}
+        self.codes = np.array([], np.uint64)  # sorted; a dict would take far more room
+        self.rows = np.array([], np.int64)  # place in ``ids`` of each code
         self.ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
         words = words_of(texts)
         codes, sample, place = np.unique(words.code, return_index=True, return_inverse=True)
-        if len(self.at) > MOST_WORDS:
+        if len(self.codes) > MOST_WORDS:
             self.clear()
-        known = len(self.at)
-        rows = np.array([self.at.setdefault(c, len(self.at)) for c in codes.tolist()], np.int64)
-        new = sample[rows >= known]
-        if len(new):
-            spelled = [words.buffer[s:e].tobytes().decode() for s, e in zip(words.start[new], words.end[new])]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-            self.ids = pa.concat_arrays([self.ids, pa.array(found, pa.list_(pa.int32()))])
+        at = np.searchsorted(self.codes, codes)
+        fresh = np.searchsorted(self.codes, codes, "right") == at
+        rows = np.empty(len(codes), np.int64)
+        rows[~fresh] = self.rows[at[~fresh]]
+        rows[fresh] = len(self.ids) + np.arange(fresh.sum())
+        self.codes = np.insert(self.codes, at[fresh], codes[fresh])
+        self.rows = np.insert(self.rows, at[fresh], rows[fresh])
+        new = sample[fresh]
+        parts = [new[i:i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)]
+        self.ids = pa.concat_arrays([self.ids, *(self._ids_of(words, part) for part in parts)])
         each = self.ids.take(pa.array(rows[place]))
         ends = each.offsets.to_numpy()[words.first - words.first[0]]
         return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), each.flatten())
 
+    def _ids_of(self, words: Words, rows: np.ndarray) -> pa.Array:
+        spelled = [words.buffer[s:e].tobytes().decode() for s, e in zip(words.start[rows], words.end[rows])]
+        found = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        return pa.array([e.ids for e in found], pa.list_(pa.int32()))
+
 
 def _encode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -65,11 +75,16 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
                                              ["doc_id", "ids"])
 
 
-def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+def _pieces(model: str) -> pa.Array:
+    """The text of every token id."""
     tokenizer = Tokenizer.from_str(model)
     if tokenizer.decoder is not None:
         raise ValueError("only tokenizers without a decoder, whose text is their pieces with spaces between")
-    pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+
+
+def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    pieces = _pieces(model)
     for batch in batches:
         ids = batch.column("ids")
         spelled = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
