@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from wagegrid.llm import (
     exact_copies,
+    factorization,
     language,
     likelihood,
     mixing,
@@ -25,6 +26,7 @@ from wagegrid.llm import (
     toxicity,
 )
 from wagegrid.llm.scratch import Scratch
+from wagegrid.llm.words import PART
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string"
 
@@ -416,3 +418,19 @@ def test_tokenizer_gets_new_words_in_small_groups():
     assert sum(asked) == count + 1 and max(asked) == tokens.WORDS_AT_ONCE
     assert table.encode(pa.array(["w8 w7", text])).to_pylist() == [[0, 1], expected]
     assert sum(asked) == count + 1  # known words are not asked for again
+
+
+def test_large_batches_are_worked_off_in_parts():
+    rng = random.Random(6)
+    many = [prose(rng, 8000) for _ in range(40)] + ["", None] + ["short text"] * 5000
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(many)), "text": many, "n_chars": [len(t or "") for t in many]})
+    sets = list(near_copies._full_sets(iter([batch]), 5))
+    machine = factorization.Machine(np.arange(100), 0.5, np.ones(100, np.float32), np.ones((100, 8), np.float32))
+    scored = list(quality._scored(iter([batch]), machine, quality.METADATA))
+    for parts in (sets, [part for part, _ in scored]):
+        ids = [part.column("doc_id").to_pylist() for part in parts]
+        assert sum(ids, []) == list(range(len(many)))
+        assert max(sum(len((many[i] or "").encode()) for i in part) for part in ids) <= PART
+    assert all(len(score) == part.num_rows <= quality.ROWS for part, score in scored)
+    alone = [len(part.column("shingles")[k].as_py()) // 8 for part in sets for k in range(part.num_rows)]
+    assert alone == [len({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))}) if w else 0 for w in (words((t or "").lower()) for t in many)]

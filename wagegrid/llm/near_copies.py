@@ -28,7 +28,7 @@ from wagegrid.llm.grouped import groups
 from wagegrid.llm.linked import components
 from wagegrid.llm.scratch import Scratch
 from wagegrid.llm.signatures import band_keys, signature
-from wagegrid.llm.words import mix, shingles, slices, words_of
+from wagegrid.llm.words import PART, mix, releasing, shingles, slices, words_of
 
 BANDS, ROWS = 26, 5  # finds a pair of similarity 0.8 but for 3 in 100,000, a closer one more surely
 BLOCK = 256  # members of a bucket compared at a time
@@ -37,7 +37,7 @@ FEW = 2  # blocks of members outside the main component that are compared with a
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct shingle codes of each text."""
-    for _, part in slices(column):
+    for _, part in slices(column, PART):
         codes, first = shingles(words_of(part, lower=True), size)
         for begin, end in zip(first[:-1], first[1:]):
             own = np.sort(codes[begin:end])
@@ -61,8 +61,10 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: in
 
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = [own.tobytes() for own in _sets(batch.column("text"), size)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+        for at, part in slices(batch.column("text"), PART):  # the sets take more room than the texts
+            packed = [own.tobytes() for own in _sets(part, size)]
+            ids = batch.column("doc_id").slice(at, len(part)).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -122,7 +124,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     sketches = scratch.keep(texts.mapInArrow(
-        lambda batches: _sketches(batches, size, bands, rows),
+        lambda batches: releasing(_sketches(batches, size, bands, rows)),
         "doc_id long, n_shingles long, code long, other_code long, bands array<long>"))
     same = ["n_shingles", "code", "other_code"]
     classes = scratch.keep(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
@@ -137,12 +139,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, bands: int =
         "part", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts"))))
     # Merge joins at every size: the lists of doc_ids grow with the corpus, so none is sent to all tasks.
     sets = scratch.keep(texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
-                        .mapInArrow(lambda batches: _full_sets(batches, size), "doc_id long, shingles binary"))
+                        .mapInArrow(lambda batches: releasing(_full_sets(batches, size)), "doc_id long, shingles binary"))
 
     def compare(rows: DataFrame) -> DataFrame:
         keys = ["bucket", "part", "chunk"]
         return scratch.keep(rows.join(sets.hint("merge"), "doc_id").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
-                            .mapInArrow(lambda batches: _block_links(batches, percent), "a long, b long"))
+                            .mapInArrow(lambda batches: releasing(_block_links(batches, percent)), "a long, b long"))
 
     links = compare(members.select("bucket", "part", F.lit(0).alias("chunk"), "doc_id"))
     found = components(links, scratch)
@@ -179,7 +181,7 @@ def rare_buckets(sets: DataFrame, percent: int, found: DataFrame, block: int, sc
 
     With all shingles in one order, the rarest first, such a pair shares one of the first
     n - ceil(n * percent / 100) + 1 of either set. Shingles of one set only come before all others and are never sent on."""
-    listed = sets.mapInArrow(_listed, "doc_id long, n long, shingles array<long>")
+    listed = sets.mapInArrow(lambda batches: releasing(_listed(batches)), "doc_id long, n long, shingles array<long>")
     each = listed.select("doc_id", "n", F.explode("shingles").alias("bucket"))
     common = scratch.keep(each.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1

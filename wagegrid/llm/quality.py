@@ -26,10 +26,11 @@ from wagegrid.llm.factorization import (
     probability,
     unpacked,
 )
-from wagegrid.llm.words import mix, slices, text_bytes, words_of
+from wagegrid.llm.words import PART, mix, releasing, slices, text_bytes, words_of
 
 SAMPLE = 12_000  # labelled documents that the machine learns from
 METADATA = ("n_chars",)
+ROWS = 2048  # documents scored at a time; each takes a row of all terms that the machine knows
 
 _KINDS = [np.array([test(b) for b in range(256)]) for test in (
     lambda b: 65 <= b <= 90,  # capitals
@@ -69,7 +70,7 @@ def _step_terms(steps: np.ndarray) -> np.ndarray:
 
 def _terms(batch: pa.RecordBatch, metadata: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Position, terms and bounds of each part of a batch."""
-    for at, part in slices(batch.column("text")):
+    for at, part in slices(batch.column("text"), PART, ROWS):
         steps = [structure(part)]
         for name in metadata:
             values = pc.fill_null(batch.column(name).slice(at, len(part)).cast(pa.float64()), 0).to_numpy(zero_copy_only=False)
@@ -92,37 +93,39 @@ def _sample_terms(batches: Iterator[pa.RecordBatch], metadata: Sequence[str]) ->
 def train_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, sample: int = SAMPLE) -> Machine:
     """Learns ``labels.quality`` from up to ``sample`` labelled documents. ``metadata`` names numeric columns."""
     rows = labelled_sample(docs.select("doc_id", "text", *metadata), labels, "quality", sample)
-    table = rows.mapInArrow(lambda batches: _sample_terms(batches, metadata), "label int, terms binary").toArrow()
+    table = rows.mapInArrow(lambda batches: releasing(_sample_terms(batches, metadata)), "label int, terms binary").toArrow()
     return fit(unpacked(table.column("terms")), table.column("label").to_numpy())
 
 
-def _scored(batch: pa.RecordBatch, machine: Machine, index: np.ndarray, metadata: Sequence[str]) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(
-        probability(machine.logits(presence(terms, first, index, len(machine.terms))))
-        for _, terms, first in _terms(batch, metadata))])
+def _scored(batches: Iterator[pa.RecordBatch], machine: Machine,
+            metadata: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches in small parts, each with the scores of its rows."""
+    index = machine.index()
+    for batch in batches:
+        for at, terms, first in _terms(batch, metadata):
+            scores = probability(machine.logits(presence(terms, first, index, len(machine.terms))))
+            yield batch.slice(at, len(scores)), scores
 
 
 def score_quality(docs: DataFrame, machine: Machine, metadata: Sequence[str] = METADATA) -> DataFrame:
     """(doc_id, score) of each row of ``docs``: from 0 to 1, higher for texts that are likelier good. Null and
     empty texts are scored by their structure and metadata; missing metadata counts as 0."""
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = machine.index()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(_scored(batch, machine, index, metadata))], ["doc_id", "score"])
+        for part, score in _scored(batches, machine, metadata):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", *metadata).mapInArrow(scores, f"doc_id {kind}, score double")
+    return docs.select("doc_id", "text", *metadata).mapInArrow(
+        lambda batches: releasing(scores(batches)), f"doc_id {kind}, score double")
 
 
 def keep_good(docs: DataFrame, machine: Machine, metadata: Sequence[str] = METADATA) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose score is 0.5 or more."""
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = machine.index()
-        for batch in batches:
-            yield batch.filter(pa.array(_scored(batch, machine, index, metadata) >= 0.5))
+        for part, score in _scored(batches, machine, metadata):
+            yield part.filter(pa.array(score >= 0.5))
 
-    return docs.mapInArrow(good, docs.schema)
+    return docs.mapInArrow(lambda batches: releasing(good(batches)), docs.schema)
 
 
 def run_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wagegrid.llm.words import Words, slices, words_of
+from wagegrid.llm.words import PART, Words, releasing, slices, words_of
 
 MOST_WORDS = 400_000  # distinct words a task remembers before it starts its table anew
 WORDS_AT_ONCE = 4096  # words given to the tokenizer together; its results take far more room than their ids
@@ -70,7 +70,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
     tokenizer.no_padding()
     table = WordTable(tokenizer)
     for batch in batches:
-        for at, part in slices(batch.column("text")):
+        for at, part in slices(batch.column("text"), PART):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), table.encode(part)],
                                              ["doc_id", "ids"])
 
@@ -104,7 +104,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     or empty text has no ids. Other columns of ``docs`` are not read."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _encode(batches, model), f"doc_id {kind}, ids array<int>")
+        lambda batches: releasing(_encode(batches, model)), f"doc_id {kind}, ids array<int>")
 
 
 def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
@@ -112,7 +112,7 @@ def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
     included, in one pass."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _decode(_encode(batches, model), model), f"doc_id {kind}, ids array<int>, decoded string")
+        lambda batches: releasing(_decode(_encode(batches, model), model)), f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def run_token_digests(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WINDOW = 1 << 19  # bytes hashed at a time
+PART = 1 << 20  # bytes of text whose words are held at a time by steps that run after one another in one job
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -80,17 +81,25 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), bounds
 
 
-def slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
-    """The column in consecutive parts of up to ``max_bytes`` of text (one row at least),
-    each with the position of its first row."""
+def slices(column: pa.Array, max_bytes: int = 4 << 20, max_rows: int | None = None) -> Iterator[tuple[int, pa.Array]]:
+    """The column in consecutive parts of up to ``max_bytes`` of text (one row at least) and up to
+    ``max_rows`` rows, each with the position of its first row."""
     _, bounds = text_bytes(column)
     at = 0
     while at < len(column):
         end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + max_bytes, "right")) - 1)
+        end = min(end, at + (max_rows or len(column)))
         yield at, column.slice(at, end - at)
         at = end
 
 
+def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After the last one, Arrow gives the memory it no longer uses back to the system: the Python
+    process waits for further tasks and would keep it from the executor beside it."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def words_of(column: pa.Array, lower: bool = False, terms: bool = False) -> Words:
     """The words of each text. With ``lower``, codes are those of the text with A-Z lowered. With
     ``terms``, ASCII punctuation separates words as well."""
