@@ -5,8 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wagegrid.sources import catalog, layout
+from wagegrid.sources import catalog, layout, staging
 from wagegrid.sources.csv import column_profile, read_records
+from wagegrid.sources.inputs import read_input
 from wagegrid.sources.store import TableStore
 
 
@@ -94,3 +95,17 @@ def test_load_create_and_drop_tables(spark, sf001):
     assert [f.simpleString() for f in store.table("watchlist").schema.fields] == ["app_id:string", "added:date"]
     store.drop("watchlist")
     assert not store.has("watchlist") and store.has("apps")
+
+
+def test_bad_lines_are_looked_for_by_the_scan(spark):
+    """Made-up survey lines with a NULL or unknown value in each checked column."""
+    folder = tempfile.mkdtemp(prefix="survey-")
+    lines = [(2014, "national", "11-1011"), (None, "owner", "11-1011"), (2008, None, None), (2014, None, "11-1011"), (2014, "states", "11-1011"),
+             (2014, "sector", None), (2014, "sector", "11-1011")]
+    spark.createDataFrame(lines, "survey_year int, file_family string, occ_code string").write.parquet(f"{folder}/oes_estimates.parquet")
+    valid, bad = staging.stage_wage_survey(read_input(spark, folder, "oes_estimates"))
+    assert valid.count() == 2 and "reason" not in valid.columns
+    assert sorted(r["reason"] for r in bad.collect()) == [
+        "missing occ_code", "missing survey_year", "survey_year outside 2009-2019", "unknown file_family", "unknown file_family"]
+    plan = bad._jdf.queryExecution().sparkPlan().toString()
+    assert "PushedFilters: [Or(" in plan and "LessThan(survey_year,2009)" in plan

@@ -5,11 +5,16 @@ the staging table, partitioned by year so later jobs prune whole years at the sc
 lines go to a quarantine table with the same columns plus ``reason``. Both are published
 together, so staged rows plus quarantined rows always equal the input, and a rerun replaces
 both instead of appending.
+
+The quarantine is usually empty or small. Its rules are also given to the scan as a plain filter on
+the raw columns, so files and row groups whose statistics rule out a bad line are not read a second time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +35,13 @@ def quarantine_reason(rules: Sequence[tuple[str, Column]]) -> Column:
 
 
 def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with the input columns, quarantined rows with an added ``reason``)."""
-    cols = df.columns
-    tagged = df.withColumn("reason", quarantine_reason(rules))
-    return (tagged.where(F.col("reason").isNull()).select(*cols),
-            tagged.where(F.col("reason").isNotNull()))
+    """(valid rows with the input columns, quarantined rows with an added ``reason``).
+
+    Each line that breaks a rule must make some condition true, not only NULL: a rule on a column
+    that can be NULL says what NULL means, itself or through another rule."""
+    reason = quarantine_reason(rules)
+    bad = df.where(reduce(or_, [flagged for _, flagged in rules]))
+    return df.where(reason.isNull()), bad.withColumn("reason", reason)
 
 
 def _year_rules(col: str, years: tuple[int, int]) -> list[tuple[str, Column]]:
@@ -56,7 +63,7 @@ def petition_rules() -> list[tuple[str, Column]]:
 
 def survey_rules() -> list[tuple[str, Column]]:
     return [*_year_rules("survey_year", SURVEY_YEARS),
-            ("unknown file_family", ~F.col("file_family").isin(*SURVEY_FAMILIES)),
+            ("unknown file_family", F.col("file_family").isNull() | ~F.col("file_family").isin(*SURVEY_FAMILIES)),
             ("missing occ_code", F.col("occ_code").isNull())]
 
 
