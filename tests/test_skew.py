@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck_connect
-from wagegrid.plans import filing_analytics, visa_reports, warehouse_sql
-from wagegrid.plans.warehouse import Warehouse
+from wagegrid.plans import filing_analytics, refresh, visa_reports, warehouse_sql
+from wagegrid.plans.warehouse import Warehouse, curate_application
+from wagegrid.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,8 @@ def skewed_source(spark, sf001):
                "case_number": F.concat(F.lit("HOT-"), F.col("_i").cast("string"))})
            .drop("_i"))
     filings.unionByName(hot).repartition(4).write.parquet(os.path.join(folder, "lca_filings.parquet"))
-    spark.read.parquet(f"{sf001}/oes_estimates.parquet").write.parquet(os.path.join(folder, "oes_estimates.parquet"))
+    for name in ("oes_estimates", "employer_petitions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
@@ -96,6 +98,20 @@ def test_hot_key_is_spread_over_tasks(spark, skewed_source, skew_settings):
     assert max(r["count"] for r in per_task) < apps.count()
 
 
+def test_refresh_counts_hot_employers_once_and_stays_exact(spark, skewed_source, skew_settings):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="visa-"))
+    run = refresh.Refresh(spark, skewed_source, store)
+    run.run()
+    hot = {r["employer_name"]: r["_buckets"] for r in run.hot_employers().collect()}
+    assert hot["HOT EMPLOYER INC"] > 1
+    plan = curate_application(store.table("model_application"), store.table("curate_employer"), hot=run.hot_employers())
+    scans = [x for x in plan._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in x]
+    assert sum("/model_application/" in x for x in scans) == 1  # the keys are not counted again
+    con = duck_connect(skewed_source)
+    assert_same(store.table("v_date_diff_by_case_status_raw"), con, warehouse_sql.PROCESSING_TIME_DETAIL_SQL, min_rows=1)
+    assert_same(store.table("v_ownership_count"), con, warehouse_sql.OWNERSHIP_DEMAND_SQL, min_rows=1)
+
+
 def test_identical_lines_of_one_employer_are_spread_and_exact(spark):
     """Made-up petitions: 20,000 identical lines of one employer meet four lines of the next year."""
     from wagegrid.plans.petitions import industry_changes

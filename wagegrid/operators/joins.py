@@ -4,7 +4,8 @@
   result) as a shuffled anti-join plus two EXISTS guards. Spark plans a literal ``NOT IN`` as
   a null-aware broadcast anti-join, or a nested-loop join when the right side is too big to
   broadcast; this form stays a hash/sort-merge anti-join at any size.
-* ``skew_join`` -- an equi-join that spreads keys with very many rows over several tasks.
+* ``skew_join`` -- an equi-join that spreads keys with very many rows over several tasks;
+  ``hot_keys`` finds these keys, once for several joins.
 * ``repeat_rows`` -- turn counted rows back into single rows, spread over all tasks.
 """
 
@@ -31,8 +32,17 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
 ROWS_PER_BUCKET_CONF = "wagegrid.skew.rowsPerBucket"
 
 
+def hot_keys(df: DataFrame, on: Sequence[str], rows_per_bucket: int | None = None) -> DataFrame:
+    """The keys of ``df`` that hold more than ``rows_per_bucket`` rows (see ``skew_join``), with the number of
+    ``_buckets`` to spread each over. At most one key per ``rows_per_bucket`` rows is hot: 100,000 keys of 100 billion rows."""
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "1000000"))
+    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > rows_per_bucket).select(*on, F.ceil(F.col("_n") / rows_per_bucket).alias("_buckets"))
+
+
 def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-              rows_per_bucket: int | None = None, key_source: DataFrame | None = None) -> DataFrame:
+              rows_per_bucket: int | None = None, key_source: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``on`` that spreads hot keys of ``big`` over several tasks.
 
     A key is hot when it holds more than ``rows_per_bucket`` rows (by default the session
@@ -46,15 +56,13 @@ def skew_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "i
     ``key_source`` is where key frequencies are counted, by default ``big`` itself. Passing
     the cheaper table ``big`` was derived from (for example the rows before de-duplication)
     avoids computing ``big`` twice: its counts can only overestimate, which at worst splits
-    a key that did not need it.
+    a key that did not need it. ``hot`` gives the result of ``hot_keys`` where it is known already,
+    so nothing is counted here; it holds each key once.
     """
-    if rows_per_bucket is None:
-        rows_per_bucket = int(big.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, "1000000"))
     keys = list(on)
-    counts = (key_source if key_source is not None else big).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # At most one key per ``rows_per_bucket`` rows is hot: 100,000 keys of 100 billion rows.
-    hot = F.broadcast(counts.where(F.col("_n") > rows_per_bucket)
-                      .select(*keys, F.ceil(F.col("_n") / rows_per_bucket).alias("_buckets")))
+    if hot is None:
+        hot = hot_keys(key_source if key_source is not None else big, keys, rows_per_bucket)
+    hot = F.broadcast(hot)
     content = F.xxhash64(*big.columns)
     unmatched = reduce(or_, [F.col(k).isNull() for k in keys])  # only a left join keeps these rows
     salt = F.when(unmatched, content).otherwise(F.pmod(content, F.coalesce("_buckets", F.lit(1))))

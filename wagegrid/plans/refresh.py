@@ -21,12 +21,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagegrid.operators.joins import skew_join
+from wagegrid.operators.joins import hot_keys, skew_join
 from wagegrid.operators.schema import conform
 from wagegrid.plans import visa_reports as R
 from wagegrid.plans import warehouse as W
-from wagegrid.session import new_run_id
+from wagegrid.session import checkpoint_root, new_run_id
 from wagegrid.sources import catalog, staging
 from wagegrid.sources.inputs import input_version, read_input, schema_of
 from wagegrid.sources.store import TableStore
@@ -63,6 +64,7 @@ class Refresh:
         self.source_dir = source_dir
         self.store = store
         self.version = input_version(spark, source_dir, SOURCES)
+        self._hot_employers: DataFrame | None = None
         state = store.manifest().get(STATE, {})
         resumable = state and not state.get("done") and state.get("input") == self.version
         self.run_id = state["run"] if resumable else new_run_id()
@@ -95,6 +97,14 @@ class Refresh:
     def survey(self) -> DataFrame:
         return _ordered(self.table("stage_wage_survey"), "oes_estimates").withColumnRenamed("grp", "o_group")
 
+    def hot_employers(self) -> DataFrame:
+        """Employer keys on very many filing lines. All joins of filings to employers spread the same few keys,
+        so these are counted once in a run; a table derived from the filings has at most as many rows per key."""
+        if self._hot_employers is None:
+            checkpoint_root(self.spark)
+            self._hot_employers = hot_keys(self.table("model_employer"), W.EMPLOYER_KEY).checkpoint()
+        return self._hot_employers
+
     def steps(self) -> list[tuple[str, Callable[[], dict[str, DataFrame]], dict]]:
         """(output, builder, partitioning) in dependency order."""
         def read(name: str) -> DataFrame:
@@ -117,9 +127,9 @@ class Refresh:
             ("model_ownership", lambda: {"model_ownership": W.model_ownership(self.survey())}, {}),
             ("curate_employer", lambda: {"curate_employer": W.curate_employer(t("model_employer"))}, {}),
             ("curate_application", lambda: {"curate_application": W.curate_application(
-                t("model_application"), t("curate_employer"))}, {}),
+                t("model_application"), t("curate_employer"), hot=self.hot_employers())}, {}),
             ("curate_occupation", lambda: {"curate_occupation": W.curate_occupation(
-                t("model_occupation"), t("curate_employer"))}, {}),
+                t("model_occupation"), t("curate_employer"), hot=self.hot_employers())}, {}),
             ("curate_ownership", lambda: {"curate_ownership": W.curate_ownership(t("model_ownership"))}, {}),
         ]
 
@@ -155,8 +165,10 @@ class Refresh:
         if name == "processing_time":
             return R.processing_time(t("curate_application"), t("curate_employer"))
         if name == "processing_time_detail":
-            names = t("curate_employer").select("employer_id", "employer_name")
-            return R.processing_time_detail(skew_join(t("curate_application"), names, ["employer_id"]))
+            employers = t("curate_employer")
+            hot = employers.join(F.broadcast(self.hot_employers()), W.EMPLOYER_KEY).groupBy("employer_id").agg(F.max("_buckets").alias("_buckets"))
+            names = employers.select("employer_id", "employer_name")
+            return R.processing_time_detail(skew_join(t("curate_application"), names, ["employer_id"], hot=hot))
         if name == "ownership_demand":
             return R.ownership_demand(t("curate_ownership"), t("curate_occupation"), t("curate_employer"))
         if name == "top_wages":

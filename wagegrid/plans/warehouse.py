@@ -23,6 +23,7 @@ EMPLOYER_COLUMNS = [
     "employer_postal_code", "employer_country", "employer_province", "h_1b_dependent",
     "willful_violator",
 ]
+EMPLOYER_KEY = ["employer_name", "employer_city"]  # ties filings to curated employers
 APPLICATION_COLUMNS = [
     "CASE_NUMBER", "CASE_STATUS", "CASE_SUBMITTED", "DECESION_DATE", "VISA_CLASS",
     "employer_name", "employer_city",
@@ -159,22 +160,21 @@ def _employer_lookup(curated_employers: DataFrame) -> DataFrame:
     return curated_employers.select("employer_id", "employer_name", "employer_city")
 
 
-def curate_application(applications: DataFrame, curated_employers: DataFrame,
-                       dedup: str = "singletons", key_source: DataFrame | None = None) -> DataFrame:
+def curate_application(applications: DataFrame, curated_employers: DataFrame, dedup: str = "singletons",
+                       key_source: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Singleton case rows, joined to every curated employer with equal name and city.
     ``key_source`` (e.g. the raw filing lines) is where the join counts employer keys to find
-    hot ones; it defaults to ``applications``."""
-    return (named_application(applications, curated_employers, dedup, key_source)
+    hot ones; it defaults to ``applications``. ``hot`` gives these keys where they are known."""
+    return (named_application(applications, curated_employers, dedup, key_source, hot)
             .select(*CURATED_APPLICATION_COLUMNS))
 
 
-def named_application(applications: DataFrame, curated_employers: DataFrame,
-                      dedup: str = "singletons", key_source: DataFrame | None = None) -> DataFrame:
+def named_application(applications: DataFrame, curated_employers: DataFrame, dedup: str = "singletons",
+                      key_source: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """The curated Application with the employer's name beside its id."""
     singles = _dedup(applications, APPLICATION_COLUMNS, dedup)
     source = key_source if key_source is not None else applications
-    joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
-                       key_source=source.select("employer_name", "employer_city"))
+    joined = skew_join(singles, _employer_lookup(curated_employers), EMPLOYER_KEY, key_source=source.select(*EMPLOYER_KEY), hot=hot)
     joined = joined.withColumnRenamed("DECESION_DATE", "DECISION_DATE")
     case_id = content_key("employer_id", "CASE_NUMBER", "CASE_STATUS", "CASE_SUBMITTED",
                           "DECISION_DATE", "VISA_CLASS")
@@ -187,8 +187,8 @@ def plausible_occupations(occupations: DataFrame) -> DataFrame:
                              & F.length("soc_code").isin(*PLAUSIBLE_CODE_LENGTHS))
 
 
-def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
-                      dedup: str = "singletons", key_source: DataFrame | None = None) -> DataFrame:
+def curate_occupation(occupations: DataFrame, curated_employers: DataFrame, dedup: str = "singletons",
+                      key_source: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Plausible rows, employer ids resolved, singletons over the joined columns, content
     ``job_id`` over the raw values, then the occupation code cleaned (possibly to NULL).
 
@@ -199,8 +199,7 @@ def curate_occupation(occupations: DataFrame, curated_employers: DataFrame,
     plausible = plausible_occupations(occupations)
     singles = _dedup(plausible, OCCUPATION_COLUMNS, dedup)
     source = key_source if key_source is not None else plausible
-    joined = skew_join(singles, _employer_lookup(curated_employers), ["employer_name", "employer_city"],
-                       key_source=source.select("employer_name", "employer_city"))
+    joined = skew_join(singles, _employer_lookup(curated_employers), EMPLOYER_KEY, key_source=source.select(*EMPLOYER_KEY), hot=hot)
     hashed = ["job_title", "employer_id", "employer_name", "employer_city",
               "employment_start_date", "employment_end_date", "soc_code", *OCCUPATION_TAIL]
     return joined.select(content_key(*hashed).alias("job_id"), "job_title", "employer_id",
