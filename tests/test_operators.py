@@ -4,7 +4,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wagegrid.operators import changes, quality
-from wagegrid.operators.components import min_label_components
+from wagegrid.operators.components import linked_members, min_label_components
 from wagegrid.operators.dedup import first_per_key, keep_singletons, last_per_key
 from wagegrid.operators.documents import attach, nested_lists
 from wagegrid.operators.joins import not_in
@@ -88,6 +88,15 @@ def test_components_match_brute_force(spark):
     assert got == {"a": "a", "b": "a", "d": "a", "x": "x", "y": "x", "z": "x", "lone": "lone", "c": "c"}
 
 
+def test_only_linked_items_take_part_in_the_rounds(spark):
+    # Made-up memberships: two linked items, a repeated lone one, and items whose group or name is NULL.
+    df = spark.createDataFrame([("b", "g1"), ("a", "g1"), ("b", "g1"), ("lone", "g2"), ("lone", "g2"), ("n1", None), ("n2", None), (None, "g2")],
+                               "item string, grp string")
+    assert sorted(tuple(r) for r in linked_members(df).collect()) == [("a", "a"), ("b", "a")]
+    got = min_label_components(df, "item", "grp").collect()
+    assert len(got) == 6 and dict(got) == {"a": "a", "b": "a", "lone": "lone", "n1": "n1", "n2": "n2", None: None}
+
+
 def test_rule_counts_lists_every_rule(spark):
     df = spark.createDataFrame([("a",), (None,)], "v string")
     got = dict(quality.rule_counts(df, {"null": F.col("v").isNull(), "never": F.lit(False)}).collect())

@@ -85,6 +85,12 @@ def test_identity_clusters_link_shared_tax_ids(spark):
                    "ACME HOLDINGS": ("ACME CORP", 3), "OTHER LLC": ("OTHER LLC", 1), "SOLO": ("SOLO", 1)}
 
 
+def test_identity_reads_each_table_once(spark, sf001):
+    filings, petitions = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("lca_filings", "employer_petitions"))
+    plan = employer_identity.name_memberships(filings, petitions)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 2
+
+
 def test_app_documents_round_trip(spark, sf001):
     """Exploding the nested reviews restores every matched review line, in order."""
     docs = app_store.run_build_app_documents(spark, sf001)

employer_cluster_reports: link only names that share something

Symptom: the shuffle of employer_cluster_reports grew faster than its input, as the input to the power 1.15.
Evidence: from the small input to the large input the input grows 9.0 times and the shuffle 12.5 times, from 9.9 to 123.5 MB. Every name with every address and tax id went through each round of the clustering, though most addresses belong to one name, and the raw tables were read twice for that.
Fix: each name is first linked to the smallest name at its address or tax id, and only linked names go through the rounds. Names are normalized once per name and address, not on every line, and each table is read once for the clusters. The reports send a flag in place of the status text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 410 s, shuffle 1.34 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.60 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 2574 -> 1379 s, shuffle 13.07 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.63 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 549 -> 450 s, shuffle 1.51 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -1,15 +1,19 @@
 """Connected components of a membership graph, by iterative min-label propagation.
 
 Input: (item, group) memberships. Two items are connected when they share a group, and
-components are closed over chains of such links. Instead of emitting all item pairs within
-a group (quadratic in a large group), each round works on the bipartite item-group graph:
+components are closed over chains of such links. All item pairs within a group would be
+quadratic in a large group, so each item is linked to the smallest item of its group only.
+Most groups have a single item and link nothing; they and their items take no part in the
+rounds, whose cost grows with the links and not with the memberships.
+
+Each round works on the links, where a smallest item and all items linked to it form one group:
 
   1. each group takes the smallest label among its items     (one aggregation)
   2. each item takes the smallest label among its groups     (one join + aggregation)
   3. each item jumps to the label of its label               (one join; pointer jumping)
 
-Labels start as the items themselves, so at convergence every item carries the smallest
-item of its component. Aggregations combine map-side, so a group holding a third of all
+Labels start as the smallest item that an item is linked to, so at convergence every item carries
+the smallest item of its component. Aggregations combine map-side, so a group holding a third of all
 memberships costs one partial row per task. Rounds stop when no label changes. Each round's
 labels are written with ``DataFrame.checkpoint()`` into ``spark.checkpoint.dir``, which cuts
 the lineage and lets a lost executor recompute only the current round.
@@ -29,16 +33,17 @@ class ComponentsDidNotConverge(RuntimeError):
 
 def min_label_components(memberships: DataFrame, item: str = "item", group: str = "group",
                          max_rounds: int | None = None) -> DataFrame:
-    """Returns (item, label) with label = the smallest item of the item's component.
+    """Returns (item, label) with label = the smallest item of the item's component. An item whose only
+    group is NULL stands alone. Repeated memberships change nothing but the cost.
 
     Rounds continue until no label changes. Pointer jumping makes the number of rounds grow
     with the logarithm of a component's diameter, not with its size. ``max_rounds`` only
     guards against runaway jobs: reaching it raises instead of returning labels that have
     not converged."""
     checkpoint_root(memberships.sparkSession)
-    edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("item").distinct().withColumn("label", F.col("item"))
+    members = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).checkpoint()
+    edges = linked_members(members).checkpoint()
+    labels = edges.groupBy("item").agg(F.min("grp").alias("label"))
     rounds = 0
     while True:
         rounds += 1
@@ -57,4 +62,13 @@ def min_label_components(memberships: DataFrame, item: str = "item", group: str
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            return labels
+            break
+    return (members.select("item").distinct().join(labels, "item", "left")
+            .select("item", F.coalesce("label", "item").alias("label")).checkpoint())
+
+
+def linked_members(members: DataFrame) -> DataFrame:
+    """Memberships of all items that share a group with another one, in groups named by their smallest item."""
+    smallest = members.groupBy("grp").agg(F.min("item").alias("first"))
+    return (members.join(smallest, "grp").where(F.col("item") != F.col("first"))
+            .select(F.explode(F.array("item", "first")).alias("item"), F.col("first").alias("grp")).distinct())

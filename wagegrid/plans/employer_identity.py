@@ -21,23 +21,24 @@ def name_key(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.upper(col), r"\s+", " "))
 
 
+def name_memberships(filings: DataFrame, petitions: DataFrame) -> DataFrame:
+    """Name keys (``key``) with the tax id or address they occur with (``grp``), each table read once.
+
+    Most lines repeat a name with its address or tax id, so each such combination is taken once
+    before names are normalized. A combination with a NULL part links nothing, but keeps its name."""
+    def members(lines: DataFrame, name: str, kind: str, first: str, second: str) -> DataFrame:
+        known = F.col(first).isNotNull() & F.col(second).isNotNull()
+        return (lines.where(F.col(name).isNotNull()).select(name, first, second).distinct()
+                .select(name_key(name).alias("key"),
+                        F.when(known, F.to_json(F.struct(F.lit(kind).alias("k"), first, second))).alias("grp")))
+
+    return members(petitions, "employer", "t", "tax_id", "zip_code").unionByName(
+        members(filings, "employer_name", "a", "employer_address", "employer_postal_code"))
+
+
 def employer_identity_clusters(filings: DataFrame, petitions: DataFrame) -> DataFrame:
     """One row per name key: its cluster id (the smallest key of the cluster) and size."""
-    filing_names = filings.where(F.col("employer_name").isNotNull()).select(
-        name_key("employer_name").alias("key"), "employer_address", "employer_postal_code")
-    petition_names = petitions.where(F.col("employer").isNotNull()).select(
-        name_key("employer").alias("key"), "tax_id", "zip_code")
-    by_tax = (petition_names.where(F.col("tax_id").isNotNull() & F.col("zip_code").isNotNull())
-              .select("key", F.to_json(F.struct(F.lit("t").alias("k"), "tax_id", "zip_code")).alias("grp")))
-    by_address = (filing_names.where(F.col("employer_address").isNotNull()
-                                     & F.col("employer_postal_code").isNotNull())
-                  .select("key", F.to_json(F.struct(F.lit("a").alias("k"), "employer_address",
-                                                    "employer_postal_code")).alias("grp")))
-    # Every key is its own group as well, so keys without links still form one-key clusters.
-    keys = filing_names.select("key").unionByName(petition_names.select("key")).distinct()
-    memberships = by_tax.unionByName(by_address).unionByName(
-        keys.select("key", F.concat(F.lit("k:"), F.col("key")).alias("grp")))
-    labels = min_label_components(memberships, item="key", group="grp")
+    labels = min_label_components(name_memberships(filings, petitions), item="key", group="grp")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select(F.col("item").alias("employer_key"), F.col("label").alias("cluster_id"), "cluster_size"))

@@ -49,10 +49,10 @@ def employer_cluster_reports(filings: DataFrame, clusters: DataFrame) -> DataFra
     submitted, decided = parse_date_text("case_submitted"), parse_date_text("decision_date")
     status = F.col("case_status")
     days = F.when(status.contains("CERTIFIED") | (status == "DENIED"), F.abs(F.datediff(decided, submitted)))
-    lines = distinct_lines(filings.where(F.col("disclosure_year").between(*MODEL_YEARS)), "employer_name", "case_status", days.alias("days"),
-                           filed_wage().alias("wage"), "h_1b_dependent", "willful_violator")
+    lines = distinct_lines(filings.where(F.col("disclosure_year").between(*MODEL_YEARS)), "employer_name", (status == "CERTIFIED").alias("certified"),
+                           days.alias("days"), filed_wage().alias("wage"), "h_1b_dependent", "willful_violator")
     per_name = lines.groupBy("employer_name").agg(
-        F.count(F.lit(1)).alias("filings"), F.count_if(status == "CERTIFIED").alias("certified"), F.sum("days").alias("days"), F.count("days").alias("dated"),
+        F.count(F.lit(1)).alias("filings"), F.count_if("certified").alias("certified"), F.sum("days").alias("days"), F.count("days").alias("dated"),
         F.max("wage").alias("wage"), *[F.max(F.coalesce(c, F.lit(False))).alias(c) for c in ("h_1b_dependent", "willful_violator")])
     return _clustered(per_name, "employer_name", clusters).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("names"), F.sum("filings").alias("filings"), F.sum("certified").alias("certified"),
