@@ -1,5 +1,7 @@
 """Expected wages against the earlier median, and key checks of a published warehouse with faults put in for the test."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,17 @@ def test_published_keys(spark, sf001):
     odd_jobs = store.table("curate_occupation").where("job_id % 2 != 0").count()
     assert found == {("curate_employer", "primary key"): 2, ("curate_application", "primary key"): 0, ("curate_occupation", "primary key"): 0,
                      ("curate_ownership", "primary key"): 0, ("curate_application", "foreign key"): 0, ("curate_occupation", "foreign key"): odd_jobs}
+
+
+def test_key_checks_count_null_repeated_and_foreign_ids(spark):
+    """Made-up tables: ids that are NULL, repeated, or known as another table's key only."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="keys-"))
+    store.publish({
+        "curate_employer": spark.createDataFrame([(1,), (2,), (2,), (None,)], "employer_id long"),
+        "curate_application": spark.createDataFrame([(7, 1), (7, 2), (8, None), (None, 9)], "case_id long, employer_id long"),
+        "curate_occupation": spark.createDataFrame([(1, 7), (2, 1)], "job_id long, employer_id long"),
+        "curate_ownership": spark.createDataFrame([], "ownership_id long")})
+    assert {tuple(r) for r in published_checks.verify_warehouse(store).collect()} == {
+        ("curate_employer", "primary key", "employer_id", 4, 3), ("curate_application", "primary key", "case_id", 4, 3),
+        ("curate_occupation", "primary key", "job_id", 2, 0), ("curate_ownership", "primary key", "ownership_id", 0, 0),
+        ("curate_application", "foreign key", "employer_id", 4, 2), ("curate_occupation", "foreign key", "employer_id", 2, 1)}
